@@ -51,6 +51,7 @@ _DECODERS = {
     "int": int_from_bytes,
     "long": lambda v: F.when(F.octet_length(v) == 8, long_from_bytes(v)),
     "binary": lambda v: v,
+    "text": lambda v: v,
 }
 
 _ENCODERS = {
@@ -65,7 +66,8 @@ class TableMapping:
     """Where each named column of a wide table lives in the cell store.
 
     ``columns`` maps a column name to ``(family, qualifier, type)`` with type
-    one of double, string, int, long or binary.
+    one of double, string, int, long or binary for byte cells, or text for
+    cells already held as text.
     """
 
     key: str
