@@ -62,37 +62,52 @@ def positions_within(
     return out.drop("_offset", "_local", _BUCKET)
 
 
-def previous_within(
+def latest_before(
     df: DataFrame,
     group_cols: list[str],
     order_cols: list[Column | str],
     carry: list[str],
-    prefix: str = "prev_",
+    is_event: Column | None = None,
+    name: str = "before",
     buckets: int | None = None,
 ) -> DataFrame:
-    """Adds ``prefix + c`` for each ``c`` in ``carry``: that column of the previous row in the group.
+    """Adds struct ``name``: the ``carry`` columns of the latest earlier event row of the group.
 
-    The first row of a group gets nulls. Works bucket by bucket; the first row
-    of a bucket takes the last row of the nearest earlier non-empty bucket of
-    its group from a small per-bucket table.
+    Rows are ordered by ``order_cols``; an event row is one where ``is_event``
+    holds (every row by default). Null when the group has no earlier event.
+    Within a range bucket a running "last non-null" window finds it; for the
+    first rows of a bucket the answer comes from a small per-bucket table of
+    last events, so no task ever holds a whole group.
     """
-    bucketed = range_buckets(df, group_cols, order_cols, buckets)
+    flag = F.lit(True) if is_event is None else is_event
+    bucketed = range_buckets(df.withColumn("_is_event", flag), group_cols, order_cols, buckets)
     part = [*group_cols, _BUCKET]
-    local = Window.partitionBy(*part).orderBy(*order_cols)
-    with_lag = bucketed.withColumn("_local", F.row_number().over(local))
-    for c in carry:
-        with_lag = with_lag.withColumn(prefix + c, F.lag(c).over(local))
+    event = F.when(F.col("_is_event"), F.struct(*carry))
+    earlier_here = Window.partitionBy(*part).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
+    within = bucketed.withColumn("_here", F.last(event, ignorenulls=True).over(earlier_here))
     order_struct = F.struct(*[F.col(c) if isinstance(c, str) else c for c in order_cols])
-    lasts = bucketed.groupBy(*part).agg(F.max_by(F.struct(*carry), order_struct).alias("_last"))
-    before = Window.partitionBy(*group_cols).orderBy(_BUCKET)
-    edge = lasts.select(*part, F.lag("_last").over(before).alias("_edge"))
-    out = with_lag.join(edge, part, "left")
+    per_bucket = bucketed.groupBy(*part).agg(
+        F.max_by(F.struct(*carry), F.when(F.col("_is_event"), order_struct)).alias("_last")
+    )
+    earlier_buckets = Window.partitionBy(*group_cols).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    edge = per_bucket.select(*part, F.last("_last", ignorenulls=True).over(earlier_buckets).alias("_edge"))
+    out = within.join(edge, part, "left").withColumn(name, F.coalesce(F.col("_here"), F.col("_edge")))
+    return out.drop("_here", "_edge", "_is_event", _BUCKET)
+
+
+def previous_within(
+    df: DataFrame,
+    group_cols: list[str],
+    order_cols: list[Column | str],
+    carry: list[str],
+    prefix: str = "prev_",
+    buckets: int | None = None,
+) -> DataFrame:
+    """Adds ``prefix + c`` for each ``c`` in ``carry``: that column of the previous row in the group."""
+    out = latest_before(df, group_cols, order_cols, carry, name="_prev", buckets=buckets)
     for c in carry:
-        out = out.withColumn(
-            prefix + c,
-            F.when(F.col("_local") == 1, F.col("_edge")[c]).otherwise(F.col(prefix + c)),
-        )
-    return out.drop("_local", "_edge", _BUCKET)
+        out = out.withColumn(prefix + c, F.col("_prev")[c])
+    return out.drop("_prev")
 
 
 def global_row_numbers(df: DataFrame, order_cols: list[Column | str], name: str = "row_no", buckets: int | None = None) -> DataFrame:
