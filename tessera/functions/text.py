@@ -7,10 +7,6 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# ASCII white space and control characters (0x00-0x20 and DEL).
-_EDGE_CONTROL = r"^[\x00-\x20\x7f]+|[\x00-\x20\x7f]+$"
-# ASCII white space only: space, tab, line feed, vertical tab, form feed, carriage return.
-_EDGE_ASCII_SPACE = r"^[ \t\n\x0b\f\r]+|[ \t\n\x0b\f\r]+$"
 # A plain decimal number as a Java number parser accepts it, plus NaN and Infinity.
 DECIMAL_PATTERN = r"^[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)$"
 # A base-10 integer: optional sign, digits only.
@@ -21,14 +17,18 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+_CONTROL_CHARS = "".join(chr(c) for c in range(0x21)) + "\x7f"
+_ASCII_SPACE_CHARS = " \t\n\x0b\f\r"
+
+
 def strip_control(value) -> Column:
-    """Remove leading and trailing ASCII white space and control characters."""
-    return F.regexp_replace(_col(value), _EDGE_CONTROL, "")
+    """Remove leading and trailing ASCII white space and control characters (0x00-0x20, DEL)."""
+    return F.trim(_col(value), F.lit(_CONTROL_CHARS))
 
 
 def strip_ascii_space(value) -> Column:
     """Remove leading and trailing ASCII white space."""
-    return F.regexp_replace(_col(value), _EDGE_ASCII_SPACE, "")
+    return F.trim(_col(value), F.lit(_ASCII_SPACE_CHARS))
 
 
 def field(parts, index: int) -> Column:

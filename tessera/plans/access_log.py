@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tessera.functions.text import field, parse_long, strip_ascii_space
 from tessera.operators.cells import CellStore
 from tessera.session import fresh_folder
-from tessera.sources.tables import read_table
+from tessera.sources.tables import keep_rows, read_for_parsing
 
 LOG = "access_log"
 # Instants Spark can format: 0001-01-01T00:00:00Z to 9999-12-31T23:59:59.999Z in epoch milliseconds.
@@ -61,7 +61,7 @@ def parse_access_lines(lines: DataFrame) -> DataFrame:
 
 
 def good_access_lines(lines: DataFrame) -> DataFrame:
-    return parse_access_lines(lines).where(F.col("reject_reason").isNull())
+    return keep_rows(parse_access_lines(lines), F.col("reject_reason").isNull())
 
 
 def run_import(lines: DataFrame, root: str) -> tuple[DataFrame, DataFrame, dict]:
@@ -103,13 +103,13 @@ def run_import(lines: DataFrame, root: str) -> tuple[DataFrame, DataFrame, dict]
 
 def access_log_import(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Imported ``(row_key, date)`` rows of the access log; bad lines go to a quarantine."""
-    stored, _, _ = run_import(read_table(spark, data_dir, LOG), root or fresh_folder(spark, "access-import"))
+    stored, _, _ = run_import(read_for_parsing(spark, data_dir, LOG), root or fresh_folder(spark, "access-import"))
     return stored
 
 
 def subscriber_daily_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests, up bytes and down bytes per subscriber and UTC day."""
-    good = good_access_lines(read_table(spark, data_dir, LOG))
+    good = good_access_lines(read_for_parsing(spark, data_dir, LOG))
     return good.groupBy(field("_f", 1).alias("subscriber"), F.to_date("instant").alias("day")).agg(
         F.count(F.lit(1)).alias("requests"),
         F.sum(parse_long(field("_f", 7))).alias("up_bytes"),
@@ -119,7 +119,7 @@ def subscriber_daily_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def host_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Good lines per host and HTTP status, missing fields forming null groups."""
-    good = good_access_lines(read_table(spark, data_dir, LOG))
+    good = good_access_lines(read_for_parsing(spark, data_dir, LOG))
     return good.groupBy(field("_f", 3).alias("host"), field("_f", 9).alias("status")).agg(
         F.count(F.lit(1)).alias("n")
     )
@@ -133,7 +133,7 @@ def subscriber_reach_approx(spark: SparkSession, data_dir: str, rsd: float = 0.0
     ``EXACT_BELOW`` are recounted exactly, so small counts are exact; the
     recount only touches the rows of those small groups.
     """
-    good = good_access_lines(read_table(spark, data_dir, LOG)).select(
+    good = good_access_lines(read_for_parsing(spark, data_dir, LOG)).select(
         field("_f", 3).alias("host"), F.to_date("instant").alias("day"), field("_f", 1).alias("subscriber")
     ).where(F.col("host").isNotNull())
     keys = ["host", "day"]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.text import java_split_tokens
 from tessera.session import fresh_folder
-from tessera.sources.tables import read_table
+from tessera.sources.tables import read_for_parsing, read_table
 
 MESSAGES = "topic_messages"
 IDENTITY = ["topic", "kafka_partition", "kafka_offset"]
@@ -36,7 +36,7 @@ def word_counts(tokens: DataFrame, keep_empty: bool = True) -> DataFrame:
 
 def message_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occurrences of every space-separated word, the empty token included."""
-    return word_counts(message_tokens(read_table(spark, data_dir, MESSAGES)))
+    return word_counts(message_tokens(read_for_parsing(spark, data_dir, MESSAGES)))
 
 
 def run_tokenize(messages: DataFrame, out_path: str) -> dict:
@@ -62,7 +62,7 @@ def run_tokenize(messages: DataFrame, out_path: str) -> dict:
 
 def message_blank_count(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Message, null-value, blank-value and token counts observed while tokenizing."""
-    counts = run_tokenize(read_table(spark, data_dir, MESSAGES), out_path or fresh_folder(spark, "tokens"))
+    counts = run_tokenize(read_for_parsing(spark, data_dir, MESSAGES), out_path or fresh_folder(spark, "tokens"))
     return spark.createDataFrame(
         [(counts["messages"], counts["null_values"], counts["blank_values"], counts["tokens"])],
         "messages bigint, null_values bigint, blank_values bigint, tokens bigint",

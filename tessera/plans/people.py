@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from tessera.functions.text import strip_control
 from tessera.operators.relational import with_label
 from tessera.session import fresh_folder
-from tessera.sources.tables import read_table
+from tessera.sources.tables import read_for_parsing
 
 LINES = "people_lines"
 PEOPLE_SCHEMA = T.StructType([
@@ -44,7 +44,7 @@ def parse_people(lines: DataFrame) -> DataFrame:
 
 
 def _people(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_people(read_table(spark, data_dir, LINES))
+    return parse_people(read_for_parsing(spark, data_dir, LINES))
 
 
 def people_scan_json(spark: SparkSession, data_dir: str) -> DataFrame:

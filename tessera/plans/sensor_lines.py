@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tessera.functions.text import field, parse_decimal, strip_control
 from tessera.operators.ordering import global_row_numbers
 from tessera.session import fresh_folder
-from tessera.sources.tables import read_table
+from tessera.sources.tables import keep_rows, read_for_parsing, read_table
 
 LINES = "sensor_lines"
 MEASURES = ["hz", "disp", "flo", "sedPPM", "psi", "chlPPM"]
@@ -43,39 +43,46 @@ def parse_sensor_lines(lines: DataFrame) -> DataFrame:
 
     Reasons: ``empty`` (nothing but white space), ``short`` (fewer than nine
     fields), ``header`` (the column-name line) and ``non_numeric`` (a measure
-    that is not a decimal).
+    that is not a decimal). The parse is staged in projections so each field
+    is split, trimmed and checked once per line.
     """
-    parts = F.split(F.col("line"), ",", -1)
-    staged = lines.withColumn("_p", parts)
-    values = {m: parse_decimal(strip_control(field("_p", 3 + i))) for i, m in enumerate(MEASURES)}
+    split = lines.withColumn("_p", F.split(F.col("line"), ",", -1))
+    trimmed = split.select(
+        "*",
+        *[strip_control(field("_p", 3 + i)).alias(f"_t{i}") for i in range(len(MEASURES))],
+        F.size("_p").alias("_n"),
+    )
+    parsed = trimmed.select(
+        "*", *[parse_decimal(F.col(f"_t{i}")).alias(m) for i, m in enumerate(MEASURES)]
+    )
     numeric = F.lit(True)
-    for v in values.values():
-        numeric = numeric & v.isNotNull()
+    for m in MEASURES:
+        numeric = numeric & F.col(m).isNotNull()
     reason = (
         F.when(strip_control("line") == "", F.lit("empty"))
-        .when(F.size("_p") < 9, F.lit("short"))
+        .when(F.col("_n") < 9, F.lit("short"))
         .when(F.lower(strip_control(field("_p", 0))) == "resid", F.lit("header"))
         .when(~numeric, F.lit("non_numeric"))
     )
     resid, date, time_text = field("_p", 0), field("_p", 1), field("_p", 2)
-    return staged.select(
-        *[c for c in lines.columns],
+    return parsed.select(
+        *lines.columns,
         resid.alias("resid"),
         date.alias("date"),
         time_text.alias("time"),
         reading_time(date, time_text).alias("reading_time"),
-        *[v.alias(m) for m, v in values.items()],
+        *MEASURES,
         F.concat(resid, F.lit("_"), date, F.lit(" "), time_text).alias("row_key"),
         reason.alias("reject_reason"),
     )
 
 
 def good_readings(lines: DataFrame) -> DataFrame:
-    return parse_sensor_lines(lines).where(F.col("reject_reason").isNull())
+    return keep_rows(parse_sensor_lines(lines), F.col("reject_reason").isNull())
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, LINES)
+    return read_for_parsing(spark, data_dir, LINES)
 
 
 def run_file_parse(lines: DataFrame, out_path: str) -> tuple[DataFrame, DataFrame, dict]:

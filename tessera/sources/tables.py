@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -37,3 +38,40 @@ def stream_folder(spark: SparkSession, folder: str, schema, max_files_per_trigge
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
+
+
+TASK_COLUMN = "_task"
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` over at least as many partitions as the cluster has cores, tagged with its task.
+
+    Text parsing is CPU-bound; when a scan yields fewer splits than cores
+    (a few large row groups), the rows are dealt out round-robin so every
+    core parses. A scan that already has enough splits is not reshuffled.
+
+    The ``_task`` column (the partition id) is not deterministic, so the
+    optimizer cannot move a filter that reads it below the parsing
+    projections: see ``keep_rows``.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df.withColumn(TASK_COLUMN, F.spark_partition_id())
+
+
+def keep_rows(parsed: DataFrame, condition) -> DataFrame:
+    """``parsed.where(condition)``, kept above the parse when the input came from ``spread``.
+
+    Pushed down, a filter on parse results would re-run the parse inside the
+    filter and, below a redistribution, in the few scan tasks; reading the
+    task column pins it after the parse, which then runs once per row.
+    """
+    if TASK_COLUMN in parsed.columns:
+        return parsed.where(condition & (F.col(TASK_COLUMN) >= 0)).drop(TASK_COLUMN)
+    return parsed.where(condition)
+
+
+def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Batch read of a table of raw text, spread over all cores for parsing."""
+    return spread(read_table(spark, data_dir, name))
