@@ -93,12 +93,15 @@ def cells_to_rows(cells: DataFrame, mapping: TableMapping, resolve: bool = True)
         wanted = cond if wanted is None else wanted | cond
     scoped = cells.where(wanted) if wanted is not None else cells
     current = current_cells(scoped) if resolve else scoped
+    types = sorted({typ for _, _, typ in mapping.columns.values()})
+    decoded = current.select(
+        "row_key", "family", "qualifier", *[_DECODERS[t](F.col("value")).alias(f"_v_{t}") for t in types]
+    )
     aggs = []
     for name, (fam, qual, typ) in mapping.columns.items():
-        decoded = _DECODERS[typ](F.col("value"))
         hit = (F.col("family") == fam) & (F.col("qualifier") == qual)
-        aggs.append(F.max(F.when(hit, decoded)).alias(name))
-    return current.groupBy(F.col("row_key").alias(mapping.key)).agg(*aggs)
+        aggs.append(F.max(F.when(hit, F.col(f"_v_{typ}"))).alias(name))
+    return decoded.groupBy(F.col("row_key").alias(mapping.key)).agg(*aggs)
 
 
 def rows_to_cells(

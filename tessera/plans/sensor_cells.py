@@ -178,14 +178,15 @@ def daily_stats(cells: DataFrame) -> DataFrame:
 
 
 def stats_to_cells(stats: DataFrame, key_col: str = "day_key", family: str = "stats") -> DataFrame:
-    """Stats columns as binary double cells of one family (null stats write no cell)."""
+    """Stats columns as binary double cells of one family (null stats write no cell).
+
+    The columns are unpivoted first, so the byte encoding is one expression
+    applied to one value column rather than one copy per stats column.
+    """
     cols = [c for c in stats.columns if c != key_col]
-    pairs = F.array(*[
-        F.struct(F.lit(c).alias("qualifier"), F.when(F.col(c).isNotNull(), double_to_bytes(F.col(c))).alias("value"))
-        for c in cols
-    ])
-    cells = stats.select(F.col(key_col).alias("row_key"), F.inline(pairs))
-    return cells.where(F.col("value").isNotNull()).select("row_key", F.lit(family).alias("family"), "qualifier", "value")
+    pairs = F.array(*[F.struct(F.lit(c).alias("qualifier"), F.col(c).cast("double").alias("v")) for c in cols])
+    long_form = stats.select(F.col(key_col).alias("row_key"), F.inline(pairs)).where(F.col("v").isNotNull())
+    return long_form.select("row_key", F.lit(family).alias("family"), "qualifier", double_to_bytes(F.col("v")).alias("value"))
 
 
 def _write_back(spark: SparkSession, stats: DataFrame, store_path: str | None, purpose: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tessera.plans.sensor_lines import LOW_PSI, MEASURES, alert_rows, parse_sensor_lines
 from tessera.session import fresh_folder
-from tessera.sources.tables import stream_table
+from tessera.sources.tables import TASK_COLUMN, spread, stream_table
 
 
 def reading_cells(parsed: DataFrame) -> DataFrame:
@@ -43,7 +43,7 @@ class SensorIngest:
         self.checkpoint = f"{self.root}/checkpoint"
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_sensor_lines(batch).persist()
+        parsed = parse_sensor_lines(spread(batch)).drop(TASK_COLUMN).persist()
         try:
             reading_cells(parsed).write.mode("overwrite").parquet(f"{self.store}/batch={batch_id}")
             (
