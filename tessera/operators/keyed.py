@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.text import glob_to_regex
+from tessera.functions.text import glob_to_regex, parse_decimal
 from tessera.operators.ordering import latest_before, positions_within
 from tessera.session import cut_lineage
 
@@ -418,6 +418,24 @@ def sorted_list_values(lists: DataFrame) -> DataFrame:
     return ranked.select("key", F.col("rank").cast("int").alias("rank"), "value")
 
 
+def numeric_sorted_lists(lists: DataFrame) -> DataFrame:
+    """Each list sorted as numbers; a list holding any non-numeric value is rejected whole.
+
+    Numeric lists give one row per element with its rank; a rejected list
+    gives one row with ``rejected`` true and null rank and value.
+    """
+    valued = lists.withColumn("_num", parse_decimal(F.col("value")))
+    verdict = valued.groupBy("key").agg(F.min(F.col("_num").isNotNull()).alias("_ok"))
+    numeric = valued.join(verdict.where("_ok"), "key", "left_semi")
+    ranked = positions_within(numeric, ["key"], ["_num", "seq"], name="rank").select(
+        "key", F.col("rank").cast("int").alias("rank"), "value", F.lit(False).alias("rejected")
+    )
+    rejected = verdict.where(~F.col("_ok")).select(
+        "key", F.lit(None).cast("int").alias("rank"), F.lit(None).cast("string").alias("value"), F.lit(True).alias("rejected")
+    )
+    return ranked.unionByName(rejected)
+
+
 # ---------------------------------------------------------------- sorted sets
 
 
@@ -466,6 +484,19 @@ def top_scores(scores: DataFrame, k: int) -> DataFrame:
     )
 
 
+def rank_range(ranks: DataFrame, start: int, stop: int) -> DataFrame:
+    """Members whose 0-based rank lies in ``[start, stop]`` per key; negative bounds count from the end.
+
+    ``ranks`` carries ``rank`` and ``rev_rank`` (see ``score_ranks``), so the
+    ranking's size is ``rank + rev_rank + 1`` on every row and no extra count
+    is needed.
+    """
+    n = F.col("rank") + F.col("rev_rank") + 1
+    lo = F.greatest(F.lit(start) if start >= 0 else n + F.lit(start), F.lit(0))
+    hi = F.least(F.lit(stop) if stop >= 0 else n + F.lit(stop), n - 1)
+    return ranks.where((F.col("rank") >= lo) & (F.col("rank") <= hi)).select("key", "rank", "member", "score")
+
+
 def score_band_counts(scores: DataFrame, lo: float, hi: float) -> DataFrame:
     """Members per key whose score lies in ``[lo, hi]``."""
     return scores.groupBy("key").agg(F.count_if(F.col("score").between(lo, hi)).alias("in_band"))

@@ -149,3 +149,10 @@ def subscriber_reach_approx(spark: SparkSession, data_dir: str, rsd: float = 0.0
     return estimates.join(exact, keys, "left").select(
         *keys, F.coalesce(F.col("exact"), F.col("est")).cast("bigint").alias("subscribers_approx")
     )
+
+
+def access_quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Malformed access-log lines per source file and reason."""
+    parsed = parse_access_lines(read_for_parsing(spark, data_dir, LOG))
+    bad = keep_rows(parsed, F.col("reject_reason").isNotNull())
+    return bad.groupBy("source_file", F.col("reject_reason").alias("reason")).agg(F.count(F.lit(1)).alias("lines"))

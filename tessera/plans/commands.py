@@ -261,3 +261,13 @@ def zset_member_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
 def zset_top_k(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Top ``k`` members of every ranking by score."""
     return keyed.top_scores(keyed.score_table(_log(spark, data_dir)), k)
+
+
+def zset_rank_range(spark: SparkSession, data_dir: str, start: int = 1, stop: int = 3) -> DataFrame:
+    """Members of every ranking between two ranks (both included, negative from the end)."""
+    return keyed.rank_range(keyed.score_ranks(keyed.score_table(_log(spark, data_dir))), start, stop)
+
+
+def list_numeric_sort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each list's values sorted as numbers; lists holding text are rejected."""
+    return keyed.numeric_sorted_lists(keyed.ordered_lists(keyed.list_pushes(_log(spark, data_dir))))

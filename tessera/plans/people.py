@@ -86,3 +86,10 @@ def people_row_maps(spark: SparkSession, data_dir: str) -> DataFrame:
         "line_id",
         F.create_map(F.lit("name"), F.col("name"), F.lit("age"), F.col("age").cast("string")).alias("fields"),
     )
+
+
+def people_global_view(spark: SparkSession, data_dir: str, older_than: int = 21, view: str = "people") -> DataFrame:
+    """People older than ``older_than``, queried from a second session through a global temporary view."""
+    people_scan_json(spark, data_dir).createOrReplaceGlobalTempView(view)
+    other = spark.newSession()
+    return other.sql(f"SELECT line_id, name, age FROM global_temp.{view} WHERE age > {int(older_than)}")

@@ -180,3 +180,10 @@ def alert_rows(parsed: DataFrame) -> DataFrame:
 def sensor_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batch form of the stream alert rule: one row per good line with psi below 5.0."""
     return alert_rows(parse_sensor_lines(_lines(spark, data_dir)))
+
+
+def sensor_quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Malformed sensor lines per source file and reason."""
+    parsed = parse_sensor_lines(_lines(spark, data_dir))
+    bad = keep_rows(parsed, F.col("reject_reason").isNotNull())
+    return bad.groupBy("source_file", F.col("reject_reason").alias("reason")).agg(F.count(F.lit(1)).alias("lines"))
