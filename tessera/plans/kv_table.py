@@ -25,12 +25,12 @@ LINES = "kv_lines"
 DELIMITER = "\x01"
 
 
-def loaded_rows(lines: DataFrame) -> DataFrame:
-    """``(key int, value string)`` of every line, repeats kept."""
+def loaded_rows(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """``(key int, value string)`` of every line, repeats kept, plus any ``keep`` columns."""
     parts = F.split(F.col("line"), DELIMITER, -1)
     key_text = field(parts, 0)
     key = F.when(key_text.rlike(r"^-?[0-9]+$"), key_text.try_cast("int"))
-    return lines.select(key.alias("key"), field(parts, 1).alias("value"))
+    return lines.select(*(keep or []), key.alias("key"), field(parts, 1).alias("value"))
 
 
 def _loaded(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,9 +90,15 @@ FROM range(1, 101) r(k) JOIN ({KV_LOADED_SQL}) s ON r.k = s.key
 
 
 def kv_small_keys_sorted(spark: SparkSession, data_dir: str, below: int = 10) -> DataFrame:
-    """Loaded rows with key below ``below``, labelled 'Key: k, Value: v' and ordered by key."""
-    rows = _loaded(spark, data_dir).where(F.col("key") < below)
-    return with_label(rows, "label", "Key: %s, Value: %s", "key", "value").orderBy("key")
+    """Loaded rows with key below ``below``, labelled 'Key: k, Value: v' and ordered by key.
+
+    Rows of one key are further ordered by their line position, so the range
+    partitioning of the sort can split a very frequent key across tasks.
+    """
+    lines = read_table(spark, data_dir, LINES)
+    rows = loaded_rows(lines, ["file_name", "line_no"]).where(F.col("key") < below)
+    labelled = with_label(rows, "label", "Key: %s, Value: %s", "key", "value")
+    return labelled.orderBy("key", "file_name", "line_no").select("key", "value", "label")
 
 
 KV_SMALL_KEYS_SORTED_SQL = f"""

@@ -7,6 +7,8 @@ all executors, so a lost executor never takes checkpointed data with it.
 
 from __future__ import annotations
 
+import os
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,16 +39,23 @@ def build_session(app_name: str = "tessera", master: str | None = None, conf: di
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by the session; it must be set."""
+    """The shared checkpoint folder named by the session.
+
+    On a cluster ``spark.checkpoint.dir`` must name a folder every executor
+    can reach. In local mode, where one machine runs every task, an unset
+    folder is replaced by a new scratch folder for this application.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get(CHECKPOINT_CONF, None)
     if not configured:
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set; point it at a folder every executor can reach"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                f"{CHECKPOINT_CONF} is not set; point it at a folder every executor can reach"
+            )
+        configured = tempfile.mkdtemp(prefix="run-", dir=os.environ.get("TMPDIR", "/tmp"))
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
 
