@@ -190,13 +190,19 @@ def stats_to_cells(stats: DataFrame, key_col: str = "day_key", family: str = "st
 
 
 def _write_back(spark: SparkSession, stats: DataFrame, store_path: str | None, purpose: str) -> DataFrame:
-    """Append stats cells to a cell store and read the stats table back from it."""
-    store = CellStore(spark, store_path or fresh_folder(spark, purpose))
+    """Writes the stats table once, appends its cells to a cell store, and returns the written table.
+
+    The wide table is computed and written a single time; the stats cells are
+    built from the written copy, so the aggregation never runs twice. A day
+    whose statistics are all null keeps its row in the table although it
+    writes no cell.
+    """
+    root = (store_path or fresh_folder(spark, purpose)).rstrip("/")
+    stats.write.mode("errorifexists").parquet(f"{root}/table")
+    written = spark.read.parquet(f"{root}/table")
     version = int(time.time() * 1000)
-    store.append(stats_to_cells(stats), batch_id=version, version=version)
-    cols = [c for c in stats.columns if c != "day_key"]
-    mapping = TableMapping(key="day_key", columns={c: ("stats", c, "double") for c in cols})
-    return cells_to_rows(store.current(["stats"]), mapping).select("day_key", *cols)
+    CellStore(spark, f"{root}/cells").append(stats_to_cells(written), batch_id=version, version=version)
+    return written
 
 
 def sensor_daily_stats(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:

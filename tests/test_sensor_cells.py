@@ -203,3 +203,17 @@ def test_get_by_keys(spark, data_dir):
                   for r in _raw(data_dir) if r["row_key"] in keys)
     got = sorted(tuple(r) for r in q.get_by_keys(spark, data_dir).collect())
     assert got == want
+
+
+def test_stats_cells_match_table(spark, small_dir, tmp_path):
+    table = q.sensor_daily_stats(spark, small_dir, store_path=str(tmp_path / "s"))
+    from tessera.operators.cells import CellStore
+    cells = CellStore(spark, str(tmp_path / "s" / "cells")).current(["stats"]).collect()
+    stored = {(c.row_key, c.qualifier): struct.unpack(">d", bytes(c.value))[0] for c in cells}
+    want = {}
+    for r in table.collect():
+        for k, v in r.asDict().items():
+            if k != "day_key" and v is not None:
+                want[(r.day_key, k)] = v
+    assert set(stored) == set(want)
+    assert all(_close(stored[k], want[k]) for k in want)
