@@ -1,4 +1,8 @@
-"""Writing results as catalog tables and files."""
+"""Writing results as catalog tables and files.
+
+Nothing here deletes data: a replaced table is pointed at a newly written
+folder and the previous folder is left where it was.
+"""
 
 from __future__ import annotations
 
@@ -8,17 +12,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def replace_table(df: DataFrame, table: str, root: str) -> DataFrame:
-    """Replaces catalog table ``table`` with ``df``, swapping only after the write succeeded.
+    """Makes catalog table ``table`` hold ``df``, switching only after the write succeeded.
 
-    The data is written to a new folder under ``root``; only then is the
-    table dropped and recreated over that folder, so a failed job leaves the
-    previous table readable. Returns the table as now stored.
+    The data is written to a new folder under ``root``; then an existing
+    table is pointed at it (``ALTER TABLE ... SET LOCATION``, a metadata
+    change) or a new external table is created over it. A failed job leaves
+    the previous table readable. Returns the table as now stored.
     """
     spark = df.sparkSession
     location = f"{root.rstrip('/')}/{table.replace('.', '_')}/v-{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(location)
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
-    spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{location}'")
+    if spark.catalog.tableExists(table):
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
+        spark.catalog.refreshTable(table)
+    else:
+        spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{location}'")
     return spark.table(table)
 
 
@@ -29,7 +37,3 @@ def create_table_if_absent(spark: SparkSession, table: str, ddl_columns: str, lo
     where = f" LOCATION '{location}'" if location else ""
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({ddl_columns}) USING parquet{where}")
     return True
-
-
-def drop_table_if_present(spark: SparkSession, table: str) -> None:
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
