@@ -1,0 +1,13 @@
+"""tessera: Spark jobs for wide-column cells, key-value command logs, sensor and message streams.
+
+Subpackages:
+
+- ``sources``: table, stream, text and JDBC readers
+- ``functions``: column expressions for byte codecs and text rules
+- ``operators``: reusable DataFrame transformations (cells, ordering, keyed data, user code)
+- ``plans``: the jobs, each a function of ``(spark, data_dir)``
+- ``streaming``: Structured Streaming jobs
+- ``sinks``: table and file writers
+"""
+
+__version__ = "0.1.0"
