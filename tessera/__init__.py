@@ -10,4 +10,13 @@ Subpackages:
 - ``sinks``: table and file writers
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Functions of this package that run in Python workers (row functions, list
+# replays, partition writers) travel by value, so executors do not need the
+# package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
