@@ -198,3 +198,17 @@ def interface_day_to_store(spark: SparkSession, data_dir: str, day: str = "20240
     write_partition_batches(records, lambda i: JsonLinesBatchWriter(local_target, i), batch_size)
     sent = spark.read.schema("row_key string, fields map<string,string>").json(local_target)
     return sent.select("row_key", F.explode("fields").alias("qualifier", "value"))
+
+
+def interface_failure_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failed calls per interface name and response code, verbatim repeats removed."""
+    log = read_table(spark, data_dir, LOG).dropDuplicates()
+    failed = log.where(F.col("result") == "1")
+    return failed.groupBy("interface_name", "response_code").agg(F.count(F.lit(1)).alias("failures"))
+
+
+INTERFACE_FAILURE_CODES_SQL = """
+SELECT interface_name, response_code, COUNT(*) AS failures
+FROM (SELECT DISTINCT * FROM interface_log) t WHERE result = '1'
+GROUP BY interface_name, response_code
+"""

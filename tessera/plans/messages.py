@@ -81,3 +81,26 @@ MESSAGE_KEY_ACTIVITY_SQL = """
 SELECT topic, decode(msg_key) AS key, COUNT(*) AS messages, MIN(msg_ts) AS first_ts, MAX(msg_ts) AS last_ts
 FROM topic_messages GROUP BY 1, 2
 """
+
+
+def message_retry_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic: messages, distinct (key, value) contents, and the extra copies of repeated contents.
+
+    A producer retry re-sends the same key and value under a new offset;
+    ``repeated_copies`` counts every message beyond the first of its content.
+    """
+    msgs = read_table(spark, data_dir, MESSAGES)
+    per_content = msgs.groupBy("topic", "msg_key", "msg_value").agg(F.count(F.lit(1)).alias("c"))
+    return per_content.groupBy("topic").agg(
+        F.sum("c").cast("bigint").alias("messages"),
+        F.count(F.lit(1)).alias("distinct_contents"),
+        F.sum(F.col("c") - 1).cast("bigint").alias("repeated_copies"),
+    )
+
+
+MESSAGE_RETRY_COUNTS_SQL = """
+SELECT topic, CAST(SUM(c) AS BIGINT) AS messages, COUNT(*) AS distinct_contents,
+       CAST(SUM(c - 1) AS BIGINT) AS repeated_copies
+FROM (SELECT topic, msg_key, msg_value, COUNT(*) AS c FROM topic_messages GROUP BY ALL) t
+GROUP BY topic
+"""

@@ -187,3 +187,18 @@ def sensor_quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     parsed = parse_sensor_lines(_lines(spark, data_dir))
     bad = keep_rows(parsed, F.col("reject_reason").isNotNull())
     return bad.groupBy("source_file", F.col("reject_reason").alias("reason")).agg(F.count(F.lit(1)).alias("lines"))
+
+
+def sensor_conflicting_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reading keys (sensor, date, minute) whose good lines disagree on the measures.
+
+    The stored table keeps one value per key, so these are the readings where
+    the last write silently replaced a different one. Counted in two keyed
+    aggregations: distinct measure tuples per key, then tuples per key.
+    """
+    good = good_readings(_lines(spark, data_dir))
+    per_variant = good.groupBy("row_key", *MEASURES).agg(F.count(F.lit(1)).alias("c"))
+    per_key = per_variant.groupBy("row_key").agg(
+        F.sum("c").cast("bigint").alias("readings"), F.count(F.lit(1)).alias("variants")
+    )
+    return per_key.where(F.col("variants") >= 2)

@@ -75,3 +75,27 @@ def test_quarantine_summaries(spark, data_dir):
     for r in access_log.access_quarantine_summary(spark, data_dir).collect():
         got[r.source_file] += r.lines
     assert got == bad
+
+
+def test_conflicting_readings(spark, data_dir):
+    per = {}
+    for r in pq.read_table(f"{data_dir}/sensor_lines.parquet").to_pylist():
+        g = parse(r["line"])
+        if g is None:
+            continue
+        key = f"{g[0]}_{g[1]} {g[2]}"
+        vals = tuple("NaN" if v != v else v for v in g[3])
+        per.setdefault(key, Counter())[vals] += 1
+    want = {k: (sum(c.values()), len(c)) for k, c in per.items() if len(c) >= 2}
+    got = {r.row_key: (r.readings, r.variants) for r in sensor_lines.sensor_conflicting_readings(spark, data_dir).collect()}
+    assert got == want
+
+
+def test_retry_and_failure_reports(spark, data_dir):
+    from conftest import duck_over
+    from helpers import assert_same
+    from tessera.plans import interface_log, messages
+
+    con = duck_over(data_dir, ["topic_messages", "interface_log"])
+    assert_same(messages.message_retry_counts(spark, data_dir), con, messages.MESSAGE_RETRY_COUNTS_SQL)
+    assert_same(interface_log.interface_failure_codes(spark, data_dir), con, interface_log.INTERFACE_FAILURE_CODES_SQL)
