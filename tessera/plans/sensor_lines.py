@@ -173,8 +173,8 @@ def sensor_row_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_rows(parsed: DataFrame) -> DataFrame:
     """Key and psi of good readings below the low-pressure threshold (NaN and 5.0 are not alerts)."""
-    good = parsed.where(F.col("reject_reason").isNull())
-    return good.where(F.col("psi") < LOW_PSI).select("line_id", "row_key", "psi")
+    alerts = keep_rows(parsed, F.col("reject_reason").isNull() & (F.col("psi") < LOW_PSI))
+    return alerts.select("line_id", "row_key", "psi")
 
 
 def sensor_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

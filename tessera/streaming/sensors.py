@@ -81,15 +81,30 @@ def sensor_stream_ingest(spark: SparkSession, data_dir: str, root: str | None =
 
 
 def start_alert_stream(lines: DataFrame, out_path: str, checkpoint: str, processing_time: str | None = None):
-    """Appends the alerts of every micro-batch to a Parquet folder (exactly once through the file sink log)."""
-    alerts = alert_rows(parse_sensor_lines(lines))
-    writer = alerts.writeStream.format("parquet").option("path", out_path).option("checkpointLocation", checkpoint)
+    """Writes the alerts of every micro-batch to ``batch=<id>`` under ``out_path``.
+
+    Each batch is spread over the cores before parsing and replaces its own
+    folder when replayed, so a restart from the checkpoint neither loses nor
+    doubles alerts.
+    """
+    base = out_path.rstrip("/")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        parsed = parse_sensor_lines(spread(batch))
+        alert_rows(parsed).write.mode("overwrite").parquet(f"{base}/batch={batch_id}")
+
+    writer = lines.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
-    return writer.outputMode("append").start()
+    return writer.start()
+
+
+def read_alerts(spark: SparkSession, out_path: str) -> DataFrame:
+    """Alerts written by ``start_alert_stream``."""
+    return spark.read.parquet(out_path).select("line_id", "row_key", "psi")
 
 
 def sensor_stream_alerts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Runs the alert stream over the sensor lines and returns the alerts it wrote."""
     base = (root or fresh_folder(spark, "sensor-alerts")).rstrip("/")
     start_alert_stream(stream_table(spark, data_dir, "sensor_lines"), f"{base}/alerts", f"{base}/checkpoint").awaitTermination()
-    return spark.read.parquet(f"{base}/alerts")
+    return read_alerts(spark, f"{base}/alerts")

@@ -70,7 +70,7 @@ def test_alert_stream_matches_batch(spark, small_dir, tmp_path):
     for path, chunk in files[1:]:
         pq.write_table(chunk, path)
     s.start_alert_stream(stream_folder(spark, str(src), schema), out, ck).awaitTermination()
-    got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
+    got = sorted(tuple(r) for r in s.read_alerts(spark, out).collect())
     want = sorted(tuple(r) for r in batch.sensor_alerts(spark, small_dir).collect())
     assert got == want
 
