@@ -175,6 +175,33 @@ def byte_ranges(values: DataFrame, head_stop: int = 4, tail_start: int = -3) ->
     )
 
 
+def overwrite_at(values: DataFrame, offset_col: str, text_col: str) -> DataFrame:
+    """Writes ``text`` into each value's UTF-8 bytes at a zero-based byte offset.
+
+    A value shorter than the offset is first padded with zero bytes; bytes
+    past the written text are kept. Returns ``key``, the new ``value`` bytes
+    and their length. A null value counts as empty.
+    """
+    b = F.coalesce(F.encode(F.col("value"), "UTF-8"), F.lit(b""))
+    text = F.encode(F.col(text_col), "UTF-8")
+    offset = F.col(offset_col).cast("int")
+    padded = F.when(F.octet_length(b) < offset, F.rpad(b, offset, F.lit(b"\x00"))).otherwise(b)
+    written = F.concat(F.substring(padded, 1, offset), text, F.substring(padded, offset + F.octet_length(text) + 1, 2**31 - 1))
+    return values.select("key", written.alias("value"), F.octet_length(written).alias("length"))
+
+
+def insert_if_all_new(current: DataFrame, batch: DataFrame, key: str = "key") -> tuple[DataFrame, bool]:
+    """Adds ``batch`` to ``current`` only when none of its keys exists yet (all or nothing).
+
+    The decision is one existence check of the conflicting keys; returns the
+    resulting table and whether the batch was applied.
+    """
+    conflicts = batch.select(key).join(current.select(key), key, "left_semi")
+    if conflicts.isEmpty():
+        return current.unionByName(batch), True
+    return current, False
+
+
 def renamed_values(log: DataFrame) -> DataFrame:
     """Current string values after SET, DEL and RENAME, where a rename moves a value between keys.
 

@@ -295,3 +295,26 @@ SQL_CASES = [
 @pytest.mark.parametrize("fn,sql", SQL_CASES, ids=[c[0].__name__ for c in SQL_CASES])
 def test_matches_sql(spark, data_dir, fn, sql):
     assert_same(fn(spark, data_dir), duck_over(data_dir, ["kv_commands"]), sql)
+
+
+def test_overwrite_at_pads_with_zero_bytes(spark):
+    from tessera.operators.keyed import overwrite_at
+    # made-up values: a write inside, one past the end, one into an empty value and a multi-byte one
+    rows = [("a", "value4Append", 4, "333"), ("b", "ab", 5, "x"), ("c", None, 2, "z"), ("d", "héllo", 1, "E")]
+    df = spark.createDataFrame(rows, "key string, value string, off int, text string")
+    got = {r.key: (bytes(r.value), r.length) for r in overwrite_at(df, "off", "text").collect()}
+    assert got["a"] == (b"valu333ppend", 12)
+    assert got["b"] == (b"ab\x00\x00\x00x", 6)
+    assert got["c"] == (b"\x00\x00z", 3)
+    assert got["d"] == (b"hE\xa9llo", 6)
+
+
+def test_insert_if_all_new(spark):
+    from tessera.operators.keyed import insert_if_all_new
+    current = spark.createDataFrame([("k1", "v1")], "key string, value string")
+    fresh = spark.createDataFrame([("k2", "v2"), ("k3", "v3")], "key string, value string")
+    clash = spark.createDataFrame([("k1", "x"), ("k4", "v4")], "key string, value string")
+    out, applied = insert_if_all_new(current, fresh)
+    assert applied and sorted(tuple(r) for r in out.collect()) == [("k1", "v1"), ("k2", "v2"), ("k3", "v3")]
+    out, applied = insert_if_all_new(current, clash)
+    assert not applied and [tuple(r) for r in out.collect()] == [("k1", "v1")]
