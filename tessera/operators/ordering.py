@@ -22,17 +22,15 @@ from tessera.session import cut_lineage
 _BUCKET = "_bucket"
 
 
-def _bucket_count(df: DataFrame, buckets: int | None) -> int:
-    if buckets:
-        return buckets
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def range_buckets(df: DataFrame, group_cols: list[str], order_cols: list[Column | str], buckets: int | None = None) -> DataFrame:
-    """``df`` with ``_bucket``: ordered range buckets over ``(group, order)``, fixed once."""
-    n = _bucket_count(df, buckets)
-    keyed = df.repartitionByRange(n, *group_cols, *order_cols).withColumn(_BUCKET, F.spark_partition_id())
-    return cut_lineage(keyed)
+    """``df`` with ``_bucket``: ordered range buckets over ``(group, order)``, fixed once.
+
+    Without an explicit ``buckets`` the range exchange uses the session's
+    shuffle partitions and adaptive execution may merge neighbouring small
+    ones; merged buckets are still contiguous, ordered ranges.
+    """
+    ranged = df.repartitionByRange(buckets, *group_cols, *order_cols) if buckets else df.repartitionByRange(*group_cols, *order_cols)
+    return cut_lineage(ranged.withColumn(_BUCKET, F.spark_partition_id()))
 
 
 def positions_within(
