@@ -16,6 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.digest import row_digest
 from tessera.operators.cells import rows_to_cells
 from tessera.session import fresh_folder
 from tessera.sources.tables import read_table, table_path
@@ -64,10 +65,16 @@ def interface_day_export(spark: SparkSession, data_dir: str, day: str = "2024031
 
 
 def calls_by_name_sql(path: str) -> str:
-    """Calls and failures per day and interface name, querying the Parquet file by path."""
+    """Calls and failures per day and interface name, querying the Parquet file by path.
+
+    Verbatim repeats are removed on a digest of the whole row plus the three
+    reported columns, so the long ``json`` text never crosses a shuffle.
+    """
     return f"""
 SELECT dt, interface_name, COUNT(*) AS calls, COUNT_IF(result = '1') AS failures
-FROM (SELECT DISTINCT * FROM parquet.`{path}`) t
+FROM (SELECT DISTINCT dt, interface_name, result,
+                      unhex(sha2(to_json(struct(*), map('ignoreNullFields', 'false')), 256)) AS row_digest
+      FROM parquet.`{path}`) t
 GROUP BY dt, interface_name
 """
 
@@ -202,9 +209,12 @@ def interface_day_to_store(spark: SparkSession, data_dir: str, day: str = "20240
 
 def interface_failure_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failed calls per interface name and response code, verbatim repeats removed."""
-    log = read_table(spark, data_dir, LOG).dropDuplicates()
-    failed = log.where(F.col("result") == "1")
-    return failed.groupBy("interface_name", "response_code").agg(F.count(F.lit(1)).alias("failures"))
+    log = read_table(spark, data_dir, LOG)
+    failed = log.where(F.col("result") == "1").select(
+        "interface_name", "response_code", row_digest(*LOG_COLUMNS).alias("_row")
+    )
+    once = failed.dropDuplicates(["interface_name", "response_code", "_row"])
+    return once.groupBy("interface_name", "response_code").agg(F.count(F.lit(1)).alias("failures"))
 
 
 INTERFACE_FAILURE_CODES_SQL = """

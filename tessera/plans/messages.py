@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.digest import row_digest
 from tessera.functions.text import java_split_tokens
 from tessera.session import fresh_folder
 from tessera.sources.tables import read_for_parsing, read_table
@@ -88,9 +89,11 @@ def message_retry_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A producer retry re-sends the same key and value under a new offset;
     ``repeated_copies`` counts every message beyond the first of its content.
+    Contents are grouped by digest, so message bodies are not shuffled.
     """
     msgs = read_table(spark, data_dir, MESSAGES)
-    per_content = msgs.groupBy("topic", "msg_key", "msg_value").agg(F.count(F.lit(1)).alias("c"))
+    content = row_digest("msg_key", "msg_value")
+    per_content = msgs.groupBy("topic", content.alias("_content")).agg(F.count(F.lit(1)).alias("c"))
     return per_content.groupBy("topic").agg(
         F.sum("c").cast("bigint").alias("messages"),
         F.count(F.lit(1)).alias("distinct_contents"),

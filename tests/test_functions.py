@@ -92,3 +92,14 @@ def test_glob_matches_fnmatch(pattern, keys):
     rx = re.compile(text.glob_to_regex(pattern))
     for k in keys:
         assert bool(rx.match(k)) == fnmatch.fnmatchcase(k, pattern), (pattern, k)
+
+
+def test_row_digest_separates_null_from_empty(spark):
+    from tessera.functions.digest import row_digest
+    # made-up rows: a null and an empty field, a shifted separator and an exact copy
+    rows = [("a", None), ("a", ""), ("a,", ""), ("a", None)]
+    df = spark.createDataFrame(rows, "x string, y string")
+    digests = [bytes(r.d) for r in df.select(row_digest("x", "y").alias("d")).collect()]
+    assert len(digests[0]) == 32
+    assert digests[0] == digests[3]
+    assert len({digests[0], digests[1], digests[2]}) == 3
