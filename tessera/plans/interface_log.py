@@ -16,6 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.dates import parse_timestamp_ntz
 from tessera.functions.digest import row_digest
 from tessera.operators.cells import rows_to_cells
 from tessera.session import fresh_folder
@@ -222,3 +223,31 @@ SELECT interface_name, response_code, COUNT(*) AS failures
 FROM (SELECT DISTINCT * FROM interface_log) t WHERE result = '1'
 GROUP BY interface_name, response_code
 """
+
+
+def interface_partition_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per partition day, how many were queried on another day, and the largest lag in days.
+
+    A row is late when the day of its ``query_time`` differs from its ``dt``
+    partition; rows whose dates do not parse count as rows but not as late.
+    """
+    log = read_table(spark, data_dir, LOG).select("dt", "query_time")
+    day = F.to_date(parse_timestamp_ntz(F.col("query_time"), "yyyy-MM-dd HH:mm:ss"))
+    partition_day = F.try_to_date(F.col("dt"), "yyyyMMdd")
+    lag = F.datediff(partition_day, day)
+    return log.groupBy("dt").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(lag != 0).alias("late_rows"),
+        F.max(lag).cast("int").alias("max_lag_days"),
+    )
+
+
+INTERFACE_PARTITION_LATENESS_SQL = """
+SELECT dt, COUNT(*) AS rows,
+       COUNT(*) FILTER (WHERE lag <> 0) AS late_rows,
+       CAST(MAX(lag) AS INTEGER) AS max_lag_days
+FROM (SELECT dt, datediff('day', CAST(TRY_STRPTIME(query_time, '%Y-%m-%d %H:%M:%S') AS DATE),
+                          CAST(TRY_STRPTIME(dt, '%Y%m%d') AS DATE)) AS lag
+      FROM interface_log) t
+GROUP BY dt
+"""

@@ -99,3 +99,12 @@ def test_retry_and_failure_reports(spark, data_dir):
     con = duck_over(data_dir, ["topic_messages", "interface_log"])
     assert_same(messages.message_retry_counts(spark, data_dir), con, messages.MESSAGE_RETRY_COUNTS_SQL)
     assert_same(interface_log.interface_failure_codes(spark, data_dir), con, interface_log.INTERFACE_FAILURE_CODES_SQL)
+
+
+def test_partition_lateness(spark, data_dir):
+    from conftest import duck_over
+    from helpers import assert_same
+    from tessera.plans import interface_log
+
+    con = duck_over(data_dir, ["interface_log"])
+    assert_same(interface_log.interface_partition_lateness(spark, data_dir), con, interface_log.INTERFACE_PARTITION_LATENESS_SQL)
