@@ -113,3 +113,16 @@ def test_user_functions(spark, data_dir):
     from tessera.plans.people import people_scan_json
     want = {r.line_id: user_jobs.person_summary(r)[1] for r in people_scan_json(spark, data_dir).collect()}
     assert {r.line_id: r.summary for r in user_jobs.people_summaries(spark, data_dir).collect()} == want
+
+
+def test_console_preview_runs(spark, small_dir, tmp_path):
+    src = tmp_path / "src"
+    src.mkdir()
+    files = _split(small_dir, "topic_messages", src, 2)
+    for p, t in files:
+        pq.write_table(t, p)
+    schema = spark.read.parquet(f"{small_dir}/topic_messages.parquet").schema
+    stream = m.decoded(stream_folder(spark, str(src), schema, 1)).select("topic", "kafka_offset", "value")
+    query = sm.start_console_preview(stream, rows=3)
+    query.awaitTermination()
+    assert query.lastProgress is not None and query.exception() is None
