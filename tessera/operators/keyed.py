@@ -16,7 +16,9 @@ use ``positions_within``; neither ever sends a whole key to one task.
 
 from __future__ import annotations
 
-import pandas as pd
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -383,50 +385,85 @@ def ordered_lists(pushes: DataFrame) -> DataFrame:
 LIST_EDIT_SCHEMA = "key string, pos int, value string"
 
 
-def _replay_list(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Replays one list's pushes, LSETs and LREMs in seq order."""
-    items: list[str] = []
-    for op, value, amount in pdf.sort_values("seq")[["op", "value", "amount"]].itertuples(index=False):
-        has_value = isinstance(value, str)
-        if op == "LPUSH" and has_value:
-            items.insert(0, value)
-        elif op == "RPUSH" and has_value:
-            items.append(value)
-        elif op == "LSET" and has_value and pd.notna(amount):
-            i = int(amount)
-            i = len(items) + i if i < 0 else i
-            if 0 <= i < len(items):
-                items[i] = value
-        elif op == "LREM" and has_value and pd.notna(amount):
-            count = int(amount)
-            hits = [i for i, v in enumerate(items) if v == value]
-            if count > 0:
-                hits = hits[:count]
-            elif count < 0:
-                hits = hits[count:]
-            drop = set(hits)
-            items = [v for i, v in enumerate(items) if i not in drop]
-    key = pdf["key"].iloc[0]
-    return pd.DataFrame({
-        "key": pd.Series([key] * len(items), dtype="object"),
-        "pos": pd.Series(range(len(items)), dtype="int32"),
-        "value": pd.Series(items, dtype="object"),
-    })
+def _apply_list_command(items: list[str], op: str, value, amount) -> list[str]:
+    """One list command applied to a list held in memory."""
+    has_value = value is not None
+    if op == "LPUSH" and has_value:
+        items.insert(0, value)
+    elif op == "RPUSH" and has_value:
+        items.append(value)
+    elif op == "LSET" and has_value and amount is not None:
+        i = int(amount)
+        i = len(items) + i if i < 0 else i
+        if 0 <= i < len(items):
+            items[i] = value
+    elif op == "LREM" and has_value and amount is not None:
+        count = int(amount)
+        hits = [i for i, v in enumerate(items) if v == value]
+        if count > 0:
+            hits = hits[:count]
+        elif count < 0:
+            hits = hits[count:]
+        drop = set(hits)
+        items = [v for i, v in enumerate(items) if i not in drop]
+    return items
+
+
+def _replay_lists(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replays the lists of one partition, whose rows arrive sorted by key and seq.
+
+    Only the list being replayed is held in memory; finished lists are
+    emitted as Arrow batches.
+    """
+    schema = pa.schema([("key", pa.string()), ("pos", pa.int32()), ("value", pa.string())])
+    current, items = None, []
+    out_keys, out_pos, out_values = [], [], []
+
+    def finish():
+        out_keys.extend([current] * len(items))
+        out_pos.extend(range(len(items)))
+        out_values.extend(items)
+
+    for batch in batches:
+        cols = batch.to_pydict()
+        for key, op, value, amount in zip(cols["key"], cols["op"], cols["value"], cols["amount"]):
+            if key != current:
+                if current is not None:
+                    finish()
+                current, items = key, []
+            items = _apply_list_command(items, op, value, amount)
+        if out_keys:
+            yield pa.RecordBatch.from_arrays([pa.array(out_keys), pa.array(out_pos, pa.int32()), pa.array(out_values)], schema=schema)
+            out_keys, out_pos, out_values = [], [], []
+    if current is not None:
+        finish()
+    if out_keys:
+        yield pa.RecordBatch.from_arrays([pa.array(out_keys), pa.array(out_pos, pa.int32()), pa.array(out_values)], schema=schema)
 
 
 def edited_lists(log: DataFrame) -> DataFrame:
     """Final lists after pushes, LSET by index and LREM by count and value.
 
-    Lists with only pushes take the distributed ``ordered_lists`` path. A list
-    with LSET or LREM is replayed in ``seq`` order in one Arrow-batched task,
-    because each edit depends on the positions and values that earlier edits
-    left behind.
+    Lists with only pushes take the distributed ``ordered_lists`` path. Lists
+    with LSET or LREM are replayed in ``seq`` order, because each edit
+    depends on the positions and values that earlier edits left behind:
+    their commands are hash-partitioned by key over all cores, sorted by key
+    and seq within each partition, and every list of a partition is replayed
+    in one streaming Arrow pass.
     """
     cmds = once(_ops(log, ["LPUSH", "RPUSH", "LSET", "LREM"])).select("seq", "key", "op", "value", "amount")
     edited = cmds.where(F.col("op").isin("LSET", "LREM")).select("key").distinct()
-    plain = ordered_lists(list_pushes(log)).join(edited, "key", "left_anti").select("key", "pos", "value")
-    replayed = cmds.join(edited, "key", "left_semi").groupBy("key").applyInPandas(_replay_list, LIST_EDIT_SCHEMA)
-    return plain.unionByName(replayed)
+    pushes = cmds.where(F.col("op").isin("LPUSH", "RPUSH") & F.col("value").isNotNull())
+    plain = ordered_lists(pushes.join(edited, "key", "left_anti").select("seq", "key", "op", "value"))
+    cores = log.sparkSession.sparkContext.defaultParallelism
+    to_replay = (
+        cmds.join(edited, "key", "left_semi")
+        .repartition(cores, "key")
+        .sortWithinPartitions("key", "seq")
+        .select("key", "op", "value", "amount")
+    )
+    replayed = to_replay.mapInArrow(_replay_lists, LIST_EDIT_SCHEMA)
+    return plain.select("key", "pos", "value").unionByName(replayed)
 
 
 def list_slice(lists: DataFrame, start: int, stop: int) -> DataFrame:
