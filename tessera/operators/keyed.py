@@ -236,19 +236,23 @@ def renamed_values(log: DataFrame) -> DataFrame:
         F.col("key").alias("src"),
     )
     events = own.unionByName(moved_in)
-    # Previous event on the same key, for every event.
-    with_self = latest_before(events, ["key"], ["seq"], ["seq"], name="self_prev").select(
-        "key", "seq", "kind", "value", "src", F.col("self_prev.seq").alias("self_prev")
+    # One ordered pass answers both lookups: for every event, the previous
+    # event on its own key; for a marker placed on a rename's source key just
+    # before the rename's events, the latest source event strictly before it.
+    markers = moved_in.select(
+        F.col("src").alias("key"), "seq", F.lit(0).alias("_q"), F.col("key").alias("_target"),
+        F.lit(None).cast("string").alias("kind"), F.lit(None).cast("string").alias("value"),
+        F.lit(None).cast("string").alias("src"),
+    )
+    stream = events.select("key", "seq", F.lit(1).alias("_q"), F.lit(None).cast("string").alias("_target"), "kind", "value", "src")
+    looked_up = latest_before(
+        stream.unionByName(markers), ["key"], ["seq", "_q"], ["seq"], is_event=F.col("_q") == 1, name="prev"
     )
-    # Latest event on the source key strictly before the rename, for each incoming move.
-    queries = with_self.where(F.col("kind") == "IN").select(
-        F.col("src").alias("key"), "seq", F.lit(0).alias("_q"), F.col("key").alias("_target")
+    with_self = looked_up.where(F.col("_q") == 1).select(
+        "key", "seq", "kind", "value", "src", F.col("prev.seq").alias("self_prev")
     )
-    stream = events.select("key", "seq", F.lit(1).alias("_q"), F.lit(None).cast("string").alias("_target"))
-    src_prev = (
-        latest_before(queries.unionByName(stream), ["key"], ["seq", "_q"], ["seq"], is_event=F.col("_q") == 1, name="sp")
-        .where(F.col("_q") == 0)
-        .select(F.col("_target").alias("key"), "seq", F.col("sp.seq").alias("src_prev"))
+    src_prev = looked_up.where(F.col("_q") == 0).select(
+        F.col("_target").alias("key"), "seq", F.col("prev.seq").alias("src_prev")
     )
     table = with_self.join(src_prev, ["key", "seq"], "left")
     settled_events = table.where(F.col("kind") != "IN").select(
@@ -279,10 +283,9 @@ def renamed_values(log: DataFrame) -> DataFrame:
         )
         if newly.isEmpty():
             raise RuntimeError("rename events could not be settled; the log has a cycle in seq order")
-        newly = cut_lineage(newly)
         moves = newly if moves is None else moves.unionByName(newly)
         resolved = resolved.unionByName(newly)
-        pending = cut_lineage(probe.where(~F.col("_settled")).select("key", "seq", "src", "src_prev", "self_prev"))
+        pending = probe.where(~F.col("_settled")).select("key", "seq", "src", "src_prev", "self_prev")
     every = settled_events if moves is None else settled_events.unionByName(moves)
     last = every.groupBy("key").agg(F.max_by(F.struct("has", "value"), "seq").alias("s"))
     return last.where(F.col("s.has")).select("key", F.col("s.value").alias("value"))
