@@ -7,7 +7,6 @@ see ``tessera.operators.keyed`` for the semantics of each data type.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tessera.operators import keyed
 from tessera.sources.tables import read_table
