@@ -184,11 +184,6 @@ class CellStore:
         return current_cells(raw)
 
 
-def decoded_value(typ: str, value: Column | str = "value") -> Column:
-    v = F.col(value) if isinstance(value, str) else value
-    return _DECODERS[typ](v)
-
-
 def day_key(row_key: Column | str = "row_key") -> Column:
     """Row key up to its first space: the sensor-and-day part of a reading key."""
     k = F.col(row_key) if isinstance(row_key, str) else row_key

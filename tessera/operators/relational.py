@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _AGGREGATES = {
@@ -29,15 +29,6 @@ def aggregate_spec(df: DataFrame, group_cols: list[str], spec: list[tuple[str, s
     return df.groupBy(*group_cols).agg(*exprs)
 
 
-def exact_money_sum(amount: Column, scale: int = 8) -> Column:
-    """Sum of a double money amount done in decimal arithmetic, returned as a double.
-
-    The decimal sum is exact, so the result does not depend on how rows are
-    split across partitions or in which order they are added.
-    """
-    return F.sum(amount.try_cast(f"decimal(30,{scale})")).cast("double")
-
-
 def with_label(df: DataFrame, name: str, template: str, *cols: str) -> DataFrame:
     """Adds a text label; null values print as 'null'."""
     args = [F.coalesce(F.col(c).cast("string"), F.lit("null")) for c in cols]
