@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.text import field, parse_long, strip_ascii_space
 from tessera.operators.cells import CellStore
-from tessera.session import fresh_folder
+from tessera.session import cut_lineage, fresh_folder
 from tessera.sources.tables import keep_rows, read_for_parsing
 
 LOG = "access_log"
@@ -128,19 +128,23 @@ def host_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def subscriber_reach_approx(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct subscribers per host and UTC day.
 
-    A HyperLogLog estimate (relative standard deviation ``rsd``) is computed
-    for every group with partial aggregation. Groups whose estimate is under
-    ``EXACT_BELOW`` are recounted exactly, so small counts are exact; the
-    recount only touches the rows of those small groups.
+    The log is parsed once into narrow ``(host, day, subscriber)`` rows kept
+    in the shared checkpoint folder, since two aggregations read them. A
+    HyperLogLog estimate (relative standard deviation ``rsd``) is computed for
+    every group with partial aggregation; groups estimated under
+    ``EXACT_BELOW`` are recounted exactly, so small counts are exact, and the
+    recount only touches the rows of those groups.
     """
-    good = good_access_lines(read_for_parsing(spark, data_dir, LOG)).select(
-        field("_f", 3).alias("host"), F.to_date("instant").alias("day"), field("_f", 1).alias("subscriber")
-    ).where(F.col("host").isNotNull())
+    triples = cut_lineage(
+        good_access_lines(read_for_parsing(spark, data_dir, LOG))
+        .select(field("_f", 3).alias("host"), F.to_date("instant").alias("day"), field("_f", 1).alias("subscriber"))
+        .where(F.col("host").isNotNull())
+    )
     keys = ["host", "day"]
-    estimates = good.groupBy(*keys).agg(F.approx_count_distinct("subscriber", rsd).alias("est"))
+    estimates = cut_lineage(triples.groupBy(*keys).agg(F.approx_count_distinct("subscriber", rsd).alias("est")))
     small = estimates.where(F.col("est") < EXACT_BELOW).select(*keys)
     exact = (
-        good.join(small, keys, "left_semi")
+        triples.join(small, keys, "left_semi")
         .select(*keys, "subscriber")
         .distinct()
         .groupBy(*keys)
