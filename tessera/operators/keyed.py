@@ -254,11 +254,11 @@ def renamed_values(log: DataFrame) -> DataFrame:
     src_prev = looked_up.where(F.col("_q") == 0).select(
         F.col("_target").alias("key"), "seq", F.col("prev.seq").alias("src_prev")
     )
-    table = with_self.join(src_prev, ["key", "seq"], "left")
+    table = cut_lineage(with_self.join(src_prev, ["key", "seq"], "left"))
     settled_events = table.where(F.col("kind") != "IN").select(
         "key", "seq", (F.col("kind") == "SET").alias("has"), "value"
     )
-    pending = cut_lineage(table.where(F.col("kind") == "IN").select("key", "seq", "src", "src_prev", "self_prev"))
+    pending = table.where(F.col("kind") == "IN").select("key", "seq", "src", "src_prev", "self_prev")
     referenced = pending.select(F.col("src").alias("key"), F.col("src_prev").alias("seq")).unionByName(
         pending.select("key", F.col("self_prev").alias("seq"))
     ).where(F.col("seq").isNotNull())
