@@ -11,7 +11,9 @@ time from a client.
 partial aggregation, so a hot key is reduced before any shuffle. Operators
 that need the state at an earlier point (insert-if-absent, renames) use the
 skew-safe ``latest_before`` helper, and positional results (lists, ranks)
-use ``positions_within``; neither ever sends a whole key to one task.
+use ``positions_within``; neither ever sends a whole key to one task. The
+one exception is replaying a list that has positional edits, which is
+sequential by nature (see ``edited_lists``).
 """
 
 from __future__ import annotations
