@@ -109,3 +109,43 @@ def test_sensor_line_edge_cases(spark):
     assert parsed[3].hz == 1.0 and parsed[3].chlPPM == 6.0 and parsed[8].reading_time is None
     alerts = {r.line_id: r.psi for r in sensor_lines.alert_rows(sensor_lines.parse_sensor_lines(df)).collect()}
     assert alerts == {3: 4.5, 8: 1.0}
+
+
+def _replay_renames(commands):
+    cur = {}
+    seen = set()
+    for seq, cmd, key, field, value, amount, ttl in commands:
+        if seq in seen:
+            continue
+        seen.add(seq)
+        op = cmd.upper()
+        if op == "SET" and value is not None:
+            cur[key] = value
+        elif op == "DEL":
+            cur.pop(key, None)
+        elif op in ("RENAME", "RENAMENX") and field is not None and field != key and key in cur:
+            if op == "RENAMENX" and field in cur:
+                continue
+            cur[field] = cur.pop(key)
+    return cur
+
+
+def test_rename_if_absent(spark):
+    # made-up log: no-overwrite renames onto a held key (skipped) and onto an empty key (moved), chained
+    commands = [
+        (1, "SET", "user:a", None, "1", None, None),
+        (2, "SET", "user:b", None, "2", None, None),
+        (3, "RENAMENX", "user:a", "user:b", None, None, None),
+        (4, "RENAMENX", "user:a", "user:c", None, None, None),
+        (5, "renamenx", "user:c", "user:d", None, None, None),
+        (6, "RENAME", "user:b", "user:d", None, None, None),
+        (7, "RENAMENX", "user:x", "user:e", None, None, None),
+        (8, "SET", "user:e", None, "5", None, None),
+        (9, "RENAMENX", "user:d", "user:e", None, None, None),
+        (10, "DEL", "user:e", None, None, None, None),
+        (11, "RENAMENX", "user:d", "user:e", None, None, None),
+    ]
+    rows = [(seq, T0, cmd, key, field, value, amount, ttl) for seq, cmd, key, field, value, amount, ttl in commands]
+    log = spark.createDataFrame(rows, "seq long, ts timestamp_ntz, cmd string, key string, field string, value string, amount double, ttl_s long")
+    got = {r.key: r.value for r in keyed.renamed_values(log).collect()}
+    assert got == _replay_renames(commands) == {"user:e": "2"}
