@@ -352,6 +352,12 @@ def sample_member(members: DataFrame, seed: str) -> DataFrame:
     return picked.select("key", F.col("p.m").alias("member"))
 
 
+def pop_sample(members: DataFrame, seed: str) -> tuple[DataFrame, DataFrame]:
+    """The repeatable pick of every set and the sets with that member removed."""
+    picked = sample_member(members, seed)
+    return picked, members.join(picked, ["key", "member"], "left_anti")
+
+
 # ---------------------------------------------------------------- hashes
 
 
@@ -563,17 +569,25 @@ def top_scores(scores: DataFrame, k: int) -> DataFrame:
     )
 
 
-def rank_range(ranks: DataFrame, start: int, stop: int) -> DataFrame:
+def rank_range(ranks: DataFrame, start: int, stop: int, remove: bool = False) -> DataFrame:
     """Members whose 0-based rank lies in ``[start, stop]`` per key; negative bounds count from the end.
 
     ``ranks`` carries ``rank`` and ``rev_rank`` (see ``score_ranks``), so the
     ranking's size is ``rank + rev_rank + 1`` on every row and no extra count
-    is needed.
+    is needed. With ``remove`` the members outside the range are kept
+    instead, which is the ranking after removing that rank range.
     """
     n = F.col("rank") + F.col("rev_rank") + 1
     lo = F.greatest(F.lit(start) if start >= 0 else n + F.lit(start), F.lit(0))
     hi = F.least(F.lit(stop) if stop >= 0 else n + F.lit(stop), n - 1)
-    return ranks.where((F.col("rank") >= lo) & (F.col("rank") <= hi)).select("key", "rank", "member", "score")
+    inside = (F.col("rank") >= lo) & (F.col("rank") <= hi)
+    return ranks.where(~inside if remove else inside).select("key", "rank", "member", "score")
+
+
+def score_band_members(scores: DataFrame, lo: float, hi: float, remove: bool = False) -> DataFrame:
+    """Members with ``lo <= score <= hi``, or with ``remove`` the ranking after deleting them."""
+    inside = F.col("score").between(lo, hi)
+    return scores.where(~inside if remove else inside)
 
 
 def score_band_counts(scores: DataFrame, lo: float, hi: float) -> DataFrame:

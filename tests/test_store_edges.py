@@ -149,3 +149,18 @@ def test_rename_if_absent(spark):
     log = spark.createDataFrame(rows, "seq long, ts timestamp_ntz, cmd string, key string, field string, value string, amount double, ttl_s long")
     got = {r.key: r.value for r in keyed.renamed_values(log).collect()}
     assert got == _replay_renames(commands) == {"user:e": "2"}
+
+
+def test_removal_forms(spark):
+    # made-up sets and rankings
+    members = spark.createDataFrame([("s", "a"), ("s", "b"), ("s", "c"), ("t", "z")], "key string, member string")
+    picked, rest = keyed.pop_sample(members, "42")
+    picks = {r.key: r.member for r in picked.collect()}
+    left = sorted(tuple(r) for r in rest.collect())
+    assert len(picks) == 2 and sorted(left + list(picks.items())) == sorted(tuple(r) for r in members.collect())
+    scores = spark.createDataFrame([("r", "m1", 1.0), ("r", "m2", 2.0), ("r", "m3", 3.0), ("r", "m4", 4.0)], "key string, member string, score double")
+    assert sorted(r.member for r in keyed.score_band_members(scores, 2.0, 3.0).collect()) == ["m2", "m3"]
+    assert sorted(r.member for r in keyed.score_band_members(scores, 2.0, 3.0, remove=True).collect()) == ["m1", "m4"]
+    ranks = keyed.score_ranks(scores)
+    assert sorted(r.member for r in keyed.rank_range(ranks, 0, -3).collect()) == ["m1", "m2"]
+    assert sorted(r.member for r in keyed.rank_range(ranks, 0, -3, remove=True).collect()) == ["m3", "m4"]
