@@ -243,12 +243,21 @@ def sensor_psi_moments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sensor_describe(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, mean, sample standard deviation, min and max of each measure over current readings."""
+    """Count, mean, sample standard deviation, min and max of each measure over current readings.
+
+    Every one of the six measures gets a row; one without any value has
+    count 0 and null statistics. The per-measure result has at most six
+    rows, so it is broadcast to the measure list.
+    """
     current = _current_data(_cells(spark, data_dir), MEASURES).where(F.col("v").isNotNull())
-    return current.groupBy(F.col("qualifier").alias("measure")).agg(
+    stats = current.groupBy(F.col("qualifier").alias("measure")).agg(
         F.count(F.lit(1)).alias("count"),
         F.avg("v").alias("mean"),
         F.stddev_samp("v").alias("stddev"),
         F.min("v").alias("min"),
         F.max("v").alias("max"),
     )
+    every_measure = spark.createDataFrame([(m,) for m in MEASURES], "measure string")
+    return every_measure.join(F.broadcast(stats), "measure", "left").select(
+        "measure", F.coalesce(F.col("count"), F.lit(0).cast("bigint")).alias("count"), "mean", "stddev", "min", "max"
+    )
