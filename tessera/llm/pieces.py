@@ -6,7 +6,7 @@ spell characters without a piece as bytes. Composing it with a text gives a
 lattice of all ways to cut it. The weights are those of a byte-pair model:
 nothing where two neighbouring pieces would survive its merges, infinite where
 they would be cut otherwise. One path of finite weight remains, the model's own
-segmentation.
+segmentation, and the best arc into each position finds it.
 """
 
 from __future__ import annotations
@@ -72,7 +72,7 @@ class Lattice:
 
     def __init__(self, model: Model):
         self.model, self.ids, self.stable = model, {}, {}
-        self.beginnings = {piece[:i] for piece in model.pieces for i in range(2, len(piece) + 1)}
+        self.endings = {piece[i:] for piece in model.pieces for i in range(len(piece) - 1)}
         self.neighbours = {piece[i : i + 2].replace(SPACE, " ") for piece in model.pieces for i in range(len(piece) - 1)}
 
     @classmethod
@@ -104,60 +104,60 @@ class Lattice:
         self.stable[left, right] = weight
         return weight
 
-    def _path(self, text: str) -> list[str]:
-        """The pieces on the path of weight 0, searched from long arcs to short ones.
-
-        All paths of weight 0 into a position end in the same piece, so a
-        position that once led nowhere is not entered again.
-        """
-        pieces, beginnings, stable = self.model.pieces, self.beginnings, self.stable
-        path, options, dead, at, n, arcs = [""], [], set(), 0, len(text), None
-        while at < n:
-            if arcs is None:
-                arcs, end = [text[at]], at + 2
-                while end <= n and (piece := text[at:end]) in beginnings:
-                    if piece in pieces:
-                        arcs.append(piece)
-                    end += 1
-            left = path[-1]
-            while arcs:
-                piece = arcs.pop()
-                weight = stable.get((left, piece))
-                if (self._weight(left, piece) if weight is None else weight) == 0 and at + len(piece) not in dead:
-                    path.append(piece)
-                    options.append(arcs)
-                    at += len(piece)
-                    arcs = None
-                    break
+    def _last(self, text: str, end: int, last: list[str]) -> str:
+        """The piece, or character without one, on the best arc that ends at ``end``."""
+        arcs, start, piece = [text[end - 1]], end - 2, text[max(0, end - 2) : end]
+        while start >= 0 and piece in self.endings:
+            if piece in self.model.pieces:
+                arcs.append(piece)
+            start -= 1
+            piece = text[max(0, start) : end]
+        for piece in reversed(arcs):
+            left = last[end - len(piece)]
+            weight = self.stable.get((left, piece))
+            if (self._weight(left, piece) if weight is None else weight) == 0:
+                return piece
+        raise ValueError(f"no path through {text!r}")
+
+    def _cut(self, word: str) -> int:
+        """The last of the places near the end of ``word`` that no piece runs over, else its length."""
+        for place in range(len(word) - 1, max(0, len(word) - 4), -1):
+            if word[place - 1 : place + 1] not in self.neighbours:
+                return place
+        return len(word)
+
+    def compose(self, words: set[str]) -> None:
+        """Add the paths of ``words``. In sorted order, each shares the lattice of what it begins with."""
+        pieces, byte_ids, known = self.model.pieces, self.model.byte_ids, self.ids
+        whole, split = set(), []
+        fresh = list(words - known.keys())
+        while fresh:
+            word = fresh.pop()
+            place = self._cut(word)
+            if place == len(word):
+                whole.add(word)
             else:
-                dead.add(at)
-                at -= len(path.pop())
-                arcs = options.pop()
-        return path[1:]
-
-    def _compose(self, word: str) -> bytes:
-        known = self.ids.get(word)
-        if known is not None:
-            return known
-        for cut in range(len(word) - 1, max(0, len(word) - 4), -1):
-            if word[cut - 1 : cut + 1] not in self.neighbours:  # no piece runs over this place
-                packed = self._compose(word[:cut]) + self._compose(word[cut:])
-                break
-        else:
-            ids, pieces = array("i"), self.model.pieces
-            for piece in self._path(word.replace(" ", SPACE)):
+                split.append((word, place))
+                fresh += [part for part in (word[:place], word[place:]) if part not in known]
+        before, last = "", [""]  # the piece that ends the best path to each position
+        for word in sorted(whole):
+            text = word.replace(" ", SPACE)
+            same = len(os.path.commonprefix((text, before)))
+            del last[same + 1 :]
+            for end in range(same + 1, len(text) + 1):
+                last.append(self._last(text, end, last))
+            ids, end = [], len(text)
+            while end:
+                piece = last[end]
                 if piece in pieces:
                     ids.append(pieces[piece])
                 else:
-                    ids.extend(self.model.byte_ids[b] for b in piece.encode())
-            packed = ids.tobytes()
-        self.ids[word] = packed
-        return packed
-
-    def compose(self, words: set[str]) -> None:
-        """Add the paths of ``words``."""
-        for word in words - self.ids.keys():
-            self._compose(word)
+                    ids += [byte_ids[b] for b in reversed(piece.encode())]
+                end -= len(piece)
+            ids.reverse()
+            known[word], before = array("i", ids).tobytes(), text
+        for word, place in reversed(split):
+            known[word] = known[word[:place]] + known[word[place:]]
 
 
 def encode(text: Column, model: Model) -> Column:
@@ -170,8 +170,8 @@ def encode(text: Column, model: Model) -> Column:
     def encoded(column: pa.Array) -> pa.Array:
         lattice = Lattice.of(model)
         front, texts, blobs = " " if model.prefix else "", column.to_pylist(), []
-        for low in range(0, len(texts), 1000):
-            split = [words.findall(front + t) if t else [] for t in texts[low : low + 1000]]
+        for low in range(0, len(texts), 5000):
+            split = [words.findall(front + t) if t else [] for t in texts[low : low + 5000]]
             if len(lattice.ids) > REMEMBERED:
                 lattice.ids.clear()
             lattice.compose({word for part in split for word in part})
@@ -190,7 +190,7 @@ def decode(ids: Column, model: Model) -> Column:
         def spell(row: pa.Scalar) -> str | None:
             if not row.is_valid:
                 return None
-            text = b"".join(map(model.spelled.__getitem__, row.values.to_pylist())).decode("utf-8", "replace")
+            text = b"".join(map(model.spelled.__getitem__, row.values.to_numpy().tolist())).decode("utf-8", "replace")
             return text[1:] if model.prefix and text.startswith(" ") else text
 
         return pa.array(map(spell, column), pa.string())

@@ -66,8 +66,13 @@ def hash_words(texts: list[bytes], table: bytes) -> tuple[np.ndarray, np.ndarray
 
     ``table`` maps every byte to itself, to its lower-case form or, outside words, to a space.
     """
+    return hash_words_and_endings(texts, table)[:2]
+
+
+def hash_words_and_endings(texts: list[bytes], table: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """As ``hash_words``, with the last two bytes of every word as a number; a word of one byte has a space before it."""
     data = b" ".join(texts).translate(table)
-    hashes, starts = [], []
+    hashes, starts, endings = [], [], []
     for low, high in _pieces(data, 2 * CHUNK_BYTES):
         part = np.frombuffer(data, np.uint8, high - low, low)
         inside = part != 32
@@ -80,10 +85,12 @@ def hash_words(texts: list[bytes], table: bytes) -> tuple[np.ndarray, np.ndarray
         place = np.arange(len(letters), dtype=np.int64) - np.repeat(first, lengths)
         hashes.append(mix(np.add.reduceat(letters * _POWER[place & 4095], first) + lengths.astype(np.uint64)))
         starts.append(edges[::2] + low)
+        last = edges[1::2] - 1
+        endings.append(part[last].astype(np.uint16) * 256 + np.where(lengths > 1, part[last - 1], 32))
     begins = np.cumsum([0, *(len(t) + 1 for t in texts)])
     if not hashes:
-        return np.empty(0, np.uint64), np.zeros(len(texts) + 1, np.int64)
-    return np.concatenate(hashes), np.searchsorted(np.concatenate(starts), begins)
+        return np.empty(0, np.uint64), np.zeros(len(texts) + 1, np.int64), np.empty(0, np.uint16)
+    return np.concatenate(hashes), np.searchsorted(np.concatenate(starts), begins), np.concatenate(endings)
 
 
 def owners(offsets: np.ndarray) -> np.ndarray:
