@@ -207,22 +207,24 @@ def confirmed(pairs: DataFrame, classes: DataFrame, documents: DataFrame, size:
     )
 
 
-def candidates(keys: DataFrame) -> DataFrame:
-    """Pairs (a, b), a < b, of documents that share a key of ``keys`` (doc_id, key).
+def candidates(classes: DataFrame) -> DataFrame:
+    """Pairs (a, b), a < b, of documents in ``classes`` (doc_id, bands) that may be similar.
 
     Every document of a bucket is paired with its smallest and its largest
     one only, so that the pairs grow with the rows and not with their square.
+    In a bucket that many dissimilar documents share, for a common passage,
+    two similar ones may never meet its ends. The documents of buckets with
+    more than two are therefore also compared in buckets of two bands each.
     """
-    ends = keys.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    pairs = F.array(F.struct(F.col("first").alias("a"), F.col("doc_id").alias("b")), F.struct(F.col("doc_id").alias("a"), F.col("last").alias("b")))
-    return keys.join(ends, "key").select(F.inline(pairs)).where("a < b").distinct()
-
-
-def undecided(keys: DataFrame, placed: DataFrame) -> DataFrame:
-    """Ids of the documents in buckets whose documents belong to several components."""
-    known = keys.join(placed.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    mixed = known.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    return keys.join(mixed, "key", "left_semi").select("doc_id").distinct()
+    keys = classes.select("doc_id", F.explode("bands").alias("key")).repartition("key")
+    ends = keys.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("n")).where("n > 1")
+    shared = stored(keys.join(ends, "key").select("doc_id", "first", "last", "n"), "shared-bands")
+    direct = shared.select(F.col("first").alias("a"), F.col("doc_id").alias("b")).union(shared.select("doc_id", "last"))
+    turned = lambda by: F.concat(F.slice("bands", by + 1, BANDS), F.slice("bands", 1, by))
+    joint = F.concat(*(F.zip_with("bands", turned(by), lambda x, y: F.xxhash64(x, y)) for by in (1, 2)))
+    crowded = classes.join(shared.where("n > 2").select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", F.explode(joint).alias("key")).repartition("key")
+    least = crowded.groupBy("key").agg(F.min("doc_id").alias("a"), F.count("*").alias("n")).where("n > 1")
+    return direct.union(crowded.join(least, "key").select("a", F.col("doc_id").alias("b"))).where("a < b").distinct()
 
 
 def near_duplicates(documents: DataFrame, size: int = 5, similarity: int = 80) -> DataFrame:
@@ -233,10 +235,6 @@ def near_duplicates(documents: DataFrame, size: int = 5, similarity: int = 80) -
     by its smallest doc_id. Equal sets count as one document until the end. A
     document without words is linked with nothing, and so is, in the end, a
     row whose doc_id is null.
-
-    In a bucket that many dissimilar documents share, for a common passage,
-    two similar ones may never meet its ends. The documents of such buckets
-    are therefore compared once more in buckets of two bands each.
     """
     sketches = stored(documents.select("doc_id", set_sketch(F.col("text"), size).alias("sketch")).select("doc_id", "sketch.*"), "sketches")
     classes = stored(
@@ -245,13 +243,7 @@ def near_duplicates(documents: DataFrame, size: int = 5, similarity: int = 80) -
         .agg(F.min("doc_id").alias("doc_id"), F.any_value("bands").alias("bands"), F.any_value("registers").alias("registers")),
         "distinct-sets",
     )
-    keys = classes.select("doc_id", F.explode("bands").alias("key"))
-    links = stored(confirmed(candidates(keys), classes, documents, size, similarity), "links")
-    left = classes.join(undecided(keys, components(links)), "doc_id", "left_semi")
-    turned = lambda by: F.concat(F.slice("bands", by + 1, BANDS), F.slice("bands", 1, by))
-    joint = F.concat(*(F.zip_with("bands", turned(by), lambda x, y: F.xxhash64(x, y)) for by in (1, 2)))
-    more = confirmed(candidates(left.select("doc_id", F.explode(joint).alias("key"))), classes, documents, size, similarity)
-    placed = components(links.union(more))
+    placed = components(confirmed(candidates(classes), classes, documents, size, similarity))
     named = classes.join(placed.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "low", "high", "n", F.coalesce("component", "doc_id").alias("component_id")
     )
