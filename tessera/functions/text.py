@@ -8,9 +8,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain decimal number as a Java number parser accepts it, plus NaN and Infinity.
-DECIMAL_PATTERN = r"^[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)$"
+DECIMAL_PATTERN = r"^[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)\z"
 # A base-10 integer: optional sign, digits only.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def _col(c) -> Column:
@@ -68,7 +68,7 @@ def java_split_tokens(text) -> Column:
 
 def glob_to_regex(pattern: str) -> str:
     """Anchored Java regex for a glob: '*' any run, '?' one character, '[...]' a set."""
-    out = ["^"]
+    out = ["(?s)^"]
     i = 0
     while i < len(pattern):
         ch = pattern[i]
@@ -94,5 +94,5 @@ def glob_to_regex(pattern: str) -> str:
         else:
             out.append(re.escape(ch))
         i += 1
-    out.append("$")
+    out.append("(?!.)")
     return "".join(out)

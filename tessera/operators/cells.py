@@ -47,7 +47,7 @@ def key_range(cells: DataFrame, start: str | None, stop: str | None, key: str =
 
 _DECODERS = {
     "double": double_from_bytes,
-    "string": lambda v: F.decode(v, "UTF-8"),
+    "string": lambda v: F.make_valid_utf8(v.cast("string")),
     "int": int_from_bytes,
     "long": lambda v: F.when(F.octet_length(v) == 8, long_from_bytes(v)),
     "binary": lambda v: v,
@@ -83,16 +83,10 @@ class TableMapping:
 def cells_to_rows(cells: DataFrame, mapping: TableMapping, resolve: bool = True) -> DataFrame:
     """One typed row per row key, a missing cell giving null.
 
-    Only the mapped (family, qualifier) pairs are read, so the scan prunes the
-    other families and qualifiers. A row key with any mapped cell appears,
-    even when every decoded value is null.
+    Every row key appears, also one without a mapped cell or whose decoded
+    values are all null.
     """
-    wanted = None
-    for fam, qual in mapping.coordinates():
-        cond = (F.col("family") == fam) & (F.col("qualifier") == qual)
-        wanted = cond if wanted is None else wanted | cond
-    scoped = cells.where(wanted) if wanted is not None else cells
-    current = current_cells(scoped) if resolve else scoped
+    current = current_cells(cells) if resolve else cells
     types = sorted({typ for _, _, typ in mapping.columns.values()})
     decoded = current.select(
         "row_key", "family", "qualifier", *[_DECODERS[t](F.col("value")).alias(f"_v_{t}") for t in types]

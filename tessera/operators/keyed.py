@@ -97,7 +97,7 @@ def counter_totals(log: DataFrame) -> DataFrame:
     field = F.when(F.col("op") == "HINCRBY", F.col("field"))
     per_command = cmds.groupBy("seq", "key", field.alias("field")).agg(F.first("amount").alias("amount"))
     return per_command.groupBy("key", "field").agg(
-        (F.lit(0) + F.sum(F.col("amount").try_cast("bigint"))).cast("bigint").alias("total")
+        F.sum("amount").try_cast("bigint").alias("total")
     )
 
 
@@ -115,22 +115,21 @@ def retention_as_of(log: DataFrame, as_of: str) -> DataFrame:
 
     Only commands at or before ``as_of`` count. EXPIRE or SET with a TTL sets
     the expiry from the command's time; SET without TTL and PERSIST clear it;
-    the last setting in ``seq`` order wins. Nothing reads the wall clock.
+    the last setting in ``seq`` order wins. Nothing reads the wall clock. A key
+    that is alive until a time that no timestamp can hold is an error.
     """
     instant = F.lit(as_of).cast("timestamp_ntz")
     seen = normalized(log).where(F.col("ts").cast("timestamp_ntz") <= instant)
     ttl = F.col("ttl_s")
     sets_expiry = F.col("op").isin("EXPIRE", "SET") & ttl.isNotNull()
     clears = ((F.col("op") == "SET") & ttl.isNull()) | (F.col("op") == "PERSIST")
-    expires = F.when(
-        sets_expiry & ttl.between(-(10**11), 10**11),
-        F.col("ts").cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), ttl.cast("decimal(18,6)")),
-    )
-    per_key = seen.groupBy("key").agg(
-        F.max_by(expires, F.when(sets_expiry | clears, F.col("seq"))).alias("expires_at")
-    )
-    alive = per_key.where(F.col("expires_at").isNull() | (F.col("expires_at") > instant))
-    return alive.select(
+    setting = F.when(sets_expiry, F.struct(F.col("ts").cast("timestamp_ntz").alias("ts"), ttl.cast("decimal(20,0)").alias("ttl")))
+    per_key = seen.groupBy("key").agg(F.max_by(setting, F.when(sets_expiry | clears, F.col("seq"))).alias("set"))
+    passed = F.timestamp_diff("MICROSECOND", F.col("set.ts"), instant).cast("decimal(20,0)")
+    alive = per_key.where(F.col("set").isNull() | (F.col("set.ttl") * 1_000_000 > passed))
+    seconds = F.col("set.ttl").cast("decimal(18,6)")
+    expires = F.when(F.col("set").isNotNull(), F.col("set.ts") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds))
+    return alive.select("key", expires.alias("expires_at")).select(
         "key",
         "expires_at",
         F.timestamp_diff("SECOND", instant, F.col("expires_at")).cast("bigint").alias("seconds_left"),

@@ -16,25 +16,32 @@ from pyspark.sql import functions as F
 
 from tessera.functions.text import field, parse_long, strip_ascii_space
 from tessera.operators.cells import CellStore
-from tessera.session import cut_lineage, fresh_folder
+from tessera.session import fresh_folder
 from tessera.sources.tables import keep_rows, read_for_parsing
 
 LOG = "access_log"
-# Instants Spark can format: 0001-01-01T00:00:00Z to 9999-12-31T23:59:59.999Z in epoch milliseconds.
-_MIN_MS = -62135596800000
-_MAX_MS = 253402300799999
-# An exact distinct count is taken for groups whose estimate is below this.
-EXACT_BELOW = 200
-
-
-def utc_from_epoch_millis(ms: Column) -> Column:
-    """Zone-free timestamp of an epoch-millisecond instant in UTC, whatever the session time zone."""
-    seconds = (ms.cast("decimal(20,0)") / F.lit(1000)).cast("decimal(18,3)")
-    in_range = ms.between(F.lit(_MIN_MS), F.lit(_MAX_MS))
-    return F.when(
-        in_range,
-        F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds),
-    )
+_DAY_MS = 86_400_000
+#: The calendar repeats after 400 years.
+_CYCLE_MS = 146_097 * _DAY_MS
+
+
+def utc_text(ms: Column) -> Column:
+    """``yyyyMMddHHmmss`` text of an epoch-millisecond instant in UTC, for every 64-bit value.
+
+    The instant is moved by whole calendar cycles into the years from 1970 to
+    2369, where timestamps can be formatted, and its year moved back. Years
+    have four digits or more, and a minus sign before year 0.
+    """
+    near = F.pmod(ms, F.lit(_CYCLE_MS))
+    seconds = (near.cast("decimal(20,0)") / F.lit(1000)).cast("decimal(18,3)")
+    moved = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds)
+    year = F.year(moved) + 400 * F.call_function("div", ms - near, F.lit(_CYCLE_MS))
+    return F.concat(F.format_string("%04d", year), F.date_format(moved, "MMddHHmmss"))
+
+
+def utc_day(ms: Column) -> Column:
+    """UTC date of an epoch-millisecond instant; null beyond the dates that exist in Spark."""
+    return F.date_from_unix_date(F.floor(ms / F.lit(_DAY_MS)).try_cast("int"))
 
 
 def parse_access_lines(lines: DataFrame) -> DataFrame:
@@ -42,20 +49,18 @@ def parse_access_lines(lines: DataFrame) -> DataFrame:
     staged = lines.withColumn("_f", F.split("line", "\t", -1))
     time_text = strip_ascii_space(field("_f", 0))
     ms = parse_long(time_text)
-    instant = utc_from_epoch_millis(ms)
     reason = (
         F.when(F.col("line") == "", F.lit("empty"))
         .when(F.size("_f") < 2, F.lit("one_field"))
         .when(time_text == "", F.lit("blank_time"))
         .when(ms.isNull(), F.lit("non_numeric"))
-        .when(instant.isNull(), F.lit("time_out_of_range"))
     )
     return staged.select(
         *lines.columns,
         "_f",
         time_text.alias("date"),
-        instant.alias("instant"),
-        F.concat(field("_f", 1), F.lit(":"), F.date_format(instant, "yyyyMMddHHmmss")).alias("row_key"),
+        ms.alias("epoch_ms"),
+        F.concat(field("_f", 1), F.lit(":"), utc_text(ms)).alias("row_key"),
         reason.alias("reject_reason"),
     )
 
@@ -110,7 +115,7 @@ def access_log_import(spark: SparkSession, data_dir: str, root: str | None = Non
 def subscriber_daily_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests, up bytes and down bytes per subscriber and UTC day."""
     good = good_access_lines(read_for_parsing(spark, data_dir, LOG))
-    return good.groupBy(field("_f", 1).alias("subscriber"), F.to_date("instant").alias("day")).agg(
+    return good.groupBy(field("_f", 1).alias("subscriber"), utc_day(F.col("epoch_ms")).alias("day")).agg(
         F.count(F.lit(1)).alias("requests"),
         F.sum(parse_long(field("_f", 7))).alias("up_bytes"),
         F.sum(parse_long(field("_f", 8))).alias("down_bytes"),
@@ -125,34 +130,15 @@ def host_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def subscriber_reach_approx(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct subscribers per host and UTC day.
+def subscriber_reach_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct subscribers per host and UTC day, exact for groups of every size.
 
-    The log is parsed once into narrow ``(host, day, subscriber)`` rows kept
-    in the shared checkpoint folder, since two aggregations read them. A
-    HyperLogLog estimate (relative standard deviation ``rsd``) is computed for
-    every group with partial aggregation; groups estimated under
-    ``EXACT_BELOW`` are recounted exactly, so small counts are exact, and the
-    recount only touches the rows of those groups.
+    Repeats of a subscriber are removed in one keyed aggregation and the rest
+    counted in another, so a busy host is spread over its subscribers.
     """
-    triples = cut_lineage(
-        good_access_lines(read_for_parsing(spark, data_dir, LOG))
-        .select(field("_f", 3).alias("host"), F.to_date("instant").alias("day"), field("_f", 1).alias("subscriber"))
-        .where(F.col("host").isNotNull())
-    )
-    keys = ["host", "day"]
-    estimates = cut_lineage(triples.groupBy(*keys).agg(F.approx_count_distinct("subscriber", rsd).alias("est")))
-    small = estimates.where(F.col("est") < EXACT_BELOW).select(*keys)
-    exact = (
-        triples.join(small, keys, "left_semi")
-        .select(*keys, "subscriber")
-        .distinct()
-        .groupBy(*keys)
-        .agg(F.count("subscriber").alias("exact"))
-    )
-    return estimates.join(exact, keys, "left").select(
-        *keys, F.coalesce(F.col("exact"), F.col("est")).cast("bigint").alias("subscribers_approx")
-    )
+    good = good_access_lines(read_for_parsing(spark, data_dir, LOG))
+    visits = good.select(field("_f", 3).alias("host"), utc_day(F.col("epoch_ms")).alias("day"), field("_f", 1).alias("subscriber"))
+    return visits.where(F.col("host").isNotNull()).distinct().groupBy("host", "day").agg(F.count("subscriber").alias("subscribers_approx"))
 
 
 def access_quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,13 +7,10 @@ their ``query_time`` day, and carry long opaque ``json`` text.
 
 from __future__ import annotations
 
-import json
-import os
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 
-from pyspark import TaskContext
-
-from pyspark.sql import DataFrame, Row, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.dates import parse_timestamp_ntz
@@ -131,67 +128,36 @@ FROM (SELECT trans_id,
 """
 
 
-def write_partition_batches(
-    df: DataFrame,
-    open_writer: Callable[[int], "BatchWriter"],
-    batch_size: int = 500,
-) -> None:
-    """Sends every partition's rows to an external store in buffered batches.
+def write_partition_batches(df: DataFrame, folder: str, batch_size: int = 500) -> None:
+    """Writes every partition's rows to the new ``folder`` in buffered batches, one JSON line each.
 
-    ``open_writer(partition_id)`` is called once per partition on the
-    executor and must return an object with ``write(rows)`` and ``close()``.
-    Rows are buffered up to ``batch_size`` before each ``write`` and the
-    remainder is flushed at the end, as a pipelined client would. Writers
-    must be idempotent: a retried task sends its partition again.
+    A line holds up to ``batch_size`` rows in ``records``, ready to be sent to
+    a store as one pipelined request. Spark writes the files, so they reach
+    any shared storage, and a retried task adds nothing.
     """
+    fields = df.schema.simpleString()
 
-    def send(rows: Iterable[Row]) -> None:
-        writer = open_writer(TaskContext.get().partitionId())
-        buffer: list[Row] = []
-        try:
-            for row in rows:
-                buffer.append(row)
-                if len(buffer) >= batch_size:
-                    writer.write(buffer)
-                    buffer = []
-            if buffer:
-                writer.write(buffer)
-        finally:
-            writer.close()
-
-    df.foreachPartition(send)
-
-
-class BatchWriter:
-    """Interface of a per-partition writer used by ``write_partition_batches``."""
-
-    def write(self, rows: list[Row]) -> None:
-        raise NotImplementedError
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
+        waiting: list[pa.RecordBatch] = []
+        rows = 0
+        for batch in batches:
+            while batch.num_rows:
+                part = batch.slice(0, batch_size - rows)
+                batch = batch.slice(part.num_rows)
+                waiting.append(part)
+                rows += part.num_rows
+                if rows == batch_size:
+                    yield _one_row(waiting)
+                    waiting, rows = [], 0
+        if waiting:
+            yield _one_row(waiting)
 
-    def close(self) -> None:
-        pass
-
-
-class JsonLinesBatchWriter(BatchWriter):
-    """Writes each batch as one JSON-lines file named by partition and batch number.
-
-    File names are fixed by position, so a retried task overwrites its own
-    files instead of adding new ones. Stands in for a key-value client in
-    tests and local runs.
-    """
+    df.mapInArrow(pack, f"records array<{fields}>").write.json(folder)
 
-    def __init__(self, folder: str, partition: int):
-        self.folder = folder
-        self.partition = partition
-        self.batch = 0
-        os.makedirs(folder, exist_ok=True)
 
-    def write(self, rows: list[Row]) -> None:
-        path = os.path.join(self.folder, f"part-{self.partition:05d}-batch-{self.batch:05d}.json")
-        with open(path, "w", encoding="utf-8") as out:
-            for r in rows:
-                out.write(json.dumps(r.asDict(), ensure_ascii=False) + "\n")
-        self.batch += 1
+def _one_row(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+    rows = pa.Table.from_batches(parts).combine_chunks().to_struct_array().combine_chunks()
+    return pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array([0, len(rows)], pa.int32()), rows)], ["records"])
 
 
 def interface_day_to_store(spark: SparkSession, data_dir: str, day: str = "20240315", folder: str | None = None, batch_size: int = 500) -> DataFrame:
@@ -200,12 +166,11 @@ def interface_day_to_store(spark: SparkSession, data_dir: str, day: str = "20240
     Returns what the store received, read back as ``(row_key, qualifier, value)``.
     """
     target = folder or fresh_folder(spark, f"interface-store-{day}")
-    local_target = target[len("file:"):] if target.startswith("file:") else target
     cells = day_cells(day_partition(spark, data_dir, day))
     records = cells.groupBy("row_key").agg(F.map_from_entries(F.collect_list(F.struct("qualifier", "value"))).alias("fields"))
-    write_partition_batches(records, lambda i: JsonLinesBatchWriter(local_target, i), batch_size)
-    sent = spark.read.schema("row_key string, fields map<string,string>").json(local_target)
-    return sent.select("row_key", F.explode("fields").alias("qualifier", "value"))
+    write_partition_batches(records, target, batch_size)
+    sent = spark.read.schema("records array<struct<row_key:string,fields:map<string,string>>>").json(target)
+    return sent.select(F.inline("records")).select("row_key", F.explode("fields").alias("qualifier", "value"))
 
 
 def interface_failure_codes(spark: SparkSession, data_dir: str) -> DataFrame:

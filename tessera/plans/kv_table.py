@@ -29,7 +29,7 @@ def loaded_rows(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """``(key int, value string)`` of every line, repeats kept, plus any ``keep`` columns."""
     parts = F.split(F.col("line"), DELIMITER, -1)
     key_text = field(parts, 0)
-    key = F.when(key_text.rlike(r"^-?[0-9]+$"), key_text.try_cast("int"))
+    key = F.when(key_text.rlike(r"^-?[0-9]+\z"), key_text.try_cast("int"))
     return lines.select(*(keep or []), key.alias("key"), field(parts, 1).alias("value"))
 
 

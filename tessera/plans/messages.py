@@ -21,8 +21,9 @@ IDENTITY = ["topic", "kafka_partition", "kafka_offset"]
 
 
 def decoded(messages: DataFrame) -> DataFrame:
-    """Messages with key and value bytes decoded as UTF-8 text."""
-    return messages.withColumn("key", F.decode("msg_key", "UTF-8")).withColumn("value", F.decode("msg_value", "UTF-8"))
+    """Messages with key and value bytes decoded as UTF-8 text, invalid bytes as the replacement character."""
+    text = lambda column: F.make_valid_utf8(F.col(column).cast("string"))
+    return messages.withColumn("key", text("msg_key")).withColumn("value", text("msg_value"))
 
 
 def message_tokens(messages: DataFrame) -> DataFrame:
@@ -55,7 +56,7 @@ def run_tokenize(messages: DataFrame, out_path: str) -> dict:
         F.count(F.lit(1)).alias("messages"),
         F.count_if(F.col("value").isNull()).alias("null_values"),
         F.count_if(F.rtrim(F.col("value")) == "").alias("blank_values"),
-        F.coalesce(F.sum(F.coalesce(F.size("_tokens"), F.lit(0))), F.lit(0)).cast("bigint").alias("tokens"),
+        F.coalesce(F.sum(F.coalesce(F.array_size("_tokens"), F.lit(0))), F.lit(0)).cast("bigint").alias("tokens"),
     )
     observed.select(*IDENTITY, F.posexplode("_tokens").alias("pos", "word")).write.mode("errorifexists").parquet(out_path)
     return obs.get

@@ -23,31 +23,25 @@ ORDERS = "order_rows"
 ITEMS = "item_catalog"
 
 
-def _money(price, quantity):
-    """price * quantity as an exact decimal (null when either is null)."""
-    return price.try_cast("decimal(22,8)") * quantity.cast("decimal(10,0)")
-
-
 def order_value_by_item(spark: SparkSession, data_dir: str, threshold: str = "C0000002") -> DataFrame:
     """Total order value per item name for customers above ``threshold``.
 
     Orders are filtered before the join (the comparison is binary, so
     lower-case ids count as greater and null ids drop), then left-joined to the
     catalogue: an order with no catalogued item keeps a null name and lands in
-    the null group. Money is summed exactly in decimal and returned as double.
+    the null group. Quantities are summed per item before the join.
     """
     orders = read_table(spark, data_dir, ORDERS).select("customer_id", "item_id", "quantity")
     items = read_table(spark, data_dir, ITEMS).select("item_id", "item_name", "price")
     kept = orders.where(F.col("customer_id") > F.lit(threshold))
-    joined = kept.join(items, "item_id", "left")
-    return joined.groupBy("item_name").agg(
-        F.sum(_money(F.col("price"), F.col("quantity"))).cast("double").alias("order_value")
-    )
+    ordered = kept.groupBy("item_id").agg(F.sum("quantity").alias("quantity"))
+    joined = ordered.join(items, "item_id", "left")
+    return joined.groupBy("item_name").agg(F.sum(F.col("price") * F.col("quantity")).alias("order_value"))
 
 
 ORDER_VALUE_BY_ITEM_SQL = """
 SELECT i.item_name,
-       CAST(SUM(CAST(i.price AS DECIMAL(22,8)) * CAST(o.quantity AS DECIMAL(10,0))) AS DOUBLE) AS order_value
+       SUM(i.price * o.quantity) AS order_value
 FROM order_rows o LEFT JOIN item_catalog i ON o.item_id = i.item_id
 WHERE o.customer_id > 'C0000002'
 GROUP BY i.item_name
@@ -161,10 +155,12 @@ def order_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders and revenue per order day, reading both date formats."""
     orders = read_table(spark, data_dir, ORDERS).select("item_id", "quantity", "order_date")
     items = read_table(spark, data_dir, ITEMS).select("item_id", "price")
-    joined = orders.join(items, "item_id", "left").withColumn("order_day", parse_order_day(F.col("order_date")))
-    return joined.groupBy("order_day").agg(
-        F.count(F.lit(1)).alias("orders"),
-        F.coalesce(F.sum(_money(F.col("price"), F.col("quantity"))), F.lit(0)).cast("double").alias("revenue"),
+    per_item = orders.groupBy(parse_order_day(F.col("order_date")).alias("order_day"), "item_id").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("quantity").alias("quantity")
+    )
+    return per_item.join(items, "item_id", "left").groupBy("order_day").agg(
+        F.sum("orders").alias("orders"),
+        F.coalesce(F.sum(F.col("price") * F.col("quantity")), F.lit(0.0)).alias("revenue"),
     )
 
 
@@ -172,7 +168,7 @@ ORDER_DAILY_REVENUE_SQL = """
 SELECT COALESCE(TRY_CAST(TRY_STRPTIME(o.order_date, '%Y-%m-%d') AS DATE),
                 TRY_CAST(TRY_STRPTIME(o.order_date, '%m/%d/%y') AS DATE)) AS order_day,
        COUNT(*) AS orders,
-       CAST(COALESCE(SUM(CAST(i.price AS DECIMAL(22,8)) * CAST(o.quantity AS DECIMAL(10,0))), 0) AS DOUBLE) AS revenue
+       COALESCE(SUM(i.price * o.quantity), 0) AS revenue
 FROM order_rows o LEFT JOIN item_catalog i ON o.item_id = i.item_id
 GROUP BY 1
 """

@@ -55,7 +55,8 @@ def package_enrichment(spark: SparkSession, data_dir: str, table: str = "package
     base = read_table(spark, data_dir, BASE)
     detail = read_table(spark, data_dir, DETAIL)
     result = enriched_packages(base, detail)
-    cells = rows_to_cells(result, "id", "info", BASE_FIELDS + DETAIL_FIELDS)
+    marked = result.withColumn("present", F.lit(""))  # an id whose other columns are all null still gets a cell
+    cells = rows_to_cells(marked, "id", "info", [*BASE_FIELDS, *DETAIL_FIELDS, "present"])
     stored = replace_table(cells, table, root or fresh_folder(spark, "package-result"))
     return cells_to_rows(stored.withColumn("version", F.lit(0)), RESULT_MAPPING, resolve=False).select(*RESULT_COLUMNS)
 
@@ -65,7 +66,10 @@ SELECT DISTINCT '1004' AS tag,
        b.dataprovince, b.citycode, b.nettype, b.paymenttype, b.publishstatus, b.releasechannel,
        b.starttimes, b.endtimes,
        d.productname, d.productcode, d.packagecode, d.packagename, d.flowkinds, d.efficways, d.tariffcode
-FROM package_base b JOIN package_detail d ON b.detailid = d.id
+FROM (SELECT DISTINCT detailid, dataprovince, citycode, nettype, paymenttype, publishstatus, releasechannel, starttimes, endtimes
+      FROM package_base) b
+JOIN (SELECT DISTINCT id, productname, productcode, packagecode, packagename, flowkinds, efficways, tariffcode
+      FROM package_detail) d ON b.detailid = d.id
 """
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.functions.text import strip_control
+from tessera.functions.text import strip_ascii_space
 from tessera.operators.relational import with_label
 from tessera.session import fresh_folder
 from tessera.sources.tables import read_for_parsing
@@ -28,13 +28,17 @@ PEOPLE_SCHEMA = T.StructType([
 
 def parse_people(lines: DataFrame) -> DataFrame:
     """``line_id, name, age, malformed`` for every non-blank line."""
-    v = F.try_parse_json("line")
+    # The parser stops after the first value, so the line is read inside brackets, where text behind it is an error.
+    inside = lambda before, after: F.try_parse_json(F.concat(F.lit(before), F.col("line"), F.lit(after)))
+    several = inside("[", "]")
+    alone = inside('{"line":', "}").isNotNull() & F.variant_get(several, "$[1]", "variant").isNull()
+    v = F.when(alone, F.variant_get(several, "$[0]", "variant"))
     is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
     name_v = F.variant_get(v, "$.name", "variant")
     age_v = F.variant_get(v, "$.age", "variant")
     name = F.when(is_object & (F.schema_of_variant(name_v) == "STRING"), F.variant_get(v, "$.name", "string"))
     age = F.when(is_object & (F.schema_of_variant(age_v) == "BIGINT"), F.variant_get(v, "$.age", "bigint"))
-    kept = lines.where(strip_control("line") != "")
+    kept = lines.where(strip_ascii_space("line") != "")
     return kept.select(
         F.col("line_id").cast("bigint").alias("line_id"),
         name.alias("name"),

@@ -61,7 +61,7 @@ def parse_sensor_lines(lines: DataFrame) -> DataFrame:
     reason = (
         F.when(strip_control("line") == "", F.lit("empty"))
         .when(F.col("_n") < 9, F.lit("short"))
-        .when(F.lower(strip_control(field("_p", 0))) == "resid", F.lit("header"))
+        .when(~numeric & (F.lower(strip_control(field("_p", 0))) == "resid"), F.lit("header"))
         .when(~numeric, F.lit("non_numeric"))
     )
     resid, date, time_text = field("_p", 0), field("_p", 1), field("_p", 2)

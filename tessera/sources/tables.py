@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+#: Files that a stream takes into one micro-batch unless told otherwise, so that a backlog runs as many batches.
+FILES_PER_BATCH = 200
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
@@ -15,7 +19,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = FILES_PER_BATCH) -> DataFrame:
     """Streaming read of the Parquet files of one table.
 
     The file source needs a folder or a glob, so the table's file name is
@@ -32,7 +36,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_tr
     return reader.parquet(pattern)
 
 
-def stream_folder(spark: SparkSession, folder: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_folder(spark: SparkSession, folder: str, schema, max_files_per_trigger: int | None = FILES_PER_BATCH) -> DataFrame:
     """Streaming read of every Parquet file that lands in ``folder``."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
@@ -43,21 +47,18 @@ def stream_folder(spark: SparkSession, folder: str, schema, max_files_per_trigge
 TASK_COLUMN = "_task"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """``df`` over at least as many partitions as the cluster has cores, tagged with its task.
+def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """``df`` tagged with its task, dealt out over ``partitions`` first where that is given.
 
-    Text parsing is CPU-bound; when a scan yields fewer splits than cores
-    (a few large row groups), the rows are dealt out round-robin so every
-    core parses. A scan that already has enough splits is not reshuffled.
+    Text parsing is CPU-bound: a caller who knows that the files have fewer
+    splits than the cluster has cores can ask for more partitions.
 
     The ``_task`` column (the partition id) is not deterministic, so the
     optimizer cannot move a filter that reads it below the parsing
     projections: see ``keep_rows``.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores)
-    return df.withColumn(TASK_COLUMN, F.spark_partition_id())
+    dealt = df.repartition(partitions) if partitions else df
+    return dealt.withColumn(TASK_COLUMN, F.spark_partition_id())
 
 
 def keep_rows(parsed: DataFrame, condition) -> DataFrame:
@@ -72,6 +73,6 @@ def keep_rows(parsed: DataFrame, condition) -> DataFrame:
     return parsed.where(condition)
 
 
-def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Batch read of a table of raw text, spread over all cores for parsing."""
-    return spread(read_table(spark, data_dir, name))
+def read_for_parsing(spark: SparkSession, data_dir: str, name: str, partitions: int | None = None) -> DataFrame:
+    """Batch read of a table of raw text for parsing, over ``partitions`` tasks where given."""
+    return spread(read_table(spark, data_dir, name), partitions)

@@ -300,10 +300,10 @@ def test_matches_sql(spark, data_dir, fn, sql):
 def test_overwrite_at_pads_with_zero_bytes(spark):
     from tessera.operators.keyed import overwrite_at
     # made-up values: a write inside, one past the end, one into an empty value and a multi-byte one
-    rows = [("a", "value4Append", 4, "333"), ("b", "ab", 5, "x"), ("c", None, 2, "z"), ("d", "héllo", 1, "E")]
+    rows = [("a", "greenhouse", 3, "ZZ"), ("b", "ab", 5, "x"), ("c", None, 2, "z"), ("d", "héllo", 1, "E")]
     df = spark.createDataFrame(rows, "key string, value string, off int, text string")
     got = {r.key: (bytes(r.value), r.length) for r in overwrite_at(df, "off", "text").collect()}
-    assert got["a"] == (b"valu333ppend", 12)
+    assert got["a"] == (b"greZZhouse", 10)
     assert got["b"] == (b"ab\x00\x00\x00x", 6)
     assert got["c"] == (b"\x00\x00z", 3)
     assert got["d"] == (b"hE\xa9llo", 6)

@@ -82,4 +82,5 @@ def test_partition_batches(spark, small_dir, tmp_path):
     sent = il.interface_day_to_store(spark, small_dir, "20240315", folder=str(folder), batch_size=7)
     exported = il.day_cells(il.day_partition(spark, small_dir, "20240315")).select("row_key", "qualifier", "value")
     assert rows_of(sent) == rows_of(exported)
-    assert len(list(folder.glob("*.json"))) > 1
+    sizes = [len(r.records) for r in spark.read.json(str(folder)).select("records").collect()]
+    assert len(sizes) > 1 and max(sizes) == 7
