@@ -150,7 +150,6 @@ def _search(shard: Shard, n_words: np.ndarray, ids: list[str], texts: list[bytes
     return spans, items, near
 
 
-@F.arrow_udf(MATCHES)
 def _matches(
     terms: pa.Array, counts: pa.Array, places: pa.Array, doc_ids: pa.Array, n_words: pa.Array, item_ids: pa.Array, texts: pa.Array
 ) -> pa.Array:
@@ -191,7 +190,7 @@ def find_items(index: DataFrame, items: DataFrame) -> DataFrame:
     packed = sized.groupBy((F.xxhash64("item_id") % blocks).alias("block")).agg(F.collect_list(F.struct("item_id", F.coalesce("text", F.lit("")).alias("text"))).alias("block_items"))
     some = F.coalesce("block_items", F.array().cast("array<struct<item_id:string,text:string>>"))
     pairs = index.withColumn("shard", F.monotonically_increasing_id()).join(packed, F.lit(True), "left")
-    found = pairs.select("shard", F.posexplode(_matches(*(F.col(c.split()[0]) for c in INDEX.split(", ")), some["item_id"], some["text"])).alias("place", "m"))
+    found = pairs.select("shard", F.posexplode(F.arrow_udf(_matches, MATCHES)(*(F.col(c.split()[0]) for c in INDEX.split(", ")), some["item_id"], some["text"])).alias("place", "m"))
     merged = found.groupBy("shard", "place").agg(
         F.any_value("m.doc_id").alias("doc_id"),
         F.any_value("m.n_words").alias("n_words"),

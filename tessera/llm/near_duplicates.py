@@ -136,13 +136,11 @@ def estimate(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray) ->
     return (low + high) / 2
 
 
-@F.arrow_udf("double")
 def estimated_similarity(a: pa.Array, b: pa.Array, n_a: pa.Array, n_b: pa.Array) -> pa.Array:
     read = lambda column: np.frombuffer(b"".join(column.to_pylist()), np.uint16).reshape(-1, REGISTERS)
     return pa.array(estimate(read(a), read(b), n_a.to_numpy(), n_b.to_numpy()))
 
 
-@F.arrow_udf("bigint")
 def common_elements(a: pa.Array, b: pa.Array) -> pa.Array:
     """Number of elements that two sorted sets share."""
 
@@ -189,7 +187,7 @@ def confirmed(pairs: DataFrame, classes: DataFrame, documents: DataFrame, size:
         pairs.join(side("a"), "a")
         .join(side("b"), "b")
         .where(100 * F.least("n_a", "n_b") >= similarity * F.greatest("n_a", "n_b"))
-        .where(estimated_similarity("r_a", "r_b", "n_a", "n_b") >= similarity / 100 - MARGIN)
+        .where(F.arrow_udf(estimated_similarity, "double")("r_a", "r_b", "n_a", "n_b") >= similarity / 100 - MARGIN)
         .select("a", "b", "n_a", "n_b"),
         "likely-pairs",
     )
@@ -197,7 +195,7 @@ def confirmed(pairs: DataFrame, classes: DataFrame, documents: DataFrame, size:
     sets = stored(
         documents.join(wanted, "doc_id", "left_semi").select("doc_id", shingle_set(F.col("text"), size).alias("elements")), "shingle-sets"
     )
-    shared = common_elements("e_a", "e_b")
+    shared = F.arrow_udf(common_elements, "bigint")("e_a", "e_b")
     return (
         likely.join(sets.select(F.col("doc_id").alias("a"), F.col("elements").alias("e_a")), "a")
         .join(sets.select(F.col("doc_id").alias("b"), F.col("elements").alias("e_b")), "b")
