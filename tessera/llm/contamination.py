@@ -20,7 +20,7 @@ from tessera.llm.words import ALPHANUMERIC_LOWER, chunks, hash_words, owners
 from tessera.sources.tables import read_table
 
 WINDOW = 13
-SHARD_BYTES = 4 << 20
+SHARD_BYTES = 2 << 20
 #: Characters of benchmark text that are looked up at a time.
 BLOCK_CHARS = 4_000_000
 #: Rarest terms of an item that must stand close together for a proximity match, and how close beyond its length.
