@@ -23,11 +23,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
+from tessera.llm.words import chunks
 from tessera.sources.tables import read_table
 
 SPACE = "▁"
 #: Encoded words that a task remembers.
 REMEMBERED = 1_000_000
+#: Characters of text that are cut into words at a time.
+TEXT_CHARS = 8 << 20
+#: Positions of a long word between those whose best paths are found first, which bounds the recursion.
+DEPTH = 200
 
 
 class Model(NamedTuple):
@@ -71,8 +76,9 @@ class Lattice:
     """Best paths of words through the transducer, as packed 32-bit ids in ``ids``."""
 
     def __init__(self, model: Model):
-        self.model, self.ids, self.stable = model, {}, {}
-        self.endings = {piece[i:] for piece in model.pieces for i in range(len(piece) - 1)}
+        self.model, self.ids, self.stable, self.grown = model, {}, {}, {}
+        #: Everything of two or more characters that a piece ends with, and whether it is a piece itself.
+        self.endings = {piece[i:]: piece[i:] in model.pieces for piece in model.pieces for i in range(len(piece) - 1)}
         self.neighbours = {piece[i : i + 2].replace(SPACE, " ") for piece in model.pieces for i in range(len(piece) - 1)}
 
     @classmethod
@@ -82,40 +88,87 @@ class Lattice:
             cls.kept = cls(model)
         return cls.kept
 
-    def _merged(self, text: str) -> list[str]:
-        """``text`` after the model's merges, best score first and then from the left."""
-        parts, scores = list(text), self.model.scores
+    def _growth(self, piece: str) -> tuple[list, list] | None:
+        """How the first and the last part of ``piece`` grow while it is merged, best score first and then from the left.
+
+        Two lists of (part, score of the merge that replaces it). None if the
+        merges do not restore the piece or their scores rise on the way.
+        """
+        parts, scores = list(piece), self.model.scores
         joined = [scores.get(a + b) for a, b in zip(parts, parts[1:])]
-        while True:
+        first, last, before = [], [], float("inf")
+        while len(parts) > 1:
             best = max((s for s in joined if s is not None), default=None)
-            if best is None:
-                return parts
-            i = joined.index(best)
+            if best is None or best > before:
+                return None
+            i, before = joined.index(best), best
+            if i == 0:
+                first.append((parts[0], best))
+            if i == len(joined) - 1:
+                last.append((parts[-1], best))
             parts[i : i + 2] = [parts[i] + parts[i + 1]]
             del joined[i]
             if i:
                 joined[i - 1] = scores.get(parts[i - 1] + parts[i])
             if i < len(joined):
                 joined[i] = scores.get(parts[i] + parts[i + 1])
+        never = float("-inf")
+        return [*first, (piece, never)], [*last, (piece, never)]
 
     def _weight(self, left: str, right: str) -> float:
-        """Weight of ``right`` after ``left``: 0 if the merges keep them apart and whole, else infinite."""
-        weight = 0.0 if self._merged(left + right) == [p for p in (left, right) if p] else float("inf")
+        """Weight of ``right`` after ``left``: 0 if the merges keep them apart and whole, else infinite.
+
+        They stay apart if, whenever the last part of ``left`` and the first of
+        ``right`` could be merged, one of them is replaced earlier.
+        """
+        for piece in (left, right):
+            if piece not in self.grown:
+                self.grown[piece] = self._growth(piece)
+        weight = float("inf")
+        if not left:
+            weight = 0.0 if self.grown[right] else weight
+        elif self.grown[left] and self.grown[right]:
+            ends, starts, scores, i, j = self.grown[left][1], self.grown[right][0], self.model.scores, 0, 0
+            while True:
+                (end, end_until), (start, start_until) = ends[i], starts[j]
+                across = scores.get(end + start)
+                if across is not None and across > end_until and across >= start_until:
+                    break
+                if i == len(ends) - 1 and j == len(starts) - 1:
+                    weight = 0.0
+                    break
+                if end_until >= start_until:
+                    i += 1
+                else:
+                    j += 1
         self.stable[left, right] = weight
         return weight
 
-    def _last(self, text: str, end: int, last: list[str]) -> str:
-        """The piece, or character without one, on the best arc that ends at ``end``."""
-        arcs, start, piece = [text[end - 1]], end - 2, text[max(0, end - 2) : end]
-        while start >= 0 and piece in self.endings:
-            if piece in self.model.pieces:
+    def _last(self, text: str, end: int, last: list[str | None]) -> str:
+        """The piece, or character without one, on the best arc that ends at ``end``.
+
+        ``last`` remembers those found so far by where they end; the longest
+        piece mostly fits, so that few other positions are looked at.
+        """
+        if last[end] is not None:
+            return last[end]
+        arcs, start, endings, stable = [text[end - 1]], end - 2, self.endings, self.stable
+        while start >= 0:
+            piece = text[start:end]
+            whole = endings.get(piece)
+            if whole is None:
+                break
+            if whole:
                 arcs.append(piece)
             start -= 1
-            piece = text[max(0, start) : end]
         for piece in reversed(arcs):
-            left = last[end - len(piece)]
-            weight = self.stable.get((left, piece))
+            place = end - len(piece)
+            left = last[place]
+            if left is None:
+                left = self._last(text, place, last)
+            weight = stable.get((left, piece))
             if (self._weight(left, piece) if weight is None else weight) == 0:
+                last[end] = piece
                 return piece
         raise ValueError(f"no path through {text!r}")
 
@@ -139,16 +192,20 @@ class Lattice:
             else:
                 split.append((word, place))
                 fresh += [part for part in (word[:place], word[place:]) if part not in known]
-        before, last = "", [""]  # the piece that ends the best path to each position
+        before, last = "", [""]  # the piece that ends the best path to each position, None where not looked at
         for word in sorted(whole):
             text = word.replace(" ", SPACE)
-            same = len(os.path.commonprefix((text, before)))
-            del last[same + 1 :]
-            for end in range(same + 1, len(text) + 1):
-                last.append(self._last(text, end, last))
+            same = 0
+            for a, b in zip(text, before):
+                if a != b:
+                    break
+                same += 1
+            last[same + 1 :] = [None] * (len(text) - same)
+            for end in range(DEPTH, len(text), DEPTH):
+                self._last(text, end, last)
             ids, end = [], len(text)
             while end:
-                piece = last[end]
+                piece = last[end] or self._last(text, end, last)
                 if piece in pieces:
                     ids.append(pieces[piece])
                 else:
@@ -170,8 +227,9 @@ def encode(text: Column, model: Model) -> Column:
     def encoded(column: pa.Array) -> pa.Array:
         lattice = Lattice.of(model)
         front, texts, blobs = " " if model.prefix else "", column.to_pylist(), []
-        for low in range(0, len(texts), 5000):
-            split = [words.findall(front + t) if t else [] for t in texts[low : low + 5000]]
+        texts = [t or "" for t in texts]
+        for low, high in chunks(texts, TEXT_CHARS):
+            split = [words.findall(front + t) if t else [] for t in texts[low:high]]
             if len(lattice.ids) > REMEMBERED:
                 lattice.ids.clear()
             lattice.compose({word for part in split for word in part})

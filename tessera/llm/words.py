@@ -38,8 +38,8 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(33))
 
 
-def chunks(texts: list[bytes], limit: int = CHUNK_BYTES) -> Iterator[tuple[int, int]]:
-    """Ranges of ``texts`` of about ``limit`` bytes; a longer text gets a range of its own."""
+def chunks(texts: list[bytes] | list[str], limit: int = CHUNK_BYTES) -> Iterator[tuple[int, int]]:
+    """Ranges of ``texts`` of about ``limit`` bytes or characters; a longer text gets a range of its own."""
     start = size = 0
     for i, text in enumerate(texts):
         if i > start and size + len(text) > limit:
