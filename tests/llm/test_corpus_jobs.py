@@ -36,10 +36,11 @@ def documents(spark):
     return spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").repartition(3).cache()
 
 
-def test_repeated_passages(documents):
+@pytest.mark.parametrize("crowded", [0, 1, passages.CROWDED])
+def test_repeated_passages(documents, crowded):
     split = [(t or "").encode().split() for t in TEXTS]
     seen = Counter(tuple(w[i : i + 35]) for w in split for i in range(len(w) - 34))
-    _, runs = passages.repeated_runs(documents)
+    _, runs = passages.repeated_runs(documents, crowded=crowded)
     got = {r.doc_id: r for r in documents.join(runs, "doc_id", "left").select("doc_id", passages.without_runs("text", "runs").alias("c")).select("doc_id", "c.*").collect()}
     for i, words in enumerate(split):
         gone = {k for s in range(len(words) - 34) if seen[tuple(words[s : s + 35])] > 1 for k in range(s, s + 35)}
