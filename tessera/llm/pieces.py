@@ -30,7 +30,7 @@ SPACE = "▁"
 #: Encoded words that a task remembers.
 REMEMBERED = 1_000_000
 #: Characters of text that are cut into words at a time.
-TEXT_CHARS = 8 << 20
+TEXT_CHARS = 1 << 20
 #: Positions of a long word between those whose best paths are found first, which bounds the recursion.
 DEPTH = 200
 
