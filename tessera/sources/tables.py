@@ -1,4 +1,4 @@
-"""Reading the Parquet tables a job works on, in batch or as a stream."""
+"""Reading the Parquet tables and text files a job works on, in batch or as a stream."""
 
 from __future__ import annotations
 
@@ -44,6 +44,29 @@ def stream_folder(spark: SparkSession, folder: str, schema, max_files_per_trigge
     return reader.parquet(folder)
 
 
+def _with_origin(lines: DataFrame) -> DataFrame:
+    return lines.select(
+        F.xxhash64("_metadata.file_path", "value").alias("line_id"),
+        F.col("_metadata.file_name").alias("source_file"),
+        F.col("_metadata.file_modification_time").alias("arrived_at"),
+        F.col("value").alias("line"),
+    )
+
+
+def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of the text files under ``path`` with the columns of the raw line tables, ready for their parsers.
+
+    ``arrived_at`` is when the file was last written. Equal lines of one file
+    have the same ``line_id``.
+    """
+    return _with_origin(spark.read.text(path))
+
+
+def stream_text_lines(spark: SparkSession, folder: str, max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
+    """As ``read_text_lines``, as a stream of every text file that lands in ``folder``."""
+    return _with_origin(spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger).text(folder))
+
+
 TASK_COLUMN = "_task"
 
 
