@@ -5,7 +5,8 @@ number of registers, the exponent of the smallest of exponentially distributed
 values drawn by the set's elements: registers of two sketches merge by their
 maximum, and agree about as often as the sets overlap. Bands of registers find
 candidates, the joint likelihood of both sketches drops those that cannot be
-similar enough, and the full sets confirm the rest.
+similar enough, and the full sets confirm the rest. Where many documents share
+a band, those not yet grouped together also meet by their rarest shingles.
 """
 
 from __future__ import annotations
@@ -205,14 +206,15 @@ def confirmed(pairs: DataFrame, classes: DataFrame, documents: DataFrame, size:
     )
 
 
-def candidates(classes: DataFrame) -> DataFrame:
-    """Pairs (a, b), a < b, of documents in ``classes`` (doc_id, bands) that may be similar.
+def candidates(classes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Pairs (a, b), a < b, of documents in ``classes`` (doc_id, bands) that may be similar, and the doc_id of those in crowded buckets.
 
     Every document of a bucket is paired with its smallest and its largest
     one only, so that the pairs grow with the rows and not with their square.
     In a bucket that many dissimilar documents share, for a common passage,
     two similar ones may never meet its ends. The documents of buckets with
-    more than two are therefore also compared in buckets of two bands each.
+    more than two are therefore also compared in buckets of two bands each,
+    which joins most groups; ``pairs_by_rare_shingles`` finds what is left.
     """
     keys = classes.select("doc_id", F.explode("bands").alias("key")).repartition("key")
     ends = keys.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("n")).where("n > 1")
@@ -220,9 +222,55 @@ def candidates(classes: DataFrame) -> DataFrame:
     direct = shared.select(F.col("first").alias("a"), F.col("doc_id").alias("b")).union(shared.select("doc_id", "last"))
     turned = lambda by: F.concat(F.slice("bands", by + 1, BANDS), F.slice("bands", 1, by))
     joint = F.concat(*(F.zip_with("bands", turned(by), lambda x, y: F.xxhash64(x, y)) for by in (1, 2)))
-    crowded = classes.join(shared.where("n > 2").select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", F.explode(joint).alias("key")).repartition("key")
-    least = crowded.groupBy("key").agg(F.min("doc_id").alias("a"), F.count("*").alias("n")).where("n > 1")
-    return direct.union(crowded.join(least, "key").select("a", F.col("doc_id").alias("b"))).where("a < b").distinct()
+    crowded = shared.where("n > 2").select("doc_id").distinct()
+    keys = classes.join(crowded, "doc_id", "left_semi").select("doc_id", F.explode(joint).alias("key")).repartition("key")
+    least = keys.groupBy("key").agg(F.min("doc_id").alias("a"), F.count("*").alias("n")).where("n > 1")
+    return direct.union(keys.join(least, "key").select("a", F.col("doc_id").alias("b"))).where("a < b").distinct(), crowded
+
+
+def pairs_by_rare_shingles(documents: DataFrame, members: DataFrame, size: int, similarity: int) -> DataFrame:
+    """All pairs (a, b), a < b, from different components of ``members`` (doc_id, n, component) that may reach ``similarity`` percent.
+
+    Every set is put in one order, the rarest shingles first. Two similar sets
+    must then share a shingle so early that enough of both is left from there
+    on: the larger set has it in its first fifth (for 80 percent), the smaller
+    or equal one in its first ninth. Text that many documents have in common
+    comes last and is only looked at where it makes up nearly all of a set.
+    """
+    chosen = documents.join(members.select("doc_id"), "doc_id", "left_semi")
+    elements = F.arrow_udf(lambda sets: pa.array([np.frombuffer(s, np.int64) for s in sets.to_pylist()], pa.list_(pa.int64())), "array<bigint>")
+    shingles = stored(chosen.select("doc_id", F.explode(elements(shingle_set(F.col("text"), size))).alias("shingle")), "shingles")
+    held_by = shingles.groupBy("shingle").agg(F.count("*").alias("documents")).where("documents > 1")
+    ordered = shingles.join(held_by, "shingle").groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("documents", "shingle"))).alias("common"))
+    early = stored(
+        ordered.join(members, "doc_id")
+        .select("doc_id", "n", "component", F.size("common").alias("size"), F.posexplode("common").alias("place", "common"))
+        .select("doc_id", "n", "component", F.col("common.shingle").alias("shingle"), (F.col("size") - F.col("place")).alias("left"))
+        .where(100 * F.col("left") >= similarity * F.col("n")),
+        "rare-shingles",
+    )
+    smaller = early.where((100 + similarity) * F.col("left") >= 2 * similarity * F.col("n"))
+    side = lambda rows, end: rows.select("shingle", *(F.col(c).alias(f"{c}_{end}") for c in ("component", "doc_id", "n", "left")))
+    bounds = lambda rows, end: rows.groupBy("shingle", F.col("component").alias(f"component_{end}")).agg(
+        F.min("n").alias(f"least_{end}"), F.max("n").alias(f"most_{end}"), F.max("left").alias(f"most_left_{end}")
+    )
+
+    def enough(a: str, b: str, left_a: str, left_b: str) -> Column:
+        return (100 + similarity) * F.least(left_a, left_b) >= similarity * (F.col(a) + F.col(b))
+
+    return (
+        bounds(smaller, "a").join(bounds(early, "b"), "shingle").where("component_a <> component_b")
+        .where((F.col("least_a") <= F.col("most_b")) & (100 * F.col("most_a") >= similarity * F.col("least_b")))
+        .where(enough("least_a", "least_b", "most_left_a", "most_left_b"))
+        .join(side(smaller, "a"), ["shingle", "component_a"])
+        .where((F.col("n_a") <= F.col("most_b")) & (100 * F.col("n_a") >= similarity * F.col("least_b")))
+        .where(enough("n_a", "least_b", "left_a", "most_left_b"))
+        .join(side(early, "b"), ["shingle", "component_b"])
+        .where((F.col("n_a") <= F.col("n_b")) & (100 * F.col("n_a") >= similarity * F.col("n_b")))
+        .where(enough("n_a", "n_b", "left_a", "left_b"))
+        .select(F.least("doc_id_a", "doc_id_b").alias("a"), F.greatest("doc_id_a", "doc_id_b").alias("b"))
+        .distinct()
+    )
 
 
 def near_duplicates(documents: DataFrame, size: int = 5, similarity: int = 80) -> DataFrame:
@@ -241,7 +289,16 @@ def near_duplicates(documents: DataFrame, size: int = 5, similarity: int = 80) -
         .agg(F.min("doc_id").alias("doc_id"), F.any_value("bands").alias("bands"), F.any_value("registers").alias("registers")),
         "distinct-sets",
     )
-    placed = components(confirmed(candidates(classes), classes, documents, size, similarity))
+    pairs, crowded = candidates(classes)
+    placed = components(confirmed(pairs, classes, documents, size, similarity))
+    members = stored(
+        classes.join(crowded, "doc_id", "left_semi")
+        .join(placed.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+        .select("doc_id", "n", F.coalesce("component", "doc_id").alias("component")),
+        "crowded-documents",
+    )
+    others = confirmed(pairs_by_rare_shingles(documents, members, size, similarity), classes, documents, size, similarity)
+    placed = components(placed.select(F.col("node").alias("a"), F.col("component").alias("b")).where("a <> b").union(others))
     named = classes.join(placed.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "low", "high", "n", F.coalesce("component", "doc_id").alias("component_id")
     )

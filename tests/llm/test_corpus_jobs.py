@@ -63,6 +63,16 @@ def test_near_duplicates(documents):
     assert got == {i: (len(s), parent[i]) for i, s in enumerate(sets)}
 
 
+def test_similar_letters_among_many_from_one_template(spark):
+    """Made-up letters, 78 percent alike; only the pairs in the middle reach 80 percent, by three words of their own."""
+    template = [f"t{k}" for k in range(178)]
+    pair = lambda i: i - i % 2 if 180 <= i < 220 else i
+    letters = [" ".join(template + [f"p{pair(i)}w{k}" for k in range(3)] + [f"l{i}w{k}" for k in range(22)]) for i in range(400)]
+    rows = spark.createDataFrame(list(enumerate(letters)), "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(rows, size=4).collect()}
+    assert got == {i: pair(i) for i in range(400)}
+
+
 def test_benchmark_items(spark, documents):
     items = spark.createDataFrame([("7", PASSAGE[: PASSAGE.index(" ", 90)]), ("8", "one"), ("9", None), ("10", "...")], "item_id string, text string")
     found = {r.doc_id: r for r in contamination.find_items(contamination.build_index(documents), items).collect()}
