@@ -119,6 +119,19 @@ def test_scores_are_probabilities(documents):
     assert {r.doc_id: r.n_tokens for r in scores} == {i: len((t or "").encode().split()) + 1 for i, t in enumerate(TEXTS)}
 
 
+def test_scores_do_not_depend_on_the_number_of_tasks(spark):
+    """Made-up texts in which every other word is the same; what is left is the noise of sampling."""
+    draw, means = random.Random(3), []
+    rows = [(i, " ".join(f"the w{int(draw.paretovariate(0.7)) % 5000}" for _ in range(60))) for i in range(400)]
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    for partitions in (1, 12):
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        scores = language_model.score_documents(spark.createDataFrame(rows, "doc_id long, text string"))
+        means.append(scores.agg(F.sum("score") / F.sum("n_tokens")).first()[0])
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert abs(means[0] - means[1]) < 0.002, means
+
+
 def test_archives(spark, tmp_path):
     html = "<p>" + "é" * 60
     pages = spark.createDataFrame([(3, "http://a/ b", html), (1, None, html), (2, "u", None), (None, "u", html), (5, "u", "x"), (6, "u", "x")], "page_id long, url string, html string")
