@@ -23,7 +23,7 @@ WINDOW = 13
 SHARD_BYTES = 2 << 20
 #: Characters of benchmark text that are looked up at a time.
 BLOCK_CHARS = 4_000_000
-#: Rarest terms of an item that must stand close together for a proximity match, and how close beyond its length.
+#: Rarest terms of an item, most of which must stand close together for a proximity match, and how close beyond its length.
 NEAR_TERMS, NEAR_SLACK = 6, 20
 INDEX = "terms binary, counts binary, places binary, doc_ids array<bigint>, n_words array<int>"
 MATCHES = "array<struct<doc_id:bigint,n_words:bigint,spans:array<struct<start:int,end:int>>,items:array<string>,near:array<string>>>"
@@ -104,28 +104,35 @@ class Shard:
         return known[row], start
 
     def together(self, groups: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(group, place) where all terms of a row of ``groups`` stand within ``reach`` words of its rarest."""
-        terms = self.look_up(groups)
-        known = np.flatnonzero((terms >= 0).all(axis=1))
-        if not len(known):
-            return known, known
-        terms = terms[known]
-        order, row, place = self._rarest_first(terms)
-        owner = self.document(place)
-        for rank in range(1, terms.shape[1]):
-            term, far = terms[row, order[row, rank]] << 32, reach[known[row]]
-            lowest = np.maximum(place - far, self.begins[owner])
-            at = np.minimum(np.searchsorted(self.postings, term + lowest), len(self.postings) - 1)
-            last = np.minimum(place + far, np.append(self.begins, 1 << 31)[owner + 1] - 1)
-            found = (self.postings[at] >= term + lowest) & (self.postings[at] <= term + last)
-            row, place, owner = row[found], place[found], owner[found]
-        return known[row], place
+        """(group, place) where more than half of a row of ``groups`` stand within ``reach`` words of one of them.
+
+        So many always include one of the first half, whose places are tried.
+        """
+        terms, size = self.look_up(groups), groups.shape[1]
+        needed = size // 2 + 1
+        groups_found, places_found = [], []
+        for anchor in range(size - needed + 1):
+            known = np.flatnonzero(((terms >= 0).sum(axis=1) >= needed) & (terms[:, anchor] >= 0))
+            if not len(known):
+                continue
+            _, row, place = self._rarest_first(terms[known, anchor][:, None])
+            row, owner, near = known[row], self.document(place), np.ones(len(place), int)
+            for other in set(range(size)) - {anchor}:
+                term, far = terms[row, other] << 32, reach[row]  # a term that the shard lacks is below all postings
+                lowest = np.maximum(place - far, self.begins[owner])
+                at = np.minimum(np.searchsorted(self.postings, term + lowest), len(self.postings) - 1)
+                last = np.minimum(place + far, np.append(self.begins, 1 << 31)[owner + 1] - 1)
+                near += (self.postings[at] >= term + lowest) & (self.postings[at] <= term + last)
+            groups_found.append(row[near >= needed])
+            places_found.append(place[near >= needed])
+        none = np.empty(0, np.int64)
+        return np.concatenate([none, *groups_found]), np.concatenate([none, *places_found])
 
     def document(self, places: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.begins, places, side="right") - 1
 
 
-def _search(shard: Shard, n_words: np.ndarray, ids: list[str], texts: list[bytes]) -> tuple[list, list, list]:
+def _search(shard: Shard, n_words: np.ndarray, ids: list[str], texts: list[bytes], rare: list[list[int]]) -> tuple[list, list, list]:
     """Per document of a shard: spans of words in phrases of the items, items found exactly, items found nearby."""
     words, offsets = hash_words(texts, ALPHANUMERIC_LOWER)
     lengths = np.diff(offsets)
@@ -139,24 +146,22 @@ def _search(shard: Shard, n_words: np.ndarray, ids: list[str], texts: list[bytes
         for d, p, i in zip(document.tolist(), (place - shard.begins[document]).tolist(), item[phrase].tolist()):
             spans[d].add((p, p + int(size)))
             items[d].add(ids[i])
-    long = np.flatnonzero(lengths >= NEAR_TERMS)
-    if len(long):
-        counts = np.append(shard.counts, 0)
-        rare = [words[offsets[i] : offsets[i + 1]] for i in long]
-        rare = np.array([w[np.argsort(counts[shard.look_up(w)], kind="stable")[:NEAR_TERMS]] for w in rare])
-        group, place = shard.together(rare, lengths[long] + NEAR_SLACK)
-        for d, i in zip(shard.document(place).tolist(), long[group].tolist()):
+    n_rare = np.array([len(r) for r in rare]) * (lengths >= NEAR_TERMS)
+    for size in np.unique(n_rare[n_rare > 0]):
+        chosen = np.flatnonzero(n_rare == size)
+        group, place = shard.together(np.array([rare[i] for i in chosen], np.int64).view(np.uint64), lengths[chosen] + NEAR_SLACK)
+        for d, i in zip(shard.document(place).tolist(), chosen[group].tolist()):
             near[d].add(ids[i])
     return spans, items, near
 
 
 def _matches(
-    terms: pa.Array, counts: pa.Array, places: pa.Array, doc_ids: pa.Array, n_words: pa.Array, item_ids: pa.Array, texts: pa.Array
+    terms: pa.Array, counts: pa.Array, places: pa.Array, doc_ids: pa.Array, n_words: pa.Array, item_ids: pa.Array, texts: pa.Array, rare: pa.Array
 ) -> pa.Array:
     rows = []
-    for t, c, p, d, n, i, x in zip(*(col.to_pylist() for col in (terms, counts, places, doc_ids, n_words, item_ids, texts))):
+    for t, c, p, d, n, i, x, r in zip(*(col.to_pylist() for col in (terms, counts, places, doc_ids, n_words, item_ids, texts, rare))):
         sizes = np.array(n, np.int64)
-        found = _search(Shard(t, c, p, sizes), sizes, i, [(y or "").encode() for y in x])
+        found = _search(Shard(t, c, p, sizes), sizes, i, [(y or "").encode() for y in x], r)
         rows.append([
             {"doc_id": a, "n_words": b, "spans": [{"start": s, "end": e} for s, e in sorted(w)], "items": sorted(y), "near": sorted(z - y)}
             for a, b, w, y, z in zip(d, n, *found)
@@ -176,21 +181,43 @@ def _covered_words(spans: Column) -> Column:
     return F.aggregate(spans, start, add, lambda s: s["total"])
 
 
+def _distinct_words(texts: pa.Array) -> pa.Array:
+    return pa.array([np.unique(hash_words([t or b""], ALPHANUMERIC_LOWER)[0]).view(np.int64) for t in texts.cast(pa.binary()).to_pylist()], pa.list_(pa.int64()))
+
+
+def _term_counts(terms: pa.Array, counts: pa.Array) -> pa.Array:
+    """The terms of index rows with their numbers of places."""
+    terms, counts = (c.to_pylist() for c in (terms, counts))
+    offsets = np.cumsum([0, *(len(t) // 8 for t in terms)])
+    pairs = [pa.array(np.frombuffer(b"".join(c), k)) for c, k in ((terms, np.int64), (counts, np.int32))]
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.StructArray.from_arrays(pairs, ["term", "count"]))
+
+
+def with_rare_terms(index: DataFrame, items: DataFrame) -> DataFrame:
+    """``items`` (item_id, text) with ``rare``: the words of each that are rarest in the whole index, also those it lacks."""
+    words = items.select("item_id", "text", F.explode(F.arrow_udf(_distinct_words, "array<bigint>")("text")).alias("term"))
+    listed = index.select(F.explode(F.arrow_udf(_term_counts, "array<struct<term:bigint,count:int>>")("terms", "counts")).alias("t")).select("t.*")
+    counts = listed.join(words.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.sum("count").alias("count"))
+    ranked = F.array_sort(F.collect_set(F.struct(F.coalesce("count", F.lit(0)).alias("count"), "term")))
+    rare = words.join(counts, "term", "left").groupBy("item_id", "text").agg(F.slice(ranked, 1, NEAR_TERMS)["term"].alias("rare"))
+    return items.join(rare, ["item_id", "text"], "left").withColumn("rare", F.coalesce("rare", F.array().cast("array<bigint>")))
+
+
 def find_items(index: DataFrame, items: DataFrame) -> DataFrame:
     """Occurrences of ``items`` (item_id, text) in indexed documents, one row per document.
 
     Returns doc_id, n_words, n_hit (words inside an occurrence of a window),
-    items (those with such windows) and near (those whose rarest words stand
-    close together, but without an exact window). A window is 13 consecutive
+    items (those with such windows) and near (those most of whose rarest words
+    stand close together, but without an exact window). A window is 13 consecutive
     words of an item; a shorter item is one window, one without words none.
     Items are searched in blocks, so that their number is not limited.
     """
     sized = items.select(F.col("item_id").cast("string"), "text").where("item_id is not null")
     blocks = 1 + (sized.agg(F.sum(F.length("text"))).first()[0] or 0) // BLOCK_CHARS
-    packed = sized.groupBy((F.xxhash64("item_id") % blocks).alias("block")).agg(F.collect_list(F.struct("item_id", F.coalesce("text", F.lit("")).alias("text"))).alias("block_items"))
-    some = F.coalesce("block_items", F.array().cast("array<struct<item_id:string,text:string>>"))
+    packed = with_rare_terms(index, sized).groupBy((F.xxhash64("item_id") % blocks).alias("block")).agg(F.collect_list(F.struct("item_id", F.coalesce("text", F.lit("")).alias("text"), "rare")).alias("block_items"))
+    some = F.coalesce("block_items", F.array().cast("array<struct<item_id:string,text:string,rare:array<bigint>>>"))
     pairs = index.withColumn("shard", F.monotonically_increasing_id()).join(packed, F.lit(True), "left")
-    found = pairs.select("shard", F.posexplode(F.arrow_udf(_matches, MATCHES)(*(F.col(c.split()[0]) for c in INDEX.split(", ")), some["item_id"], some["text"])).alias("place", "m"))
+    found = pairs.select("shard", F.posexplode(F.arrow_udf(_matches, MATCHES)(*(F.col(c.split()[0]) for c in INDEX.split(", ")), some["item_id"], some["text"], some["rare"])).alias("place", "m"))
     merged = found.groupBy("shard", "place").agg(
         F.any_value("m.doc_id").alias("doc_id"),
         F.any_value("m.n_words").alias("n_words"),

@@ -80,6 +80,16 @@ def test_benchmark_items(spark, documents):
     assert found[3]["items"] == ["8"] and found[3].n_hit == 1 and found[0].n_words == 0 and len(found) == len(TEXTS)
 
 
+def test_item_with_a_replaced_word_is_found_nearby(spark):
+    """Made-up passage whose middle word is replaced, in an index of one shard and of one for each document."""
+    words = [f"q{k}" for k in range(25)]
+    rows = [(0, " ".join(words).replace("q12", "other")), (1, "q12 z"), (2, "q1 q2 z"), (3, " ".join(w + " z" * 99 for w in words))]
+    items = spark.createDataFrame([("a", " ".join(words))], "item_id string, text string")
+    for n in (1, 4):
+        index = contamination.build_index(spark.createDataFrame(rows, "doc_id long, text string").repartition(n))
+        assert {r.doc_id: r.near for r in contamination.find_items(index, items).collect()} == {0: ["a"], 1: [], 2: [], 3: []}, n
+
+
 def test_quality(documents):
     judged = {r.doc_id: r for r in quality.judge(documents).select("doc_id", "_counts.*", "_verdict.*").collect()}
     assert judged[9].n_repeat_words == 90 and judged[9].base_failed and not judged[0].kept and judged[10].kept
