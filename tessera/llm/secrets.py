@@ -59,10 +59,9 @@ def _linked(weak: list[tuple], parts: list[tuple], breaks: list[int]) -> list[tu
 
 def find_spans(text: str) -> list[tuple[str, int, int]]:
     """(kind, start, end) of every credential part in ``text``, by place; offsets count code points."""
-    found = [("hex", *m.span()) for m in HEXADECIMAL.finditer(text)]
+    found, weak = [("hex", *m.span()) for m in HEXADECIMAL.finditer(text)], []
     lower = text.lower()
-    if found or any(word in lower for word in KEYWORDS):
-        weak = []
+    if any(word in lower for word in KEYWORDS):
         for m in ASSIGNMENT.finditer(text):
             if len(m[2]) >= 12:
                 found.append(("assign", *m.span()))
@@ -70,10 +69,11 @@ def find_spans(text: str) -> list[tuple[str, int, int]]:
                 weak.append(("weak_secret", *m.span()))
         for m in ACCESS_KEY.finditer(text):
             (found if len(m[0]) >= 18 else weak).append(("access" if len(m[0]) >= 18 else "weak_access", *m.span()))
-        weak += [("identifier", *m.span()) for m in IDENTIFIER.finditer(text)]
+    weak += [("identifier", *m.span()) for m in IDENTIFIER.finditer(text)]
+    if found or weak:  # an endpoint counts only beside another part
         weak += [("endpoint", *m.span()) for m in ENDPOINT.finditer(text)]
-        if weak:
-            found += _linked(weak, found + weak, [m.start() for m in re.finditer(r"\n[ \t\r]*\n", text)])
+    if weak:
+        found += _linked(weak, found + weak, [m.start() for m in re.finditer(r"\n[ \t\r]*\n", text)])
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 

@@ -112,6 +112,12 @@ def test_weak_credentials_need_a_partner():
     assert secrets.find_spans("user=anna\n\npassword: short1") == []
 
 
+def test_distant_text_does_not_change_the_parts_of_a_passage():
+    passage = "user=anna https://service.example/x"
+    assert [s[0] for s in secrets.find_spans(passage)] == ["identifier", "endpoint"]
+    assert secrets.find_spans(passage + "\n\n" + "word " * 99 + "token") == secrets.find_spans(passage)
+
+
 def test_redaction(spark):
     rows = spark.createDataFrame([("x token=0123456789abcdefgh y",), (None,), ("",)], "t string")
     assert [r.t for r in rows.select(secrets.redact(F.col("t")).alias("t")).collect()] == ["x [assign] y", None, ""]
