@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 
 from tessera.functions.text import glob_to_regex, parse_decimal
 from tessera.operators.ordering import latest_before, positions_within
-from tessera.session import cut_lineage
 
 STRING_COMMANDS = ["SET", "SETNX", "DEL", "APPEND", "INCRBY", "EXPIRE", "PERSIST", "RENAME"]
 
@@ -205,103 +204,6 @@ def insert_if_all_new(current: DataFrame, batch: DataFrame, key: str = "key") ->
     return current, False
 
 
-def renamed_values(log: DataFrame) -> DataFrame:
-    """Current string values after SET, DEL, RENAME and RENAMENX, where a rename moves a value between keys.
-
-    Each command becomes events on the keys it touches. A RENAME empties its
-    source and, on its target, takes the source's value if the source held
-    one just before (otherwise the target keeps its own). A RENAMENX does the
-    same only when the target held nothing just before; otherwise both keys
-    keep their values. The value a rename carries depends on other keys'
-    histories, so rename events are resolved in rounds: each round settles
-    every rename whose inputs are already known. Rounds follow chains of
-    renames; every other command is settled in the first.
-    """
-    cmds = once(_ops(log, ["SET", "DEL", "RENAME", "RENAMENX"]))
-    renames = F.col("op").isin("RENAME", "RENAMENX")
-    cmds = cmds.where(
-        ((F.col("op") == "SET") & F.col("value").isNotNull())
-        | (F.col("op") == "DEL")
-        | (renames & F.col("field").isNotNull() & (F.col("field") != F.col("key")))
-    )
-    no_string = F.lit(None).cast("string")
-    own = cmds.select(
-        "key",
-        "seq",
-        F.when(F.col("op") == "SET", F.lit("SET")).when(F.col("op") == "RENAMENX", F.lit("OUTNX")).otherwise(F.lit("EMPTY")).alias("kind"),
-        F.when(F.col("op") == "SET", F.col("value")).alias("value"),
-        F.when(F.col("op") == "RENAMENX", F.col("field")).otherwise(no_string).alias("other"),
-    )
-    moved_in = cmds.where(renames).select(
-        F.col("field").alias("key"),
-        "seq",
-        F.when(F.col("op") == "RENAMENX", F.lit("INNX")).otherwise(F.lit("IN")).alias("kind"),
-        no_string.alias("value"),
-        F.col("key").alias("other"),
-    )
-    events = own.unionByName(moved_in)
-    # One ordered pass answers both lookups: for every event, the previous
-    # event on its own key; for a marker placed on the other key of a rename
-    # just before the rename's events, the latest event there strictly before.
-    markers = events.where(F.col("other").isNotNull()).select(
-        F.col("other").alias("key"), "seq", F.lit(0).alias("_q"), F.col("key").alias("_owner"),
-        no_string.alias("kind"), no_string.alias("value"), no_string.alias("other"),
-    )
-    stream = events.select("key", "seq", F.lit(1).alias("_q"), no_string.alias("_owner"), "kind", "value", "other")
-    looked_up = latest_before(
-        stream.unionByName(markers), ["key"], ["seq", "_q"], ["seq"], is_event=F.col("_q") == 1, name="prev"
-    )
-    with_self = looked_up.where(F.col("_q") == 1).select(
-        "key", "seq", "kind", "value", "other", F.col("prev.seq").alias("self_prev")
-    )
-    other_prev = looked_up.where(F.col("_q") == 0).select(
-        F.col("_owner").alias("key"), "seq", F.col("prev.seq").alias("other_prev")
-    )
-    table = cut_lineage(with_self.join(other_prev, ["key", "seq"], "left"))
-    waiting = ["IN", "INNX", "OUTNX"]
-    settled_events = table.where(~F.col("kind").isin(waiting)).select(
-        "key", "seq", (F.col("kind") == "SET").alias("has"), "value"
-    )
-    pending = table.where(F.col("kind").isin(waiting)).select("key", "seq", "kind", "other", "other_prev", "self_prev")
-    referenced = pending.select(F.col("other").alias("key"), F.col("other_prev").alias("seq")).unionByName(
-        pending.select("key", F.col("self_prev").alias("seq"))
-    ).where(F.col("seq").isNotNull())
-    resolved = cut_lineage(settled_events.join(referenced.distinct(), ["key", "seq"], "left_semi"))
-    moves = None
-    while True:
-        if pending.isEmpty():
-            break
-        a = resolved.select(F.col("key").alias("other"), F.col("seq").alias("other_prev"), F.col("has").alias("a_has"), F.col("value").alias("a_value"))
-        b = resolved.select("key", F.col("seq").alias("self_prev"), F.col("has").alias("b_has"), F.col("value").alias("b_value"))
-        probe = pending.join(a, ["other", "other_prev"], "left").join(b, ["key", "self_prev"], "left")
-        a_known = F.col("other_prev").isNull() | F.col("a_has").isNotNull()
-        b_known = F.col("self_prev").isNull() | F.col("b_has").isNotNull()
-        a_val = F.coalesce(F.col("a_has"), F.lit(False))
-        b_val = F.coalesce(F.col("b_has"), F.lit(False))
-        kind = F.col("kind")
-        settled = (
-            F.when(kind == "IN", a_known & (a_val | b_known))
-            .when(kind == "INNX", b_known & (b_val | a_known))
-            .otherwise(a_known & (~a_val | b_known))
-        )
-        has = F.when(kind == "IN", a_val | b_val).when(kind == "INNX", b_val | a_val).otherwise(a_val & b_val)
-        value = (
-            F.when(kind == "IN", F.when(a_val, F.col("a_value")).otherwise(F.col("b_value")))
-            .when(kind == "INNX", F.when(b_val, F.col("b_value")).otherwise(F.col("a_value")))
-            .otherwise(F.when(a_val, F.col("b_value")))
-        )
-        probe = cut_lineage(probe.withColumn("_settled", settled).withColumn("_has", has).withColumn("_value", value))
-        newly = probe.where("_settled").select("key", "seq", F.col("_has").alias("has"), F.col("_value").alias("value"))
-        if newly.isEmpty():
-            raise RuntimeError("rename events could not be settled; the log has a cycle in seq order")
-        moves = newly if moves is None else moves.unionByName(newly)
-        resolved = resolved.unionByName(newly)
-        pending = probe.where(~F.col("_settled")).select("key", "seq", "kind", "other", "other_prev", "self_prev")
-    every = settled_events if moves is None else settled_events.unionByName(moves)
-    last = every.groupBy("key").agg(F.max_by(F.struct("has", "value"), "seq").alias("s"))
-    return last.where(F.col("s.has")).select("key", F.col("s.value").alias("value"))
-
-
 # ---------------------------------------------------------------- sets
 
 

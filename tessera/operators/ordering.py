@@ -14,6 +14,8 @@ is recomputed after an executor is lost.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -60,6 +62,29 @@ def positions_within(
     return out.drop("_offset", "_local", _BUCKET)
 
 
+def latest_events(bucketed: DataFrame, group_cols: list[str], order_cols: list[Column | str], events: dict[str, tuple[Column, list[str]]]) -> DataFrame:
+    """For rows in ``range_buckets``: the latest earlier event row of the group, for several kinds of events at once.
+
+    ``events`` maps the name of an added struct to the condition that makes a
+    row an event and to the columns to carry. The struct is null when the
+    group has no earlier event of that kind. Within a bucket a running "last
+    non-null" window finds it; for the first rows of a bucket the answer comes
+    from a small per-bucket table of last events, so no task ever holds a
+    whole group.
+    """
+    part = [*group_cols, _BUCKET]
+    flagged = bucketed.withColumns({f"_is_{name}": condition for name, (condition, _) in events.items()})
+    event = {name: F.when(F.col(f"_is_{name}"), F.struct(*carry)) for name, (_, carry) in events.items()}
+    earlier_here = Window.partitionBy(*part).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
+    within = flagged.withColumns({f"_here_{name}": F.last(e, ignorenulls=True).over(earlier_here) for name, e in event.items()})
+    order = F.struct(*[F.col(c) if isinstance(c, str) else c for c in order_cols])
+    per_bucket = flagged.groupBy(*part).agg(*[F.max_by(e, F.when(F.col(f"_is_{name}"), order)).alias(f"_last_{name}") for name, e in event.items()])
+    earlier_buckets = Window.partitionBy(*group_cols).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    edge = per_bucket.select(*part, *[F.last(f"_last_{name}", ignorenulls=True).over(earlier_buckets).alias(f"_edge_{name}") for name in events])
+    out = within.join(edge, part, "left").withColumns({name: F.coalesce(f"_here_{name}", f"_edge_{name}") for name in events})
+    return out.drop(*[f"_{kind}_{name}" for kind in ("is", "here", "edge") for name in events])
+
+
 def latest_before(
     df: DataFrame,
     group_cols: list[str],
@@ -73,24 +98,27 @@ def latest_before(
 
     Rows are ordered by ``order_cols``; an event row is one where ``is_event``
     holds (every row by default). Null when the group has no earlier event.
-    Within a range bucket a running "last non-null" window finds it; for the
-    first rows of a bucket the answer comes from a small per-bucket table of
-    last events, so no task ever holds a whole group.
     """
-    flag = F.lit(True) if is_event is None else is_event
-    bucketed = range_buckets(df.withColumn("_is_event", flag), group_cols, order_cols, buckets)
-    part = [*group_cols, _BUCKET]
-    event = F.when(F.col("_is_event"), F.struct(*carry))
-    earlier_here = Window.partitionBy(*part).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
-    within = bucketed.withColumn("_here", F.last(event, ignorenulls=True).over(earlier_here))
-    order_struct = F.struct(*[F.col(c) if isinstance(c, str) else c for c in order_cols])
-    per_bucket = bucketed.groupBy(*part).agg(
-        F.max_by(F.struct(*carry), F.when(F.col("_is_event"), order_struct)).alias("_last")
-    )
-    earlier_buckets = Window.partitionBy(*group_cols).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    edge = per_bucket.select(*part, F.last("_last", ignorenulls=True).over(earlier_buckets).alias("_edge"))
-    out = within.join(edge, part, "left").withColumn(name, F.coalesce(F.col("_here"), F.col("_edge")))
-    return out.drop("_here", "_edge", "_is_event", _BUCKET)
+    bucketed = range_buckets(df, group_cols, order_cols, buckets)
+    condition = F.lit(True) if is_event is None else is_event
+    return latest_events(bucketed, group_cols, order_cols, {name: (condition, carry)}).drop(_BUCKET)
+
+
+def run_starts(
+    df: DataFrame, group_cols: list[str], order_cols: list[str], begins: Callable[[Column], Column], name: str = "run", buckets: int | None = None
+) -> DataFrame:
+    """Splits every ordered group into runs and adds struct ``name``: the ``order_cols`` of the first row of the run.
+
+    ``begins`` gets the previous row of the group as a struct (null for the
+    first row) and tells whether a row begins a run. ``order_cols`` must order
+    the rows of a group totally. A group's runs may span any number of tasks.
+    """
+    bucketed = range_buckets(df, group_cols, order_cols, buckets)
+    carry = [c for c in df.columns if c not in group_cols]
+    after = latest_events(bucketed, group_cols, order_cols, {"_previous": (F.lit(True), carry)})
+    marked = after.withColumn("_begins", F.col("_previous").isNull() | begins(F.col("_previous"))).drop("_previous")
+    found = latest_events(marked, group_cols, order_cols, {"_start": (F.col("_begins"), order_cols)})
+    return found.withColumn(name, F.when(F.col("_begins"), F.struct(*order_cols)).otherwise(F.col("_start"))).drop("_begins", "_start", _BUCKET)
 
 
 def previous_within(

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.operators import keyed
+from tessera.operators import keyed, renames
 from tessera.sources.tables import read_table
 
 LOG = "kv_commands"
@@ -107,7 +107,7 @@ def key_search(spark: SparkSession, data_dir: str, pattern: str = "user:1*") ->
 
 def rekey(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current string values after SETs, DELs and RENAMEs."""
-    return keyed.renamed_values(_log(spark, data_dir))
+    return renames.renamed_values(_log(spark, data_dir))
 
 
 def user_value_lookup(spark: SparkSession, data_dir: str) -> DataFrame:

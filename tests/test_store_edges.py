@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from tessera.operators import keyed
+from tessera.operators import keyed, renames
 from tessera.plans import sensor_lines
 
 from test_commands import _lists, _scores, replay_strings
@@ -58,7 +58,7 @@ def test_strings_renames_and_setnx(spark):
     log = _log(spark)
     cur, _ = replay_strings(_py_log())
     assert {r.key: r.value for r in keyed.latest_values(log).collect()} == cur == {"user:1": "b", "user:2": "x", "user:3": "y"}
-    renamed = {r.key: r.value for r in keyed.renamed_values(log).collect()}
+    renamed = {r.key: r.value for r in renames.renamed_values(log).collect()}
     # user:2 moved onto user:3 (overwriting y), then user:3 moved to user:4; the rename from empty user:9 changes nothing
     assert renamed == {"user:1": "b", "user:4": "x"}
     nx = {r.key: (r.value, r.ignored_setnx) for r in keyed.conditional_values(log).collect()}
@@ -147,7 +147,7 @@ def test_rename_if_absent(spark):
     ]
     rows = [(seq, T0, cmd, key, field, value, amount, ttl) for seq, cmd, key, field, value, amount, ttl in commands]
     log = spark.createDataFrame(rows, "seq long, ts timestamp_ntz, cmd string, key string, field string, value string, amount double, ttl_s long")
-    got = {r.key: r.value for r in keyed.renamed_values(log).collect()}
+    got = {r.key: r.value for r in renames.renamed_values(log).collect()}
     assert got == _replay_renames(commands) == {"user:e": "2"}
 
 
