@@ -16,11 +16,14 @@ from pyspark.sql import functions as F
 
 from tessera.functions.text import field, parse_long, strip_ascii_space
 from tessera.operators.cells import CellStore
+from tessera.operators.ordering import run_starts
 from tessera.session import fresh_folder
-from tessera.sources.tables import keep_rows, read_for_parsing
+from tessera.sources.tables import keep_rows, read_for_parsing, read_text_lines
 
 LOG = "access_log"
 _DAY_MS = 86_400_000
+#: A subscriber who is silent for longer than this begins a new session.
+SESSION_GAP_MS = 30 * 60_000
 #: The calendar repeats after 400 years.
 _CYCLE_MS = 146_097 * _DAY_MS
 
@@ -69,41 +72,40 @@ def good_access_lines(lines: DataFrame) -> DataFrame:
     return keep_rows(parse_access_lines(lines), F.col("reject_reason").isNull())
 
 
+def set_bad_lines_aside(parsed: DataFrame, path: str) -> tuple[DataFrame, DataFrame, dict]:
+    """Writes parsed lines once, good and bad ones apart, and counts them on the way.
+
+    ``parsed`` has ``line_id``, ``line`` and ``reject_reason`` among its
+    columns. Returns the good rows, the quarantine (``line_id, line, reason``)
+    and the counts ``lines`` and ``bad_lines``.
+    """
+    bad, obs = F.col("reject_reason").isNotNull(), Observation("parsed_lines")
+    status = F.when(bad, F.lit("quarantine")).otherwise(F.lit("good"))
+    parsed.withColumn("status", status).observe(
+        obs, F.count(F.lit(1)).alias("lines"), F.count_if(bad).alias("bad_lines")
+    ).write.partitionBy("status").mode("errorifexists").parquet(path)
+    stored = parsed.sparkSession.read.parquet(path)
+    quarantine = stored.where(F.col("status") == "quarantine").select("line_id", "line", F.col("reject_reason").alias("reason"))
+    return stored.where(F.col("status") == "good"), quarantine, obs.get
+
+
 def run_import(lines: DataFrame, root: str) -> tuple[DataFrame, DataFrame, dict]:
     """Imports the log: good lines upserted as ``cf:date`` cells, bad lines quarantined.
 
-    Lines are parsed once and written once, partitioned into ``good`` and
-    ``quarantine``, with the counts observed during that write. The good
-    rows then go to the cell store with the line id as version, so the line
-    with the greatest id wins when several share a key. Returns the stored
-    ``(row_key, date)`` table, the quarantine and the counts.
+    The good rows go to the cell store with the line id as version, so the
+    line with the greatest id wins when several share a key. Returns the
+    stored ``(row_key, date)`` table, the quarantine and the counts.
     """
-    spark = lines.sparkSession
     base = root.rstrip("/")
-    parsed = parse_access_lines(lines).withColumn(
-        "status", F.when(F.col("reject_reason").isNull(), F.lit("good")).otherwise(F.lit("quarantine"))
-    )
-    obs = Observation("access_import")
-    parsed.observe(
-        obs,
-        F.count(F.lit(1)).alias("lines"),
-        F.count_if(F.col("reject_reason").isNotNull()).alias("bad_lines"),
-    ).select("line_id", "line", "row_key", "date", "reject_reason", "status").write.partitionBy("status").mode(
-        "errorifexists"
-    ).parquet(f"{base}/parsed")
-    parsed_store = spark.read.parquet(f"{base}/parsed")
-    good = parsed_store.where(F.col("status") == "good")
+    parsed = parse_access_lines(lines).select("line_id", "line", "row_key", "date", "reject_reason")
+    good, quarantine, counts = set_bad_lines_aside(parsed, f"{base}/parsed")
     cells = good.select(
         "row_key", F.lit("cf").alias("family"), F.lit("date").alias("qualifier"), F.col("date").alias("value"),
         F.col("line_id").alias("version"),
     )
-    store = CellStore(spark, f"{base}/cells")
+    store = CellStore(lines.sparkSession, f"{base}/cells")
     store.append(cells, batch_id=0)
-    stored = store.current().select("row_key", F.col("value").alias("date"))
-    quarantine = parsed_store.where(F.col("status") == "quarantine").select(
-        "line_id", "line", F.col("reject_reason").alias("reason")
-    )
-    return stored, quarantine, obs.get
+    return store.current().select("row_key", F.col("value").alias("date")), quarantine, counts
 
 
 def access_log_import(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -146,3 +148,34 @@ def access_quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     parsed = parse_access_lines(read_for_parsing(spark, data_dir, LOG))
     bad = keep_rows(parsed, F.col("reject_reason").isNotNull())
     return bad.groupBy("source_file", F.col("reject_reason").alias("reason")).agg(F.count(F.lit(1)).alias("lines"))
+
+
+def sessions(visits: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
+    """(subscriber, started_ms, ended_ms, requests, hosts) of every browsing session in ``visits`` (subscriber, epoch_ms, host).
+
+    A session is a longest run of a subscriber's requests without a gap of
+    more than ``gap_ms``. Repeated requests count each time; ``hosts`` is the
+    number of distinct hosts, null and empty ones left out. Equal requests are
+    counted first; then the requests are cut into ranges of time, so that a
+    subscriber with a large share of the log is spread over many tasks.
+    """
+    requests = visits.groupBy("subscriber", "epoch_ms", "host").agg(F.count("*").alias("n"))
+    time = lambda ms: ms.cast("decimal(20,0)")
+    runs = run_starts(requests, ["subscriber"], ["epoch_ms", "host"], lambda last: time(F.col("epoch_ms")) - time(last["epoch_ms"]) > gap_ms)
+    return runs.groupBy("subscriber", F.col("run.epoch_ms").alias("started_ms")).agg(
+        F.max("epoch_ms").alias("ended_ms"),
+        F.sum("n").alias("requests"),
+        F.count_distinct(F.when(F.col("host") != "", F.col("host"))).alias("hosts"),
+    )
+
+
+def import_sessions(spark: SparkSession, folder: str, root: str | None = None) -> tuple[DataFrame, DataFrame, dict]:
+    """Sessions of the text files in ``folder``, the bad lines with their reasons, and the counts of both.
+
+    The parsed lines are kept in a new folder under ``root``.
+    """
+    parsed = parse_access_lines(read_text_lines(spark, folder)).select(
+        "line_id", "line", "reject_reason", field("_f", 1).alias("subscriber"), "epoch_ms", field("_f", 3).alias("host")
+    )
+    good, quarantine, counts = set_bad_lines_aside(parsed, f"{(root or fresh_folder(spark, 'sessions')).rstrip('/')}/parsed")
+    return sessions(good), quarantine, counts

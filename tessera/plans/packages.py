@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.dates import parse_timestamp_ntz
 from tessera.operators.cells import TableMapping, cells_to_rows, rows_to_cells
 from tessera.session import fresh_folder
 from tessera.sinks.tables import replace_table
@@ -133,3 +134,35 @@ SELECT id, COUNT(*) AS variants, CAST(SUM(c) AS BIGINT) AS rows FROM (
   SELECT {", ".join(DETAIL_COLUMNS)}, COUNT(*) AS c FROM package_detail GROUP BY ALL) v
 GROUP BY id HAVING COUNT(*) >= 2
 """
+
+
+def daily_orders(base: DataFrame, detail: DataFrame) -> DataFrame:
+    """(id, day, orders, provinces) for every catalogue package and every day on which anything was ordered.
+
+    Packages and days without orders stay, with zeros. Orders are counted per
+    package and day before they meet the grid of both; the days, at most one
+    for each date there is, go to every package as one array.
+    """
+    created = parse_timestamp_ntz(F.col("create_time"), "yyyy-MM-dd HH:mm:ss")
+    dated = base.select(F.col("detailid").alias("id"), created.cast("date").alias("day"), "dataprovince").where("day is not null")
+    provinces = dated.groupBy("id", "day", "dataprovince").agg(F.count("*").alias("n"))
+    counts = provinces.groupBy("id", "day").agg(F.sum("n").alias("orders"), F.count("dataprovince").alias("provinces"))
+    days = provinces.agg(F.collect_set("day").alias("days"))
+    grid = detail.select("id").distinct().join(F.broadcast(days)).select("id", F.explode("days").alias("day"))
+    none = F.lit(0).cast("long")
+    return counts.join(grid, ["id", "day"], "right").select("id", "day", F.coalesce("orders", none).alias("orders"), F.coalesce("provinces", none).alias("provinces"))
+
+
+def package_daily_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders and ordering provinces of every catalogue package on every day, zeros included."""
+    return daily_orders(read_table(spark, data_dir, BASE), read_table(spark, data_dir, DETAIL))
+
+
+PACKAGE_DAILY_ORDERS_SQL = """
+WITH o AS (
+  SELECT detailid, dataprovince, CAST(TRY_STRPTIME(create_time, '%Y-%m-%d %H:%M:%S') AS DATE) AS day FROM package_base
+  WHERE regexp_full_match(create_time, '[0-9]{4}(-[0-9]{2}){2} [0-9]{2}(:[0-9]{2}){2}')),
+g AS (SELECT * FROM (SELECT DISTINCT id FROM package_detail) d, (SELECT DISTINCT day FROM o WHERE day IS NOT NULL) t)
+SELECT g.id, g.day, COUNT(o.day) AS orders, COUNT(DISTINCT o.dataprovince) AS provinces
+FROM o RIGHT JOIN g ON o.detailid = g.id AND o.day = g.day GROUP BY g.id, g.day
+"""

@@ -67,35 +67,23 @@ def stream_text_lines(spark: SparkSession, folder: str, max_files_per_trigger: i
     return _with_origin(spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger).text(folder))
 
 
-TASK_COLUMN = "_task"
-
-
-def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
-    """``df`` tagged with its task, dealt out over ``partitions`` first where that is given.
-
-    Text parsing is CPU-bound: a caller who knows that the files have fewer
-    splits than the cluster has cores can ask for more partitions.
-
-    The ``_task`` column (the partition id) is not deterministic, so the
-    optimizer cannot move a filter that reads it below the parsing
-    projections: see ``keep_rows``.
-    """
-    dealt = df.repartition(partitions) if partitions else df
-    return dealt.withColumn(TASK_COLUMN, F.spark_partition_id())
-
-
 def keep_rows(parsed: DataFrame, condition) -> DataFrame:
-    """``parsed.where(condition)``, kept above the parse when the input came from ``spread``.
+    """``parsed.where(condition)``, kept above the parse.
 
-    Pushed down, a filter on parse results would re-run the parse inside the
-    filter and, below a redistribution, in the few scan tasks; reading the
-    task column pins it after the parse, which then runs once per row.
+    Pushed down, a filter on the results of a parse would run the parse a
+    second time inside the filter. The optimizer moves no filter below a
+    projection that is not deterministic, such as one that adds the task's
+    number, so each line is parsed once. The filter reads that number, since
+    an unused column would be dropped first.
     """
-    if TASK_COLUMN in parsed.columns:
-        return parsed.where(condition & (F.col(TASK_COLUMN) >= 0)).drop(TASK_COLUMN)
-    return parsed.where(condition)
+    return parsed.withColumn("_task", F.spark_partition_id()).where(condition & (F.col("_task") >= 0)).drop("_task")
 
 
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str, partitions: int | None = None) -> DataFrame:
-    """Batch read of a table of raw text for parsing, over ``partitions`` tasks where given."""
-    return spread(read_table(spark, data_dir, name), partitions)
+    """Batch read of a table of raw text for parsing, over ``partitions`` tasks where given.
+
+    Parsing is CPU-bound: a caller who knows that the files have fewer splits
+    than the cluster has cores can ask for more partitions.
+    """
+    lines = read_table(spark, data_dir, name)
+    return lines.repartition(partitions) if partitions else lines

@@ -1,10 +1,10 @@
-"""Sensor file streams: store every reading and raise low-pressure alerts.
+"""Sensor file streams: store every reading, raise low-pressure alerts and merge them into incidents.
 
-Both streams parse lines with the same rules as the batch jobs. The ingest
-stream writes each micro-batch through ``foreachBatch`` into its own
-``batch=<id>`` folder, replacing that folder if the batch is replayed after a
-failure, so a restart from the checkpoint neither loses nor doubles a batch.
-The stored cells carry the line's arrival time and id; reading the store
+All streams parse lines with the same rules as the batch jobs and write each
+micro-batch once, good and bad lines together, through ``foreachBatch`` into
+its own ``batch=<id>`` folder. That folder is replaced if the batch is replayed
+after a failure, so a restart from the checkpoint neither loses nor doubles a
+batch. The stored cells carry the line's arrival time and id; reading the store
 keeps, per cell, the value of the last line in stream order, so the result
 does not depend on how lines were split into batches. Late lines are written
 under their own key like any other.
@@ -12,65 +12,84 @@ under their own key like any other.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.operators.ordering import run_starts
 from tessera.plans.sensor_lines import LOW_PSI, MEASURES, alert_rows, parse_sensor_lines
 from tessera.session import fresh_folder
-from tessera.sources.tables import TASK_COLUMN, spread, stream_table
+from tessera.sinks.batches import BatchStore
+from tessera.sources.tables import keep_rows, stream_table, stream_text_lines
 
 
-def reading_cells(parsed: DataFrame) -> DataFrame:
-    """Cells of good readings: six ``data`` cells each, plus ``alert:psi`` when psi is below 5.0."""
-    good = parsed.where(F.col("reject_reason").isNull())
+def _cells(parsed: DataFrame) -> Column:
+    """Array of the cells of a reading: six in ``data``, plus ``alert:psi`` when psi is below 5.0."""
     cells = [
         F.struct(F.lit("data").alias("family"), F.lit(m).alias("qualifier"), F.col(m).alias("value"))
         for m in MEASURES
     ]
     alert = F.struct(F.lit("alert").alias("family"), F.lit("psi").alias("qualifier"), F.col("psi").alias("value"))
-    all_cells = F.when(F.col("psi") < LOW_PSI, F.array(*cells, alert)).otherwise(F.array(*cells))
-    return good.select("row_key", "arrived_at", "line_id", F.inline(all_cells))
+    return F.when(F.col("psi") < LOW_PSI, F.array(*cells, alert)).otherwise(F.array(*cells))
+
+
+def reading_cells(parsed: DataFrame) -> DataFrame:
+    """Cells of good readings, see ``_cells``."""
+    good = keep_rows(parsed, F.col("reject_reason").isNull())
+    return good.select("row_key", "arrived_at", "line_id", F.inline(_cells(good)))
+
+
+def latest_cells(cells: DataFrame) -> DataFrame:
+    """The last write of every cell in stream order (arrival time, then line id)."""
+    latest = cells.groupBy("row_key", "family", "qualifier").agg(F.max(F.struct("arrived_at", "line_id", "value")).alias("_last"))
+    return latest.select("row_key", "family", "qualifier", "_last.*")
+
+
+def _start(lines: DataFrame, write, checkpoint: str, processing_time: str | None):
+    writer = lines.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
+    return writer.start()
 
 
 class SensorIngest:
-    """Folders of one ingest deployment: cell store, quarantine and checkpoint."""
+    """Folders of one ingest deployment: stored cells and quarantined lines in one batch store, and the checkpoint."""
+
+    COLUMNS = "row_key string, arrived_at timestamp, line_id long, family string, qualifier string, value double, line string, reason string"
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self.store = f"{self.root}/cells"
-        self.quarantine = f"{self.root}/quarantine"
+        self.batches = BatchStore(spark, self.store, self.COLUMNS)
         self.checkpoint = f"{self.root}/checkpoint"
 
+    @staticmethod
+    def _latest(rows: DataFrame) -> DataFrame:
+        nothing = F.lit(None).cast("string")
+        return latest_cells(rows).withColumns({"line": nothing, "reason": nothing})
+
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_sensor_lines(spread(batch)).drop(TASK_COLUMN).persist()
-        try:
-            reading_cells(parsed).write.mode("overwrite").parquet(f"{self.store}/batch={batch_id}")
-            (
-                parsed.where(F.col("reject_reason").isNotNull())
-                .select("line_id", "line", F.col("reject_reason").alias("reason"))
-                .write.mode("overwrite")
-                .parquet(f"{self.quarantine}/batch={batch_id}")
-            )
-        finally:
-            parsed.unpersist()
+        """Writes the cells of good lines, and each bad line as one row with its reason, in one pass."""
+        parsed = parse_sensor_lines(batch)
+        good = F.col("reject_reason").isNull()
+        rows = parsed.select(
+            "row_key", F.col("arrived_at").cast("timestamp").alias("arrived_at"), "line_id", "line", F.col("reject_reason").alias("reason"),
+            F.inline_outer(F.when(good, _cells(parsed))),
+        )
+        kind = F.when(F.col("reason").isNull(), F.lit("cell")).otherwise(F.lit("quarantine"))
+        line = F.when(F.col("reason").isNotNull(), F.col("line"))
+        self.batches.write(rows.withColumns({"kind": kind, "line": line}), batch_id)
+        self.batches.compact_regularly(self._latest, batch_id, "cell")
 
     def start(self, lines: DataFrame, processing_time: str | None = None):
         """Starts the stream; ``processing_time`` such as '2 seconds' when deployed, else all available input."""
-        writer = lines.writeStream.foreachBatch(self.write_batch).option("checkpointLocation", self.checkpoint)
-        writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
-        return writer.start()
+        return _start(lines, self.write_batch, self.checkpoint, processing_time)
 
     def current_cells(self) -> DataFrame:
-        """Stored cells resolved to the last line in stream order (arrival time, then line id)."""
-        raw = self.spark.read.parquet(self.store)
-        latest = raw.groupBy("row_key", "family", "qualifier").agg(
-            F.max(F.struct("arrived_at", "line_id", "value")).alias("_last")
-        )
-        return latest.select("row_key", "family", "qualifier", F.col("_last.value").alias("value"))
+        """Stored cells resolved to the last line in stream order."""
+        return latest_cells(self.batches.rows("cell")).select("row_key", "family", "qualifier", "value")
 
     def quarantined(self) -> DataFrame:
-        return self.spark.read.parquet(self.quarantine).drop("batch")
+        return self.batches.rows("quarantine").select("line_id", "line", "reason")
 
 
 def sensor_stream_ingest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -83,19 +102,15 @@ def sensor_stream_ingest(spark: SparkSession, data_dir: str, root: str | None =
 def start_alert_stream(lines: DataFrame, out_path: str, checkpoint: str, processing_time: str | None = None):
     """Writes the alerts of every micro-batch to ``batch=<id>`` under ``out_path``.
 
-    Each batch is spread over the cores before parsing and replaces its own
-    folder when replayed, so a restart from the checkpoint neither loses nor
-    doubles alerts.
+    Each batch replaces its own folder when replayed, so a restart from the
+    checkpoint neither loses nor doubles alerts.
     """
     base = out_path.rstrip("/")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_sensor_lines(spread(batch))
-        alert_rows(parsed).write.mode("overwrite").parquet(f"{base}/batch={batch_id}")
+        alert_rows(parse_sensor_lines(batch)).write.mode("overwrite").parquet(f"{base}/batch={batch_id}")
 
-    writer = lines.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
-    return writer.start()
+    return _start(lines, write, checkpoint, processing_time)
 
 
 def read_alerts(spark: SparkSession, out_path: str) -> DataFrame:
@@ -108,3 +123,56 @@ def sensor_stream_alerts(spark: SparkSession, data_dir: str, root: str | None =
     base = (root or fresh_folder(spark, "sensor-alerts")).rstrip("/")
     start_alert_stream(stream_table(spark, data_dir, "sensor_lines"), f"{base}/alerts", f"{base}/checkpoint").awaitTermination()
     return read_alerts(spark, f"{base}/alerts")
+
+
+class PressureWatch:
+    """Low-pressure incidents of a watched folder of sensor text files.
+
+    The store keeps, for every sensor and minute, whether pressure was low and
+    how low. Incidents are runs of low minutes and are worked out from there,
+    so a file that arrives late can split an incident or join two.
+    """
+
+    COLUMNS = "resid string, minute timestamp_ntz, low boolean, psi double, line string, reason string"
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.batches = BatchStore(spark, f"{self.root}/minutes", self.COLUMNS)
+        self.checkpoint = f"{self.root}/checkpoint"
+
+    @staticmethod
+    def _minutes(rows: DataFrame) -> DataFrame:
+        """One row per sensor and minute, low if any of its readings is."""
+        nothing = F.lit(None).cast("string")
+        minutes = rows.groupBy("resid", "minute").agg(F.max("low").alias("low"), F.min("psi").alias("psi"))
+        return minutes.withColumns({"line": nothing, "reason": nothing})
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Writes the minutes of good lines with a time and the bad lines with their reason."""
+        bad, low = F.col("reject_reason").isNotNull(), F.col("psi") < LOW_PSI
+        rows = keep_rows(parse_sensor_lines(batch), bad | F.col("reading_time").isNotNull()).select(
+            "resid", F.col("reading_time").alias("minute"), low.alias("low"), F.when(low, F.col("psi")).alias("psi"),
+            F.when(bad, F.col("line")).alias("line"), F.col("reject_reason").alias("reason"),
+            F.when(bad, F.lit("quarantine")).otherwise(F.lit("minute")).alias("kind"),
+        )
+        self.batches.write(rows, batch_id)
+        self.batches.compact_regularly(self._minutes, batch_id, "minute")
+
+    def start(self, folder: str, processing_time: str | None = None, **options):
+        """Watches ``folder``; ``options`` go to ``stream_text_lines``."""
+        return _start(stream_text_lines(self.spark, folder, **options), self.write_batch, self.checkpoint, processing_time)
+
+    def quarantined(self) -> DataFrame:
+        return self.batches.rows("quarantine").select("line", "reason")
+
+    def incidents(self) -> DataFrame:
+        """(resid, started, ended, low_minutes, lowest_psi) of every longest run of low minutes.
+
+        Only a minute with readings that are all normal ends an incident.
+        """
+        minutes = self._minutes(self.batches.rows("minute")).select("resid", "minute", "low", "psi")
+        runs = run_starts(minutes, ["resid"], ["minute"], lambda previous: F.col("low") != previous["low"])
+        return runs.where("low").groupBy("resid", F.col("run.minute").alias("started")).agg(
+            F.max("minute").alias("ended"), F.count("*").alias("low_minutes"), F.min("psi").alias("lowest_psi")
+        )

@@ -14,6 +14,7 @@ SQL_CASES = [
     (pk.package_distinct_profiles, pk.PACKAGE_DISTINCT_PROFILES_SQL),
     (pk.package_orphan_details, pk.PACKAGE_ORPHAN_DETAILS_SQL),
     (pk.package_detail_conflicts, pk.PACKAGE_DETAIL_CONFLICTS_SQL),
+    (pk.package_daily_orders, pk.PACKAGE_DAILY_ORDERS_SQL),
     (il.interface_calls_by_name_sql, il.INTERFACE_CALLS_BY_NAME_SQL),
     (il.interface_query_dates, il.INTERFACE_QUERY_DATES_SQL),
 ]
@@ -84,3 +85,15 @@ def test_partition_batches(spark, small_dir, tmp_path):
     assert rows_of(sent) == rows_of(exported)
     sizes = [len(r.records) for r in spark.read.json(str(folder)).select("records").collect()]
     assert len(sizes) > 1 and max(sizes) == 7
+
+
+def test_daily_orders_keep_packages_and_days_without_orders(spark):
+    """Made-up orders on two days, one of them only for a package that the catalogue lacks."""
+    orders = [
+        ("p1", "2024-03-01 10:00:00", "A"), ("p1", "2024-03-01 11:00:00", "A"), ("p1", "2024-03-01 12:00:00", None),
+        ("gone", "2024-03-05 10:00:00", "B"), (None, "2024-03-01 10:00:00", "C"), ("p2", "yesterday", "C"), ("p2", None, "C"),
+    ]
+    base = spark.createDataFrame(orders, "detailid string, create_time string, dataprovince string")
+    detail = spark.createDataFrame([("p1",), ("p1",), ("p2",)], "id string")
+    got = {(r.id, str(r.day)): (r.orders, r.provinces) for r in pk.daily_orders(base, detail).collect()}
+    assert got == {("p1", "2024-03-01"): (3, 1), ("p1", "2024-03-05"): (0, 0), ("p2", "2024-03-01"): (0, 0), ("p2", "2024-03-05"): (0, 0)}

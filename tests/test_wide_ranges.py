@@ -9,7 +9,6 @@ from tessera.operators.keyed import counter_totals, retention_as_of
 from tessera.plans.access_log import good_access_lines
 from tessera.plans.messages import decoded
 from tessera.plans.people import parse_people
-from tessera.sources.tables import spread
 
 
 def test_access_times_of_any_64_bit_value(spark):
@@ -18,7 +17,7 @@ def test_access_times_of_any_64_bit_value(spark):
         "-62135596800001": "00001231235959", "9223372036854775807": "2922789940817071255",
     }
     lines = spark.createDataFrame([(i, "f", f"{t}\t10\tx") for i, t in enumerate(times)], "line_id long, source_file string, line string")
-    assert {r.date: r.row_key for r in good_access_lines(spread(lines)).collect()} == {t: f"10:{text}" for t, text in times.items()}
+    assert {r.date: r.row_key for r in good_access_lines(lines).collect()} == {t: f"10:{text}" for t, text in times.items()}
 
 
 LOG = "seq long, ts timestamp_ntz, cmd string, key string, field string, value string, amount double, ttl_s long"
