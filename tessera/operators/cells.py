@@ -24,6 +24,7 @@ from tessera.functions.binary import (
     long_from_bytes,
     text_to_bytes,
 )
+from tessera.sinks.batches import BatchStore
 
 CELL_KEY = ["row_key", "family", "qualifier"]
 
@@ -151,25 +152,27 @@ def encode_cells(rows: DataFrame, key_col: str, mapping: dict[str, tuple[str, st
 class CellStore:
     """An append-only cell table in Parquet, resolved on read.
 
-    Each write lands in its own ``batch=<id>`` folder and replaces only that
-    folder, so replaying a batch after a failure rewrites the same files and
-    never doubles them. Reading resolves the newest version per cell, so the
-    order and split of writes do not matter and untouched cells survive.
+    Each write lands in its own batch and replaces only that batch, so
+    replaying it after a failure never doubles cells. Reading resolves the
+    newest version per cell, so the order and split of writes do not matter
+    and untouched cells survive.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
+        self.batches = BatchStore(spark, path)
 
-    def append(self, cells: DataFrame, batch_id: int | str, version: Column | int | None = None) -> None:
+    def append(self, cells: DataFrame, batch_id: int, version: Column | int | None = None) -> None:
         out = cells
         if "version" not in out.columns:
             out = out.withColumn("version", F.lit(version if version is not None else 0).cast("bigint"))
-        out = out.select("row_key", "family", "qualifier", "value", F.col("version").cast("bigint"))
-        out.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
+        self.batches.write(out.select("row_key", "family", "qualifier", "value", F.col("version").cast("bigint")), batch_id)
+
+    def compact(self, through: int) -> None:
+        """Folds all batches up to ``through`` into their newest versions, which is all that is read of them from then on."""
+        self.batches.compact(current_cells, through)
 
     def raw(self) -> DataFrame:
-        return self.spark.read.parquet(self.path).drop("batch")
+        return self.batches.rows()
 
     def current(self, families: list[str] | None = None) -> DataFrame:
         raw = self.raw()

@@ -102,15 +102,9 @@ def decode_binary_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_cells(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
-    """Writes the cell rows into an append-only store and reads the resolved table back.
-
-    The same batch is written twice to show that a replay replaces its own
-    files rather than adding to them; the newest version of each cell wins.
-    """
+    """Writes the cell rows into an append-only store and reads the resolved table back, the newest version of each cell."""
     store = CellStore(spark, store_path or fresh_folder(spark, "cell-store"))
-    writes = _cells(spark, data_dir)
-    store.append(writes, batch_id=0)
-    store.append(writes, batch_id=0)
+    store.append(_cells(spark, data_dir), batch_id=0)
     return _hex_cells(store.current())
 
 

@@ -24,17 +24,21 @@ SNAPSHOT_EVERY = 50
 class BatchStore:
     """Rows of the columns in ``schema``, written in numbered batches under ``path``.
 
-    Rows may also have a column ``kind``; each kind then has its own files and
+    Without a schema the columns are those of the files. Rows may also have a column ``kind``; each kind then has its own files and
     can be read by itself. Nothing is deleted: batches that a snapshot stands
     for are no longer read and can be removed by whoever owns the folder.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    def __init__(self, spark: SparkSession, path: str, schema: str | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
         self._manifest = f"{self.path}-manifest"
 
+    def _read(self, path: str, partitions: str = "") -> DataFrame:
+        reader = self.spark.read
+        return (reader.schema(self.schema + partitions) if self.schema else reader).parquet(path)
+
     def write(self, rows: DataFrame, batch_id: int) -> None:
         writer = rows.write.mode("overwrite")
         (writer.partitionBy("kind") if "kind" in rows.columns else writer).parquet(f"{self.path}/batch={batch_id}")
@@ -51,14 +55,14 @@ class BatchStore:
         return (newest.through, newest.folder) if newest else (-1, None)
 
     def _later(self, kind: str | None, after: int) -> DataFrame:
-        rows = self.spark.read.schema(f"{self.schema}, kind string, batch long").parquet(self.path).where(F.col("batch") > after)
+        rows = self._read(self.path, ", kind string, batch long").where(F.col("batch") > after)
         return rows if kind is None else rows.where(F.col("kind") == kind)
 
     def rows(self, kind: str | None = None) -> DataFrame:
         """The newest snapshot and all rows written after it."""
         through, folder = self._snapshot(kind)
         later = self._later(kind, through).drop("kind", "batch")
-        return later if folder is None else self.spark.read.schema(self.schema).parquet(folder).unionByName(later)
+        return later if folder is None else self._read(folder).unionByName(later)
 
     def compact(self, fold: Callable[[DataFrame], DataFrame], through: int, kind: str | None = None) -> None:
         """Folds all rows up to batch ``through`` into a snapshot.
@@ -71,7 +75,7 @@ class BatchStore:
             return
         rows = self._later(kind, before).where(F.col("batch") <= through).drop("kind", "batch")
         if folder is not None:
-            rows = self.spark.read.schema(self.schema).parquet(folder).unionByName(rows)
+            rows = self._read(folder).unionByName(rows)
         target = fresh_folder(self.spark, "snapshot")
         fold(rows).write.parquet(target)
         self.spark.createDataFrame([(kind, through, target)], "kind string, through long, folder string").coalesce(1).write.mode("append").parquet(self._manifest)

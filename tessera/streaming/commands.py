@@ -3,9 +3,8 @@
 SET and DEL decide a key's string value. Spark's streaming aggregation keeps,
 per key, the command with the greatest ``seq`` in its state store, so the
 result follows ``seq`` order whatever the batch split, and replayed copies of
-a command change nothing. Each batch's updated keys are written to their own
-``batch=<id>`` folder (replaced on replay); the current value of a key is its
-newest state across those folders.
+a command change nothing. Each batch's updated keys go to a batch store; the
+current value of a key is its newest state there.
 """
 
 from __future__ import annotations
@@ -15,18 +14,24 @@ from pyspark.sql import functions as F
 
 from tessera.operators.keyed import string_writes
 from tessera.session import fresh_folder
+from tessera.sinks.batches import BatchStore
 from tessera.sources.tables import stream_table
 
 
 class StreamingStringStore:
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
         self.root = root.rstrip("/")
-        self.updates = f"{self.root}/updates"
+        self.updates = BatchStore(spark, f"{self.root}/updates", "key string, seq long, op string, value string")
         self.checkpoint = f"{self.root}/checkpoint"
 
+    @staticmethod
+    def _latest(updates: DataFrame) -> DataFrame:
+        latest = updates.groupBy("key").agg(F.max_by(F.struct("seq", "op", "value"), "seq").alias("w"))
+        return latest.select("key", "w.*")
+
     def _write(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.updates}/batch={batch_id}")
+        self.updates.write(batch, batch_id)
+        self.updates.compact_regularly(self._latest, batch_id)
 
     def start(self, log: DataFrame, processing_time: str | None = None):
         state = string_writes(log).groupBy("key").agg(F.max_by(F.struct("seq", "op", "value"), "seq").alias("w"))
@@ -36,9 +41,7 @@ class StreamingStringStore:
         return writer.start()
 
     def current(self) -> DataFrame:
-        updates = self.spark.read.parquet(self.updates)
-        latest = updates.groupBy("key").agg(F.max_by(F.struct("op", "value"), "seq").alias("w"))
-        return latest.where(F.col("w.op") == "SET").select("key", F.col("w.value").alias("value"))
+        return self._latest(self.updates.rows()).where(F.col("op") == "SET").select("key", "value")
 
 
 def kv_command_stream_apply(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from tessera.plans.messages import IDENTITY, decoded, message_tokens
 from tessera.session import fresh_folder
-from tessera.sources.tables import stream_table
+from tessera.sinks.batches import BatchStore
+from tessera.sources.tables import FILES_PER_BATCH, stream_table
 
 
 def kafka_source(spark: SparkSession, bootstrap_servers: str, topics: list[str], starting_offsets: str = "earliest") -> DataFrame:
@@ -54,19 +55,22 @@ def message_stream_tokenize(spark: SparkSession, data_dir: str, root: str | None
 class RunningWordCount:
     """Stateful word counts kept by Spark's state store across micro-batches.
 
-    Each batch's updated counts are written to ``batch=<id>``, replacing that
-    folder on replay; the current counts are, per word, those of the latest
-    batch that updated it.
+    Each batch's updated counts go to a batch store; the current count of a
+    word is that of the latest batch that updated it.
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
         self.root = root.rstrip("/")
-        self.updates = f"{self.root}/updates"
+        self.updates = BatchStore(spark, f"{self.root}/updates", "word string, n long, batch_id long")
         self.checkpoint = f"{self.root}/checkpoint"
 
+    @staticmethod
+    def _latest(updates: DataFrame) -> DataFrame:
+        return updates.groupBy("word").agg(F.max_by("n", "batch_id").alias("n"), F.max("batch_id").alias("batch_id"))
+
     def _write(self, batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(f"{self.updates}/batch={batch_id}")
+        self.updates.write(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
+        self.updates.compact_regularly(self._latest, batch_id)
 
     def start(self, messages: DataFrame, processing_time: str | None = None):
         counts = message_tokens(messages).where(F.col("word") != "").groupBy("word").agg(F.count(F.lit(1)).alias("n"))
@@ -74,9 +78,7 @@ class RunningWordCount:
         return _trigger(writer, processing_time).start()
 
     def current(self) -> DataFrame:
-        updates = self.spark.read.parquet(self.updates)
-        latest = updates.groupBy("word").agg(F.max_by("n", "batch_id").alias("n"))
-        return latest.select("word", F.col("n").cast("bigint").alias("n"))
+        return self._latest(self.updates.rows()).select("word", "n")
 
 
 def message_stream_word_count(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -105,7 +107,7 @@ def start_preview(stream: DataFrame, out_path: str, checkpoint: str, order: list
     return _trigger(writer, processing_time).start()
 
 
-def stream_preview(spark: SparkSession, data_dir: str, root: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_preview(spark: SparkSession, data_dir: str, root: str | None = None, max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """First ten messages (by topic, partition, offset) of every micro-batch of the message stream."""
     base = (root or fresh_folder(spark, "preview")).rstrip("/")
     stream = decoded(stream_table(spark, data_dir, "topic_messages", max_files_per_trigger)).select(*IDENTITY, "key", "value")
