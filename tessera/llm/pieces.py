@@ -15,6 +15,7 @@ import hashlib
 import os
 import re
 from array import array
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -27,12 +28,10 @@ from tessera.llm.words import chunks
 from tessera.sources.tables import read_table
 
 SPACE = "▁"
-#: Encoded words that a task remembers.
-REMEMBERED = 1_000_000
+#: Encoded words, characters in them and pairs of pieces that a task remembers.
+REMEMBERED, REMEMBERED_CHARS, REMEMBERED_PAIRS = 200_000, 1 << 23, 500_000
 #: Characters of text that are cut into words at a time.
 TEXT_CHARS = 1 << 20
-#: Positions of a long word between those whose best paths are found first, which bounds the recursion.
-DEPTH = 200
 
 
 class Model(NamedTuple):
@@ -88,6 +87,14 @@ class Lattice:
             cls.kept = cls(model)
         return cls.kept
 
+    def forget(self, everything: bool = False) -> None:
+        """Drops what was found so far if it takes much memory, or in any case."""
+        if everything or len(self.ids) > REMEMBERED or sum(map(len, self.ids)) > REMEMBERED_CHARS:
+            self.ids.clear()
+        if everything or len(self.stable) > REMEMBERED_PAIRS:
+            self.stable.clear()
+            self.grown.clear()
+
     def _growth(self, piece: str) -> tuple[list, list] | None:
         """How the first and the last part of ``piece`` grow while it is merged, best score first and then from the left.
 
@@ -144,15 +151,9 @@ class Lattice:
         self.stable[left, right] = weight
         return weight
 
-    def _last(self, text: str, end: int, last: list[str | None]) -> str:
-        """The piece, or character without one, on the best arc that ends at ``end``.
-
-        ``last`` remembers those found so far by where they end; the longest
-        piece mostly fits, so that few other positions are looked at.
-        """
-        if last[end] is not None:
-            return last[end]
-        arcs, start, endings, stable = [text[end - 1]], end - 2, self.endings, self.stable
+    def _arcs(self, text: str, end: int) -> list[str]:
+        """The pieces that end at ``end``, the longest last, after the single character."""
+        arcs, start, endings = [text[end - 1]], end - 2, self.endings
         while start >= 0:
             piece = text[start:end]
             whole = endings.get(piece)
@@ -161,16 +162,34 @@ class Lattice:
             if whole:
                 arcs.append(piece)
             start -= 1
-        for piece in reversed(arcs):
-            place = end - len(piece)
-            left = last[place]
+        return arcs
+
+    def _last(self, text: str, end: int, last: list[str | None]) -> str:
+        """The piece, or character without one, on the best arc that ends at ``end``.
+
+        ``last`` remembers those found so far by where they end; the longest
+        piece mostly fits, so that few other positions are looked at. Places
+        whose own best arc has to be found first wait in a list, so a word may
+        have any length.
+        """
+        waiting, stable = [(end, self._arcs(text, end))], self.stable
+        while waiting:
+            place, arcs = waiting[-1]
+            if not arcs:
+                raise ValueError(f"no path through {text!r}")
+            piece = arcs[-1]
+            start = place - len(piece)
+            left = last[start]
             if left is None:
-                left = self._last(text, place, last)
+                waiting.append((start, self._arcs(text, start)))
+                continue
             weight = stable.get((left, piece))
             if (self._weight(left, piece) if weight is None else weight) == 0:
-                last[end] = piece
-                return piece
-        raise ValueError(f"no path through {text!r}")
+                last[place] = piece
+                waiting.pop()
+            else:
+                arcs.pop()
+        return last[end]
 
     def _cut(self, word: str) -> int:
         """The last of the places near the end of ``word`` that no piece runs over, else its length."""
@@ -201,8 +220,6 @@ class Lattice:
                     break
                 same += 1
             last[same + 1 :] = [None] * (len(text) - same)
-            for end in range(DEPTH, len(text), DEPTH):
-                self._last(text, end, last)
             ids, end = [], len(text)
             while end:
                 piece = last[end] or self._last(text, end, last)
@@ -218,25 +235,34 @@ class Lattice:
 
 
 def encode(text: Column, model: Model) -> Column:
-    """Piece ids of a text column as an array of integers; a null or empty text has none."""
+    """Piece ids of a text column as an array of integers; a null or empty text has none.
+
+    A space mark in the text counts as a space.
+    """
     unmerged = [c for c in "\n\t\r" if not any(c in p and len(p) > 1 for p in model.pieces)]
     breaks = "".join(map(re.escape, unmerged))
     words = re.compile(rf" *[^ {breaks}]+| +|[{breaks}]" if breaks else r" *[^ ]+| +")
 
-    @F.arrow_udf("array<int>")
-    def encoded(column: pa.Array) -> pa.Array:
-        lattice = Lattice.of(model)
+    def ids_of(lattice: Lattice, column: pa.Array) -> pa.Array:
         front, texts, blobs = " " if model.prefix else "", column.to_pylist(), []
         texts = [t or "" for t in texts]
         for low, high in chunks(texts, TEXT_CHARS):
-            split = [words.findall(front + t) if t else [] for t in texts[low:high]]
-            if len(lattice.ids) > REMEMBERED:
-                lattice.ids.clear()
+            split = [words.findall(front + t.replace(SPACE, " ")) if t else [] for t in texts[low:high]]
+            lattice.forget()
             lattice.compose({word for part in split for word in part})
             blobs += [b"".join(map(lattice.ids.__getitem__, part)) for part in split]
         offsets = np.cumsum([0, *(len(b) // 4 for b in blobs)])
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(blobs), np.int32)))
 
+    @F.arrow_udf("array<int>")
+    def encoded(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        lattice = Lattice.of(model)
+        try:
+            for column in columns:
+                yield ids_of(lattice, column)
+        finally:  # the worker process may go on with other work
+            lattice.forget(everything=True)
+
     return encoded.asNondeterministic()(text)
 
 
