@@ -10,6 +10,8 @@ like any other text.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,9 +22,11 @@ from tessera.llm.words import ALPHANUMERIC_LOWER, chunks, hash_words, owners
 from tessera.sources.tables import read_table
 
 WINDOW = 13
-SHARD_BYTES = 2 << 20
-#: Characters of benchmark text that are looked up at a time.
+SHARD_BYTES = 1 << 19
+#: Characters of benchmark text that are looked up at a time, which bounds what is sent to every task.
 BLOCK_CHARS = 4_000_000
+#: Places of rarest terms that are followed up at a time.
+PLACES_AT_ONCE = 500_000
 #: Rarest terms of an item, most of which must stand close together for a proximity match, and how close beyond its length.
 NEAR_TERMS, NEAR_SLACK = 6, 20
 INDEX = "terms binary, counts binary, places binary, doc_ids array<bigint>, n_words array<int>"
@@ -93,7 +97,13 @@ class Shard:
         known = np.flatnonzero((terms >= 0).all(axis=1))
         if not len(known):
             return known, known
-        terms = terms[known]
+        followed = np.cumsum(self.counts[terms[known]].min(axis=1)) // PLACES_AT_ONCE
+        parts = np.split(known, np.flatnonzero(np.diff(followed)) + 1)
+        found = [self._occurrences(terms[part]) for part in parts]
+        return np.concatenate([part[row] for part, (row, _) in zip(parts, found)]), np.concatenate([start for _, start in found])
+
+    def _occurrences(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """As ``phrases``, for rows of term numbers."""
         order, row, place = self._rarest_first(terms)
         start = place - order[row, 0]
         for rank in range(1, terms.shape[1]):
@@ -101,7 +111,7 @@ class Shard:
             at = np.minimum(np.searchsorted(self.postings, wanted), len(self.postings) - 1)
             found = (self.postings[at] == wanted) & (start >= 0)
             row, start = row[found], start[found]
-        return known[row], start
+        return row, start
 
     def together(self, groups: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(group, place) where more than half of a row of ``groups`` stand within ``reach`` words of one of them.
@@ -132,9 +142,18 @@ class Shard:
         return np.searchsorted(self.begins, places, side="right") - 1
 
 
-def _search(shard: Shard, n_words: np.ndarray, ids: list[str], texts: list[bytes], rare: list[list[int]]) -> tuple[list, list, list]:
+class Items:
+    """Benchmark items ready to be looked up: their words, and the rare ones among them."""
+
+    def __init__(self, rows: list):
+        self.ids = [r.item_id for r in rows]
+        self.words, self.offsets = hash_words([(r.text or "").encode() for r in rows], ALPHANUMERIC_LOWER)
+        self.rare = [r.rare for r in rows]
+
+
+def _search(shard: Shard, n_words: np.ndarray, wanted: Items) -> tuple[list, list, list]:
     """Per document of a shard: spans of words in phrases of the items, items found exactly, items found nearby."""
-    words, offsets = hash_words(texts, ALPHANUMERIC_LOWER)
+    words, offsets, ids = wanted.words, wanted.offsets, wanted.ids
     lengths = np.diff(offsets)
     spans, items, near = ([set() for _ in n_words] for _ in range(3))
     for size in np.unique(np.minimum(lengths[lengths > 0], WINDOW)):
@@ -146,30 +165,34 @@ def _search(shard: Shard, n_words: np.ndarray, ids: list[str], texts: list[bytes
         for d, p, i in zip(document.tolist(), (place - shard.begins[document]).tolist(), item[phrase].tolist()):
             spans[d].add((p, p + int(size)))
             items[d].add(ids[i])
-    n_rare = np.array([len(r) for r in rare]) * (lengths >= NEAR_TERMS)
+    n_rare = np.array([len(r) for r in wanted.rare]) * (lengths >= NEAR_TERMS)
     for size in np.unique(n_rare[n_rare > 0]):
         chosen = np.flatnonzero(n_rare == size)
-        group, place = shard.together(np.array([rare[i] for i in chosen], np.int64).view(np.uint64), lengths[chosen] + NEAR_SLACK)
+        group, place = shard.together(np.array([wanted.rare[i] for i in chosen], np.int64).view(np.uint64), lengths[chosen] + NEAR_SLACK)
         for d, i in zip(shard.document(place).tolist(), chosen[group].tolist()):
             near[d].add(ids[i])
     return spans, items, near
 
 
-def _matches(
-    terms: pa.Array, counts: pa.Array, places: pa.Array, doc_ids: pa.Array, n_words: pa.Array, item_ids: pa.Array, texts: pa.Array, rare: pa.Array
-) -> pa.Array:
-    rows = []
-    for t, c, p, d, n, i, x, r in zip(*(col.to_pylist() for col in (terms, counts, places, doc_ids, n_words, item_ids, texts, rare))):
-        sizes = np.array(n, np.int64)
-        found = _search(Shard(t, c, p, sizes), sizes, i, [(y or "").encode() for y in x], r)
-        rows.append([
-            {"doc_id": a, "n_words": b, "spans": [{"start": s, "end": e} for s, e in sorted(w)], "items": sorted(y), "near": sorted(z - y)}
-            for a, b, w, y, z in zip(d, n, *found)
-        ])
+def matches(wanted: Items) -> Column:
+    """For a row of the index, what ``wanted`` has in common with each of its documents."""
     span = pa.struct([("start", pa.int32()), ("end", pa.int32())])
     names = pa.list_(pa.string())
     kind = pa.struct([("doc_id", pa.int64()), ("n_words", pa.int64()), ("spans", pa.list_(span)), ("items", names), ("near", names)])
-    return pa.array(rows, pa.list_(kind))
+
+    @F.arrow_udf(MATCHES)
+    def found(terms: pa.Array, counts: pa.Array, places: pa.Array, doc_ids: pa.Array, n_words: pa.Array) -> pa.Array:
+        shards = [pa.array([], pa.list_(kind))]
+        for *lists, ids, sizes in zip(terms, counts, places, doc_ids, n_words):
+            sizes = sizes.values.to_numpy().astype(np.int64)
+            each = _search(Shard(*(x.as_buffer() for x in lists), sizes), sizes, wanted)
+            shards.append(pa.array([[
+                {"doc_id": a, "n_words": b, "spans": [{"start": s, "end": e} for s, e in sorted(w)], "items": sorted(y), "near": sorted(z - y)}
+                for a, b, w, y, z in zip(ids.as_py(), sizes.tolist(), *each)
+            ]], pa.list_(kind)))
+        return pa.concat_arrays(shards)
+
+    return found(*(c.split()[0] for c in INDEX.split(", ")))
 
 
 def _covered_words(spans: Column) -> Column:
@@ -210,14 +233,16 @@ def find_items(index: DataFrame, items: DataFrame) -> DataFrame:
     items (those with such windows) and near (those most of whose rarest words
     stand close together, but without an exact window). A window is 13 consecutive
     words of an item; a shorter item is one window, one without words none.
-    Items are searched in blocks, so that their number is not limited.
+    Items are searched in blocks of bounded size, each sent to all tasks, so
+    that their number is not limited.
     """
     sized = items.select(F.col("item_id").cast("string"), "text").where("item_id is not null")
     blocks = 1 + (sized.agg(F.sum(F.length("text"))).first()[0] or 0) // BLOCK_CHARS
-    packed = with_rare_terms(index, sized).groupBy((F.xxhash64("item_id") % blocks).alias("block")).agg(F.collect_list(F.struct("item_id", F.coalesce("text", F.lit("")).alias("text"), "rare")).alias("block_items"))
-    some = F.coalesce("block_items", F.array().cast("array<struct<item_id:string,text:string,rare:array<bigint>>>"))
-    pairs = index.withColumn("shard", F.monotonically_increasing_id()).join(packed, F.lit(True), "left")
-    found = pairs.select("shard", F.posexplode(F.arrow_udf(_matches, MATCHES)(*(F.col(c.split()[0]) for c in INDEX.split(", ")), some["item_id"], some["text"], some["rare"])).alias("place", "m"))
+    rare = stored(with_rare_terms(index, sized).withColumn("block", F.pmod(F.xxhash64("item_id"), F.lit(blocks))), "items")
+    shards = index.withColumn("shard", F.monotonically_increasing_id())
+    found = reduce(DataFrame.union, (
+        shards.select("shard", F.posexplode(matches(Items(rare.where(F.col("block") == block).collect()))).alias("place", "m")) for block in range(blocks)
+    ))
     merged = found.groupBy("shard", "place").agg(
         F.any_value("m.doc_id").alias("doc_id"),
         F.any_value("m.n_words").alias("n_words"),

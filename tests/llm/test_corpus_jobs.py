@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import io
 import random
+import re
 import zipfile
 from collections import Counter
 
@@ -181,3 +182,33 @@ def test_url_rules(spark):
     got = {r.page_id: r for r in urls.judge_urls(spark.createDataFrame(pages, "page_id long, url string")).collect()}
     assert [got[i].verdict for i in (1, 2, 3, 4, 5, 7)] == ["block", "block", "block", "allow", "allow", "allow"]
     assert got[1].host == "a.example.org" and got[1].rule == "example.org/es/" and got[2].path == "/de/1" and got[3].rule is None and got[6].rule is None
+
+
+def test_very_long_words_and_space_marks_equal_the_library(spark):
+    texts = ["a" * 20_000, "z" * 5_000, "ab" * 9_000 + " z", "▁", "a▁b", "▁▁ x ▁", "a\n▁b"]
+    model = sentencepiece.SentencePieceProcessor(model_file=pieces.default_model())
+    for row in pieces.encode_documents(spark.createDataFrame([(t,) for t in texts], "text string")).collect():
+        assert row.token_ids == model.encode(row.text), row.text[:20]
+
+
+@pytest.mark.parametrize("at_once", [1, contamination.PLACES_AT_ONCE])
+def test_benchmark_windows_against_all_windows(spark, documents, monkeypatch, at_once):
+    """Every window of every item is compared with every place of every text, in one block and in several."""
+    monkeypatch.setattr(contamination, "PLACES_AT_ONCE", at_once)
+    monkeypatch.setattr(contamination, "BLOCK_CHARS", 200 * at_once)
+    words = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", "".join(c.lower() if c.isascii() else c for c in t or ""))
+    items = {"b": PASSAGE, "a": TEXTS[10][50:300], "c": "One", "d": None, "e": "no such words", "f": TEXTS[11]}
+    windows = {k: {tuple(w[i : i + 13]) for i in range(max(1, len(w) - 12))} for k, t in items.items() if (w := words(t))}
+    want = {}
+    for i, text in enumerate(TEXTS):
+        w, hit, found = words(text), set(), set()
+        for name, own in windows.items():
+            for window in own:
+                for at in range(len(w) - len(window) + 1):
+                    if tuple(w[at : at + len(window)]) == window:
+                        hit.update(range(at, at + len(window)))
+                        found.add(name)
+        want[i] = (len(w), len(hit), sorted(found))
+    rows = spark.createDataFrame(list(items.items()), "item_id string, text string")
+    got = contamination.find_items(contamination.build_index(documents), rows).collect()
+    assert {r.doc_id: (r.n_words, r.n_hit, r.items) for r in got} == want and len(got) == len(TEXTS)
