@@ -6,7 +6,7 @@ values drawn by the set's elements: registers of two sketches merge by their
 maximum, and agree about as often as the sets overlap. Bands of registers find
 candidates, the joint likelihood of both sketches drops those that cannot be
 similar enough, and the full sets confirm the rest. Where many documents share
-a band, those not yet grouped together also meet by their rarest shingles.
+a band and are not one group yet, they also meet by their rarest shingles.
 """
 
 from __future__ import annotations
@@ -207,23 +207,24 @@ def confirmed(pairs: DataFrame, classes: DataFrame, documents: DataFrame, size:
 
 
 def candidates(classes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Pairs (a, b), a < b, of documents in ``classes`` (doc_id, bands) that may be similar, and the doc_id of those in crowded buckets.
+    """Pairs (a, b), a < b, of documents in ``classes`` (doc_id, bands) that may be similar, and (key, doc_id) of crowded buckets.
 
     Every document of a bucket is paired with its smallest and its largest
     one only, so that the pairs grow with the rows and not with their square.
     In a bucket that many dissimilar documents share, for a common passage,
     two similar ones may never meet its ends. The documents of buckets with
     more than two are therefore also compared in buckets of two bands each,
-    which joins most groups; ``pairs_by_rare_shingles`` finds what is left.
+    which joins most groups; ``pairs_by_rare_shingles`` finds what is left
+    in the buckets that are not one group by then.
     """
     keys = classes.select("doc_id", F.explode("bands").alias("key")).repartition("key")
     ends = keys.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("n")).where("n > 1")
-    shared = stored(keys.join(ends, "key").select("doc_id", "first", "last", "n"), "shared-bands")
+    shared = stored(keys.join(ends, "key").select("key", "doc_id", "first", "last", "n"), "shared-bands")
     direct = shared.select(F.col("first").alias("a"), F.col("doc_id").alias("b")).union(shared.select("doc_id", "last"))
     turned = lambda by: F.concat(F.slice("bands", by + 1, BANDS), F.slice("bands", 1, by))
     joint = F.concat(*(F.zip_with("bands", turned(by), lambda x, y: F.xxhash64(x, y)) for by in (1, 2)))
-    crowded = shared.where("n > 2").select("doc_id").distinct()
-    keys = classes.join(crowded, "doc_id", "left_semi").select("doc_id", F.explode(joint).alias("key")).repartition("key")
+    crowded = shared.where("n > 2").select("key", "doc_id")
+    keys = classes.join(crowded.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", F.explode(joint).alias("key")).repartition("key")
     least = keys.groupBy("key").agg(F.min("doc_id").alias("a"), F.count("*").alias("n")).where("n > 1")
     return direct.union(keys.join(least, "key").select("a", F.col("doc_id").alias("b"))).where("a < b").distinct(), crowded
 
@@ -291,12 +292,10 @@ def near_duplicates(documents: DataFrame, size: int = 5, similarity: int = 80) -
     )
     pairs, crowded = candidates(classes)
     placed = components(confirmed(pairs, classes, documents, size, similarity))
-    members = stored(
-        classes.join(crowded, "doc_id", "left_semi")
-        .join(placed.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-        .select("doc_id", "n", F.coalesce("component", "doc_id").alias("component")),
-        "crowded-documents",
-    )
+    crowded = crowded.join(placed.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    mixed = crowded.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least <> most")
+    members = crowded.join(mixed, "key", "left_semi").select("doc_id", "component").distinct()
+    members = stored(members.join(classes.select("doc_id", "n"), "doc_id"), "crowded-documents")
     others = confirmed(pairs_by_rare_shingles(documents, members, size, similarity), classes, documents, size, similarity)
     placed = components(placed.select(F.col("node").alias("a"), F.col("component").alias("b")).where("a <> b").union(others))
     named = classes.join(placed.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
