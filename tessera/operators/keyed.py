@@ -12,20 +12,24 @@ partial aggregation, so a hot key is reduced before any shuffle. Operators
 that need the state at an earlier point (insert-if-absent, renames) use the
 skew-safe ``latest_before`` helper, and positional results (lists, ranks)
 use ``positions_within``; neither ever sends a whole key to one task. The
-one exception is replaying a list that has positional edits, which is
-sequential by nature (see ``edited_lists``).
+one exception is a list with both positional edits and removals, which is
+replayed in order (see ``edited_lists``).
 """
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Iterable, Iterator
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.functions.batches import in_batches, rows_of
 from tessera.functions.text import glob_to_regex, parse_decimal
-from tessera.operators.ordering import latest_before, positions_within
+from tessera.operators.ordering import latest_before, positions_within, running_sums
+from tessera.session import cut_lineage
 
 STRING_COMMANDS = ["SET", "SETNX", "DEL", "APPEND", "INCRBY", "EXPIRE", "PERSIST", "RENAME"]
 
@@ -363,29 +367,76 @@ def _replay_lists(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.RecordBatch.from_arrays([pa.array(out_keys), pa.array(out_pos, pa.int32()), pa.array(out_values)], schema=schema)
 
 
+def _left_after_removals(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Elements (key, place, value) that removals leave, from commands sorted by key, value and seq.
+
+    Only the places of one value in one list are held at a time.
+    """
+
+    def left() -> Iterator[tuple]:
+        for (key, value), commands in groupby(rows_of(batches), key=lambda row: row[:2]):
+            places: deque = deque()
+            for _, _, op, place, count in commands:
+                if op == "LPUSH":
+                    places.appendleft(place)
+                elif op == "RPUSH":
+                    places.append(place)
+                elif abs(count) >= len(places) or not count:
+                    places.clear()
+                else:
+                    for _ in range(abs(count)):
+                        places.popleft() if count > 0 else places.pop()
+            yield from ((key, place, value) for place in places)
+
+    return in_batches(left(), pa.schema([("key", pa.string()), ("place", pa.int64()), ("value", pa.string())]))
+
+
 def edited_lists(log: DataFrame) -> DataFrame:
     """Final lists after pushes, LSET by index and LREM by count and value.
 
-    Lists with only pushes take the distributed ``ordered_lists`` path. Lists
-    with LSET or LREM are replayed in ``seq`` order, because each edit
-    depends on the positions and values that earlier edits left behind:
-    their commands are hash-partitioned by key over all cores, sorted by key
-    and seq within each partition, and every list of a partition is replayed
-    in one streaming Arrow pass.
+    Every pushed element has a fixed place: 0, 1, ... to the tail and -1, -2,
+    ... to the head. Without removals an index means the place that follows
+    from the pushes so far, so the last write to each place wins. Without
+    LSET, elements of different values never affect each other, so removals
+    are worked out per list and value. Both spread a busy list over many
+    tasks. Only lists with LSET and LREM are replayed whole, each in one task.
     """
-    cmds = once(_ops(log, ["LPUSH", "RPUSH", "LSET", "LREM"])).select("seq", "key", "op", "value", "amount")
-    edited = cmds.where(F.col("op").isin("LSET", "LREM")).select("key").distinct()
-    pushes = cmds.where(F.col("op").isin("LPUSH", "RPUSH") & F.col("value").isNotNull())
-    plain = ordered_lists(pushes.join(edited, "key", "left_anti").select("seq", "key", "op", "value"))
-    cores = log.sparkSession.sparkContext.defaultParallelism
-    to_replay = (
-        cmds.join(edited, "key", "left_semi")
-        .repartition(cores, "key")
+    index = F.col("amount").try_cast("bigint")
+    edits = F.col("op").isin("LSET", "LREM")
+    usable = F.col("value").isNotNull() & (~edits | index.isNotNull())
+    cmds = once(_ops(log, ["LPUSH", "RPUSH", "LSET", "LREM"]).where(usable)).select("seq", "key", "op", "value", index.alias("amount"))
+    kinds = cmds.groupBy("key").agg(
+        F.max(F.col("op") == "LSET").alias("set"), F.max(F.col("op") == "LREM").alias("removed"), F.count_if(F.col("op") == "LPUSH").alias("heads")
+    )
+    cmds = cut_lineage(cmds.join(kinds, "key"))
+    both = F.col("set") & F.col("removed")
+    placed = running_sums(cmds.where(~both), ["key"], ["seq"], {"before": F.col("op") == "LPUSH", "after": F.col("op") == "RPUSH"})
+    amount, size = F.col("amount"), F.col("before") + F.col("after")
+    place = (
+        F.when(F.col("op") == "LPUSH", -F.col("before") - 1)
+        .when(F.col("op") == "RPUSH", F.col("after"))
+        .when((F.col("op") == "LSET") & (amount >= 0) & (amount < size), amount - F.col("before"))
+        .when((F.col("op") == "LSET") & (amount < 0) & (amount >= -size), amount + F.col("after"))
+    )
+    placed = placed.withColumn("place", place)
+    written = placed.where(~F.col("removed") & F.col("place").isNotNull()).groupBy("key", "heads", "place").agg(F.max_by("value", "seq").alias("value"))
+    left = (
+        placed.where("removed")
+        .repartition("key", "value")
+        .sortWithinPartitions("key", "value", "seq")
+        .select("key", "value", "op", "place", "amount")
+        .mapInArrow(_left_after_removals, "key string, place long, value string")
+    )
+    replayed = (
+        cmds.where(both)
+        .repartition("key")
         .sortWithinPartitions("key", "seq")
         .select("key", "op", "value", "amount")
+        .mapInArrow(_replay_lists, LIST_EDIT_SCHEMA)
     )
-    replayed = to_replay.mapInArrow(_replay_lists, LIST_EDIT_SCHEMA)
-    return plain.select("key", "pos", "value").unionByName(replayed)
+    whole = written.select("key", (F.col("place") + F.col("heads")).cast("int").alias("pos"), "value")
+    shortened = positions_within(left, ["key"], ["place"]).select("key", F.col("pos").cast("int").alias("pos"), "value")
+    return whole.unionByName(shortened).unionByName(replayed)
 
 
 def list_slice(lists: DataFrame, start: int, stop: int) -> DataFrame:

@@ -121,6 +121,20 @@ def run_starts(
     return found.withColumn(name, F.when(F.col("_begins"), F.struct(*order_cols)).otherwise(F.col("_start"))).drop("_begins", "_start", _BUCKET)
 
 
+def running_sums(df: DataFrame, group_cols: list[str], order_cols: list[Column | str], sums: dict[str, Column], buckets: int | None = None) -> DataFrame:
+    """Adds, per name in ``sums``, the sum of that column over all earlier rows of the group, 0 for the first."""
+    part = [*group_cols, _BUCKET]
+    rows = range_buckets(df.withColumns({f"_each_{name}": column.cast("long") for name, column in sums.items()}), group_cols, order_cols, buckets)
+    here = Window.partitionBy(*part).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*group_cols).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    totals = rows.groupBy(*part).agg(*[F.sum(f"_each_{name}").alias(f"_all_{name}") for name in sums])
+    before = totals.select(*part, *[F.sum(f"_all_{name}").over(earlier).alias(f"_before_{name}") for name in sums])
+    zero = F.lit(0).cast("long")
+    within = rows.withColumns({f"_here_{name}": F.coalesce(F.sum(f"_each_{name}").over(here), zero) for name in sums}).join(before, part)
+    out = within.withColumns({name: F.col(f"_here_{name}") + F.coalesce(f"_before_{name}", zero) for name in sums})
+    return out.drop(_BUCKET, *[f"_{kind}_{name}" for kind in ("each", "here", "before") for name in sums])
+
+
 def previous_within(
     df: DataFrame,
     group_cols: list[str],

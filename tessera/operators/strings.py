@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.functions.batches import in_batches, rows_of
 from tessera.operators.keyed import normalized, once
 from tessera.operators.ordering import latest_before, range_buckets
 
@@ -107,29 +108,11 @@ def _placed(writes: DataFrame) -> DataFrame:
     )
 
 
-def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-    for batch in batches:
-        yield from zip(*(column.to_pylist() for column in batch.columns))
-
-
-def _in_batches(rows: Iterable[tuple], schema: pa.Schema, limit: int = 4 << 20) -> Iterator[pa.RecordBatch]:
-    """Batches of ``rows``, whose last column holds bytes, of about ``limit`` bytes each."""
-    held, size = [], 0
-    for row in rows:
-        held.append(row)
-        size += len(row[-1]) + 100
-        if size > limit:
-            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*held), schema)], schema=schema)
-            held, size = [], 0
-    if held:
-        yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*held), schema)], schema=schema)
-
-
 def _overlaid(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Lays the writes (key, page, stretch, at, text) of every stretch over each other; returns the bytes written, run by run."""
 
     def runs() -> Iterator[tuple]:
-        for group, writes in groupby(_rows(batches), key=lambda row: row[:3]):
+        for group, writes in groupby(rows_of(batches), key=lambda row: row[:3]):
             data, written = bytearray(), bytearray()
             for *_, at, text in writes:
                 for held in (data, written):
@@ -139,14 +122,14 @@ def _overlaid(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield from ((*group, low, bytes(data[low:high])) for low, high in found)
 
     kinds = [("key", pa.string()), ("page", pa.int64()), ("stretch", pa.int64()), ("at", pa.int64()), ("text", pa.binary())]
-    return _in_batches(runs(), pa.schema(kinds))
+    return in_batches(runs(), pa.schema(kinds))
 
 
 def _assembled(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One value per key from its runs in order, with zero bytes where nothing was written."""
 
     def values() -> Iterator[tuple]:
-        for key, runs in groupby(_rows(batches), key=lambda row: row[0]):
+        for key, runs in groupby(rows_of(batches), key=lambda row: row[0]):
             value = bytearray()
             for _, page, _, at, text in runs:
                 at += page * PAGE_BYTES
@@ -155,7 +138,7 @@ def _assembled(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     value[at : at + len(text)] = text
             yield key, bytes(value)
 
-    return _in_batches(values(), pa.schema([("key", pa.string()), ("value", pa.binary())]))
+    return in_batches(values(), pa.schema([("key", pa.string()), ("value", pa.binary())]))
 
 
 def overwritten_values(log: DataFrame) -> DataFrame:
