@@ -136,8 +136,9 @@ def judge(documents: DataFrame, text: str = "text") -> DataFrame:
 
 
 def keep_good(documents: DataFrame) -> DataFrame:
-    """The documents that pass every rule, with their columns unchanged."""
-    return judge(documents).where("_verdict.kept").select(*documents.columns)
+    """The documents that pass every rule, with their columns unchanged, whatever these are called."""
+    packed = documents.select(F.struct("*").alias("document"), "text", "lang", "source")
+    return judge(packed).where("_verdict.kept").select("document.*")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

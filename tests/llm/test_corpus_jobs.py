@@ -94,7 +94,9 @@ def test_item_with_a_replaced_word_is_found_nearby(spark):
 def test_quality(documents):
     judged = {r.doc_id: r for r in quality.judge(documents).select("doc_id", "_counts.*", "_verdict.*").collect()}
     assert judged[9].n_repeat_words == 90 and judged[9].base_failed and not judged[0].kept and judged[10].kept
-    assert quality.keep_good(documents).columns == documents.columns
+    clashing = documents.withColumns({"_counts": F.lit("own"), "_verdict": F.lit(1), "document": F.lit(2)})
+    kept = quality.keep_good(clashing)
+    assert kept.columns == clashing.columns and {r._counts for r in kept.collect()} == {"own"}
 
 
 def test_empty_table(documents):
