@@ -234,10 +234,16 @@ class Lattice:
             known[word] = known[word[:place]] + known[word[place:]]
 
 
+def _spell(ids: np.ndarray, model: Model) -> str:
+    text = b"".join(map(model.spelled.__getitem__, ids.tolist())).decode("utf-8", "replace")
+    return text[1:] if model.prefix and text.startswith(" ") else text
+
+
 def encode(text: Column, model: Model) -> Column:
-    """Piece ids of a text column as an array of integers; a null or empty text has none.
+    """Struct of a text column: ``token_ids``, its piece ids, and ``restored``, whether they spell the text again.
 
-    A space mark in the text counts as a space.
+    A null or empty text has no ids. A space mark in the text counts as a
+    space. Both fields come from one pass, so that a task needs one worker.
     """
     unmerged = [c for c in "\n\t\r" if not any(c in p and len(p) > 1 for p in model.pieces)]
     breaks = "".join(map(re.escape, unmerged))
@@ -252,9 +258,11 @@ def encode(text: Column, model: Model) -> Column:
             lattice.compose({word for part in split for word in part})
             blobs += [b"".join(map(lattice.ids.__getitem__, part)) for part in split]
         offsets = np.cumsum([0, *(len(b) // 4 for b in blobs)])
-        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(blobs), np.int32)))
+        ids = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(blobs), np.int32)))
+        restored = [_spell(np.frombuffer(b, np.int32), model) == t for b, t in zip(blobs, texts)]
+        return pa.StructArray.from_arrays([ids, pa.array(restored, pa.bool_())], ["token_ids", "restored"])
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("struct<token_ids:array<int>,restored:boolean>")
     def encoded(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         lattice = Lattice.of(model)
         try:
@@ -271,13 +279,7 @@ def decode(ids: Column, model: Model) -> Column:
 
     @F.arrow_udf("string")
     def decoded(column: pa.Array) -> pa.Array:
-        def spell(row: pa.Scalar) -> str | None:
-            if not row.is_valid:
-                return None
-            text = b"".join(map(model.spelled.__getitem__, row.values.to_numpy().tolist())).decode("utf-8", "replace")
-            return text[1:] if model.prefix and text.startswith(" ") else text
-
-        return pa.array(map(spell, column), pa.string())
+        return pa.array([_spell(row.values.to_numpy(), model) if row.is_valid else None for row in column], pa.string())
 
     return decoded(ids)
 
@@ -289,10 +291,9 @@ def encode_documents(documents: DataFrame, model_path: str | None = None) -> Dat
     differs after decoding. An input column of one of the new names is replaced.
     """
     model = load_model(model_path or default_model())
-    encoded = documents.withColumn("token_ids", encode(F.col("text"), model))
-    return encoded.withColumn("n_tokens", F.size("token_ids")).withColumn(
-        "restored", decode(F.col("token_ids"), model) == F.coalesce(F.col("text"), F.lit(""))
-    )
+    names = [c for c in documents.columns if c not in ("token_ids", "n_tokens", "restored")]
+    encoded = documents.select(*names, encode(F.col("text"), model).alias("token_ids"))
+    return encoded.select(*names, "token_ids.token_ids", F.size("token_ids.token_ids").alias("n_tokens"), "token_ids.restored")
 
 
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:

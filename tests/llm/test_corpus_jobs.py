@@ -193,6 +193,14 @@ def test_very_long_words_and_space_marks_equal_the_library(spark):
         assert row.token_ids == model.encode(row.text), row.text[:20]
 
 
+def test_ids_spell_the_text(documents):
+    model = pieces.load_model(pieces.default_model())
+    encoded = pieces.encode_documents(documents)
+    assert encoded._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    for row in encoded.select("text", pieces.decode(F.col("token_ids"), model).alias("spelled")).collect():
+        assert row.spelled == (row.text or "")
+
+
 @pytest.mark.parametrize("at_once", [1, contamination.PLACES_AT_ONCE])
 def test_benchmark_windows_against_all_windows(spark, documents, monkeypatch, at_once):
     """Every window of every item is compared with every place of every text, in one block and in several."""
