@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import hashlib
 import io
+import math
 import random
 import re
 import zipfile
+import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -138,10 +141,35 @@ def test_scores_are_probabilities(documents):
     assert {r.doc_id: r.n_tokens for r in scores} == {i: len((t or "").encode().split()) + 1 for i, t in enumerate(TEXTS)}
 
 
+def test_word_count_scores_equal_plain_python(documents):
+    tokens = {i: re.findall(rb"[^\x20\x09-\x0D]+", (t or "").encode().lower()) + [b" end"] for i, t in enumerate(TEXTS)}
+    trained = Counter(w for i, words in tokens.items() if zlib.crc32(str(i).encode()) % 10 for w in words)
+    n, total = sum(trained.values()), 0.1 * (len(trained) + 1)
+    for row in language_model.score_documents(documents).collect():
+        words = tokens[row.doc_id]
+        assert (row.train_tokens, row.n_known) == (n, sum(w in trained for w in words))
+        assert row.base_score == pytest.approx(sum(math.log10((trained[w] + 0.1) / (n + total)) for w in words))
+
+
+@pytest.mark.parametrize("merge_above", [1, language_model.PAIRS])
+def test_probabilities_after_each_ending_sum_to_one(documents, monkeypatch, merge_above):
+    monkeypatch.setattr(language_model, "PAIRS", merge_above)
+    counts = language_model.count_pairs(documents.select("doc_id", "text"), 3).cache()
+    totals = language_model.learn(counts)
+    endings = np.append(np.flatnonzero(totals[0].customers), 65_535)  # the last one was never seen
+    sums, unseen = np.zeros(len(endings)), None
+    for row in counts.collect():
+        chances = language_model.Chances(language_model._unpacked(row.asDict(), np.int64), totals)
+        for place in range(len(chances.words)):
+            sums += chances.after(endings, np.full(len(endings), place))
+        unseen = chances.after(endings, np.full(len(endings), len(chances.words)))
+    assert sums + unseen == pytest.approx(np.ones(len(endings)))
+
+
 def test_scores_do_not_depend_on_the_number_of_tasks(spark):
     """Made-up texts in which every other word is the same; what is left is the noise of sampling."""
     draw, means = random.Random(3), []
-    rows = [(i, " ".join(f"the w{int(draw.paretovariate(0.7)) % 5000}" for _ in range(60))) for i in range(400)]
+    rows = [(i, " ".join(f"the w{int(draw.paretovariate(0.7)) % 5000}" for _ in range(60))) for i in range(4000)]
     before = spark.conf.get("spark.sql.shuffle.partitions")
     for partitions in (1, 12):
         spark.conf.set("spark.sql.shuffle.partitions", partitions)
