@@ -28,6 +28,8 @@ REGISTERS = BANDS * ROWS
 BASE = 1.001
 #: Seven standard deviations of the estimate.
 MARGIN = 0.25
+#: Rows of 64 bits that tell which documents are wanted: at most so many are broadcast, however many documents there are.
+BIT_ROWS = 1 << 19
 SKETCH = "struct<n:bigint,low:bigint,high:bigint,bands:array<bigint>,registers:binary>"
 
 
@@ -181,6 +183,19 @@ def components(edges: DataFrame) -> DataFrame:
     return placed if placed is not None else edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
 
 
+def chosen(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """Rows of ``documents`` whose doc_id is in ``ids``, a table of distinct doc_ids.
+
+    Each id sets one bit by its hash. The bits go to every task and drop most
+    other documents before their texts are shuffled for the exact join.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(64 * BIT_ROWS))
+    split = lambda df: df.withColumn("_row", F.shiftright(place, 6)).withColumn("_bit", F.pmod(place, F.lit(64)).cast("int"))
+    bits = split(ids.select("doc_id")).groupBy("_row").agg(F.expr("bit_or(shiftleft(1L, _bit))").alias("_bits"))
+    likely = split(documents).join(F.broadcast(bits), "_row").where("getbit(_bits, _bit) = 1").select(*documents.columns)
+    return likely.join(ids.select("doc_id"), "doc_id")  # Spark would move a semi join below the bits
+
+
 def confirmed(pairs: DataFrame, classes: DataFrame, documents: DataFrame, size: int, similarity: int) -> DataFrame:
     """The ``pairs`` (a, b) of document ids whose full shingle sets reach ``similarity`` percent."""
     side = lambda end: classes.select(F.col("doc_id").alias(end), F.col("n").alias(f"n_{end}"), F.col("registers").alias(f"r_{end}"))
@@ -194,7 +209,7 @@ def confirmed(pairs: DataFrame, classes: DataFrame, documents: DataFrame, size:
     )
     wanted = likely.select(F.col("a").alias("doc_id")).union(likely.select("b")).distinct()
     sets = stored(
-        documents.join(wanted, "doc_id", "left_semi").select("doc_id", shingle_set(F.col("text"), size).alias("elements")), "shingle-sets"
+        chosen(documents.select("doc_id", "text"), wanted).select("doc_id", shingle_set(F.col("text"), size).alias("elements")), "shingle-sets"
     )
     shared = F.arrow_udf(common_elements, "bigint")("e_a", "e_b")
     return (
@@ -237,9 +252,9 @@ def pairs_by_rare_shingles(documents: DataFrame, members: DataFrame, size: int,
     or equal one in its first ninth. Text that many documents have in common
     comes last and is only looked at where it makes up nearly all of a set.
     """
-    chosen = documents.join(members.select("doc_id"), "doc_id", "left_semi")
+    texts = chosen(documents.select("doc_id", "text"), members)
     elements = F.arrow_udf(lambda sets: pa.array([np.frombuffer(s, np.int64) for s in sets.to_pylist()], pa.list_(pa.int64())), "array<bigint>")
-    shingles = stored(chosen.select("doc_id", F.explode(elements(shingle_set(F.col("text"), size))).alias("shingle")), "shingles")
+    shingles = stored(texts.select("doc_id", F.explode(elements(shingle_set(F.col("text"), size))).alias("shingle")), "shingles")
     held_by = shingles.groupBy("shingle").agg(F.count("*").alias("documents")).where("documents > 1")
     ordered = shingles.join(held_by, "shingle").groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("documents", "shingle"))).alias("common"))
     early = stored(
