@@ -10,7 +10,7 @@ adaptive execution splitting a hot item's partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.binary import double_to_hex, hex_lower
@@ -231,3 +231,44 @@ FROM item_catalog
 WHERE item_id >= 'I000001' AND item_id < 'I000005' AND item_name IS NOT NULL
 ORDER BY item_id LIMIT 3
 """
+
+
+def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Of the customers who first ordered in a given week, how many order again in each later week.
+
+    Orders are counted per customer and week first, so that a customer with
+    very many orders is a few rows. Weeks begin on Monday; orders without a
+    customer or a readable day are left out.
+    """
+    day = parse_order_day(F.col("order_date"))
+    weeks = (
+        read_table(spark, data_dir, ORDERS)
+        .select("customer_id", F.trunc(day, "week").alias("week"))
+        .where("customer_id is not null and week is not null")
+        .groupBy("customer_id", "week")
+        .agg(F.count(F.lit(1)).alias("orders"))
+    )
+    cohorts = (
+        weeks.withColumn("cohort_week", F.min("week").over(Window.partitionBy("customer_id")))
+        .groupBy("cohort_week", (F.date_diff("week", "cohort_week") / 7).cast("int").alias("weeks_later"))
+        .agg(F.count(F.lit(1)).alias("customers"), F.sum("orders").alias("orders"))
+    )
+    size = F.max(F.when(F.col("weeks_later") == 0, F.col("customers"))).over(Window.partitionBy("cohort_week"))
+    return cohorts.select("cohort_week", "weeks_later", size.alias("cohort_size"), "customers", "orders")
+
+
+CUSTOMER_RETENTION_SQL = """
+WITH dated AS (
+  SELECT customer_id, COALESCE(TRY_CAST(TRY_STRPTIME(order_date, '%Y-%m-%d') AS DATE),
+                               TRY_CAST(TRY_STRPTIME(order_date, '%m/%d/%y') AS DATE)) AS order_day
+  FROM order_rows
+), weekly AS (
+  SELECT customer_id, CAST(DATE_TRUNC('week', order_day) AS DATE) AS week
+  FROM dated WHERE customer_id IS NOT NULL AND order_day IS NOT NULL
+), firsts AS (SELECT customer_id, MIN(week) AS cohort_week FROM weekly GROUP BY customer_id),
+sizes AS (SELECT cohort_week, COUNT(*) AS cohort_size FROM firsts GROUP BY cohort_week)
+SELECT cohort_week, CAST((week - cohort_week) / 7 AS INTEGER) AS weeks_later, cohort_size,
+       COUNT(DISTINCT customer_id) AS customers, COUNT(*) AS orders
+FROM weekly JOIN firsts USING (customer_id) JOIN sizes USING (cohort_week)
+GROUP BY ALL
+"""

@@ -15,6 +15,7 @@ CASES = [
     (q.order_daily_revenue, q.ORDER_DAILY_REVENUE_SQL),
     (q.order_rows_to_cells, q.ORDER_ROWS_TO_CELLS_SQL),
     (q.item_names_in_range, q.ITEM_NAMES_IN_RANGE_SQL),
+    (q.customer_retention, q.CUSTOMER_RETENTION_SQL),
 ]
 
 
@@ -39,3 +40,13 @@ def test_item_cells_round_trip(spark, small_dir):
             assert struct.unpack(">d", bytes.fromhex(got[(it.item_id, "PRICE")]))[0] == it.price
         else:
             assert (it.item_id, "PRICE") not in got
+
+
+def test_retention_by_cohort(spark, tmp_path):
+    orders = [
+        ("1", "ann", "2024-03-04"), ("2", "ann", "2024-03-10"), ("3", "ann", "3/18/24"), ("4", "bo", "2024-03-06"),
+        ("5", "cy", "2024-03-11"), ("6", "cy", "no day"), ("7", None, "2024-03-04"), ("8", "di", None),
+    ]
+    spark.createDataFrame(orders, "order_id string, customer_id string, order_date string").write.parquet(f"{tmp_path}/order_rows.parquet")
+    got = {(str(r.cohort_week), *r[1:]) for r in q.customer_retention(spark, str(tmp_path)).collect()}
+    assert got == {("2024-03-04", 0, 2, 2, 3), ("2024-03-04", 2, 2, 1, 1), ("2024-03-11", 0, 1, 1, 1)}
