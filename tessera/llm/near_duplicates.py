@@ -183,22 +183,27 @@ def components(edges: DataFrame) -> DataFrame:
     return placed if placed is not None else edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
 
 
-def chosen(documents: DataFrame, ids: DataFrame) -> DataFrame:
-    """Rows of ``documents`` whose doc_id is in ``ids``, a table of distinct doc_ids.
+def likely_among(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """``rows`` without most of those whose doc_id is not in ``ids``, so that a join behind it shuffles less.
 
-    Each id sets one bit by its hash. The bits go to every task and drop most
-    other documents before their texts are shuffled for the exact join.
+    Each id sets one bit by its hash, and the bits go to every task.
     """
     place = F.pmod(F.xxhash64("doc_id"), F.lit(64 * BIT_ROWS))
     split = lambda df: df.withColumn("_row", F.shiftright(place, 6)).withColumn("_bit", F.pmod(place, F.lit(64)).cast("int"))
     bits = split(ids.select("doc_id")).groupBy("_row").agg(F.expr("bit_or(shiftleft(1L, _bit))").alias("_bits"))
-    likely = split(documents).join(F.broadcast(bits), "_row").where("getbit(_bits, _bit) = 1").select(*documents.columns)
-    return likely.join(ids.select("doc_id"), "doc_id")  # Spark would move a semi join below the bits
+    return split(rows).join(F.broadcast(bits), "_row").where("getbit(_bits, _bit) = 1").select(*rows.columns)
+
+
+def chosen(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """Those of ``rows`` whose doc_id is in ``ids``, a table of distinct doc_ids."""
+    return likely_among(rows, ids).join(ids.select("doc_id"), "doc_id")  # Spark would move a semi join below the bits
 
 
 def confirmed(pairs: DataFrame, classes: DataFrame, documents: DataFrame, size: int, similarity: int) -> DataFrame:
     """The ``pairs`` (a, b) of document ids whose full shingle sets reach ``similarity`` percent."""
-    side = lambda end: classes.select(F.col("doc_id").alias(end), F.col("n").alias(f"n_{end}"), F.col("registers").alias(f"r_{end}"))
+    pairs = stored(pairs, "pairs")
+    paired = likely_among(classes.select("doc_id", "n", "registers"), pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")))
+    side = lambda end: paired.select(F.col("doc_id").alias(end), F.col("n").alias(f"n_{end}"), F.col("registers").alias(f"r_{end}"))
     likely = stored(
         pairs.join(side("a"), "a")
         .join(side("b"), "b")
@@ -238,7 +243,7 @@ def candidates(classes: DataFrame) -> tuple[DataFrame, DataFrame]:
     turned = lambda by: F.concat(F.slice("bands", by + 1, BANDS), F.slice("bands", 1, by))
     joint = F.concat(*(F.zip_with("bands", turned(by), lambda x, y: F.xxhash64(x, y)) for by in (1, 2)))
     crowded = shared.where("n > 2").select("doc_id").distinct()
-    keys = classes.join(crowded, "doc_id", "left_semi").select("doc_id", F.explode(joint).alias("key")).repartition("key")
+    keys = chosen(classes.select("doc_id", "bands"), crowded).select("doc_id", F.explode(joint).alias("key")).repartition("key")
     least = keys.groupBy("key").agg(F.min("doc_id").alias("a"), F.count("*").alias("n")).where("n > 1")
     return direct.union(keys.join(least, "key").select("a", F.col("doc_id").alias("b"))).where("a < b").distinct(), crowded
 
