@@ -36,6 +36,20 @@ def current_cells(cells: DataFrame, coords: list[str] | None = None) -> DataFram
     return newest.select(*coords, F.col("_cur.value").alias("value"), F.col("_cur.version").alias("version"))
 
 
+def changed_cells(cells: DataFrame, since: int, until: int) -> DataFrame:
+    """Cells whose value at version ``until`` is not the one at ``since``, with ``old_value`` (null if absent then), ``value`` and ``version``.
+
+    Both states come from one aggregation. A cell that was written again with
+    the same bytes has not changed.
+    """
+    state = F.struct("version", "value")
+    both = cells.where(F.col("version") <= until).groupBy(*CELL_KEY).agg(
+        F.max(F.when(F.col("version") <= since, state)).alias("_old"), F.max(state).alias("_new")
+    )
+    changed = both.where(~F.col("_old.value").eqNullSafe(F.col("_new.value")))
+    return changed.select(*CELL_KEY, F.col("_old.value").alias("old_value"), "_new.value", "_new.version")
+
+
 def key_range(cells: DataFrame, start: str | None, stop: str | None, key: str = "row_key") -> DataFrame:
     """Rows with ``start <= key < stop`` in UTF-8 byte order; ``None`` leaves a side open."""
     cond = F.lit(True)

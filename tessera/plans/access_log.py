@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 
 from tessera.functions.text import field, parse_long, strip_ascii_space
 from tessera.operators.cells import CellStore
-from tessera.operators.ordering import run_starts
+from tessera.operators.ordering import run_starts, running_sums
 from tessera.session import fresh_folder
 from tessera.sources.tables import keep_rows, read_for_parsing, read_text_lines
 
 LOG = "access_log"
 _DAY_MS = 86_400_000
+_HOUR_MS = 3_600_000
 #: A subscriber who is silent for longer than this begins a new session.
 SESSION_GAP_MS = 30 * 60_000
 #: The calendar repeats after 400 years.
@@ -179,3 +180,31 @@ def import_sessions(spark: SparkSession, folder: str, root: str | None = None) -
     )
     good, quarantine, counts = set_bad_lines_aside(parsed, f"{(root or fresh_folder(spark, 'sessions')).rstrip('/')}/parsed")
     return sessions(good), quarantine, counts
+
+
+def peak_load(sessions: DataFrame) -> DataFrame:
+    """(hour_ms, peak, peak_ms) of every hour with an open session in ``sessions`` (started_ms, ended_ms).
+
+    ``peak`` is the greatest number of sessions open at one millisecond of the
+    hour and ``peak_ms`` the first at which it is reached; a session's last
+    millisecond still counts. The number open can only rise where a session
+    starts, and each hour begins with those still open. An hour that begins
+    before the first 64-bit instant is named null.
+    """
+    hour = lambda ms: F.try_subtract(ms, F.pmod(ms, F.lit(_HOUR_MS)))
+    event = lambda ms, opened, closed: F.struct(ms.alias("ms"), F.lit(opened).alias("opened"), F.lit(closed).alias("closed"))
+    started, ended = F.col("started_ms"), F.col("ended_ms")
+    later_hours = F.filter(F.sequence(hour(started), hour(ended), F.lit(_HOUR_MS)), lambda ms: ms > started)
+    carried = F.coalesce(F.transform(later_hours, lambda ms: event(ms, 0, 0)), F.array())
+    events = sessions.select(F.inline(F.concat(F.array(event(started, 1, 0), event(ended, 0, 1)), carried)))
+    moments = events.groupBy("ms").agg(F.sum("opened").alias("opened"), F.sum("closed").alias("closed"))
+    levels = running_sums(moments, [], ["ms"], {"before": F.col("opened") - F.col("closed")})
+    level = F.col("before") + F.col("opened")
+    highest = levels.groupBy(hour(F.col("ms")).alias("hour_ms")).agg(F.min(F.struct((-level).alias("level"), "ms")).alias("top"))
+    return highest.select("hour_ms", (-F.col("top.level")).alias("peak"), F.col("top.ms").alias("peak_ms"))
+
+
+def subscriber_peak_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Greatest number of subscribers browsing at the same moment in each hour, and when it was reached."""
+    good = good_access_lines(read_for_parsing(spark, data_dir, LOG))
+    return peak_load(sessions(good.select(field("_f", 1).alias("subscriber"), "epoch_ms", field("_f", 3).alias("host"))))

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from tessera.functions.dates import parse_timestamp_ntz
 from tessera.functions.digest import row_digest
 from tessera.operators.cells import rows_to_cells
-from tessera.session import fresh_folder
+from tessera.operators.quantiles import percentile_rank, values_at_ranks
+from tessera.session import cut_lineage, fresh_folder
 from tessera.sources.tables import read_table, table_path
 
 LOG = "interface_log"
@@ -216,3 +217,37 @@ FROM (SELECT dt, datediff('day', CAST(TRY_STRPTIME(query_time, '%Y-%m-%d %H:%M:%
       FROM interface_log) t
 GROUP BY dt
 """
+
+
+def interface_response_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Response times in seconds that half, 95 % and 99 % of the calls keep, per partition day and interface name.
+
+    Verbatim repeats count once. A call is untimed when one of its times is
+    missing or unreadable, or when it ends before it starts.
+    """
+    time = lambda name: parse_timestamp_ntz(F.col(name), "yyyy-MM-dd HH:mm:ss")
+    seconds = (time("bizend_time") - time("query_time")).cast("interval second").cast("bigint")
+    calls = read_table(spark, data_dir, LOG).select(
+        "dt", "interface_name", F.when(seconds >= 0, seconds).alias("seconds"), row_digest(*LOG_COLUMNS).alias("_row")
+    )
+    counts = cut_lineage(calls.distinct().groupBy("dt", "interface_name", "seconds").agg(F.count(F.lit(1)).alias("n")))
+    number = lambda which: F.sum(F.when(which, F.col("n")).otherwise(0))
+    totals = counts.groupBy("dt", "interface_name").agg(
+        number(F.col("seconds").isNotNull()).alias("timed"), number(F.col("seconds").isNull()).alias("untimed"), F.max("seconds").alias("max_s")
+    )
+    kept = values_at_ranks(counts, ["dt", "interface_name"], "seconds", {f"p{p}_s": percentile_rank(p) for p in (50, 95, 99)})
+    same = (totals["dt"] == kept["dt"]) & totals["interface_name"].eqNullSafe(kept["interface_name"])
+    return totals.join(kept, same, "left").select(totals["dt"], totals["interface_name"], "timed", "untimed", "p50_s", "p95_s", "p99_s", "max_s")
+
+
+INTERFACE_RESPONSE_TIMES_SQL = """
+WITH calls AS (
+  SELECT dt, interface_name, datediff('second', TRY_STRPTIME(query_time, '%Y-%m-%d %H:%M:%S'),
+                                      TRY_STRPTIME(bizend_time, '%Y-%m-%d %H:%M:%S')) AS s
+  FROM (SELECT DISTINCT * FROM interface_log) t
+)
+SELECT dt, interface_name, COUNT(*) FILTER (WHERE s >= 0) AS timed, COUNT(*) FILTER (WHERE s IS NULL OR s < 0) AS untimed,
+       quantile_disc(s, 0.5) FILTER (WHERE s >= 0) AS p50_s, quantile_disc(s, 0.95) FILTER (WHERE s >= 0) AS p95_s,
+       quantile_disc(s, 0.99) FILTER (WHERE s >= 0) AS p99_s, MAX(s) FILTER (WHERE s >= 0) AS max_s
+FROM calls GROUP BY dt, interface_name
+"""

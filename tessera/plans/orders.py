@@ -17,6 +17,7 @@ from tessera.functions.binary import double_to_hex, hex_lower
 from tessera.functions.text import strip_control
 from tessera.operators.cells import key_range, rows_to_cells
 from tessera.operators.relational import aggregate_spec
+from tessera.session import cut_lineage
 from tessera.sources.tables import read_table
 
 ORDERS = "order_rows"
@@ -272,3 +273,33 @@ SELECT cohort_week, CAST((week - cohort_week) / 7 AS INTEGER) AS weeks_later, co
 FROM weekly JOIN firsts USING (customer_id) JOIN sizes USING (cohort_week)
 GROUP BY ALL
 """
+
+
+def item_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every pair of items that a customer ordered both of, with its common customers and its lift.
+
+    A lift above 1 tells that the items go together more often than by chance.
+    A customer counts once per item, so the rows before the last count grow
+    with the distinct items of each customer and not with their orders.
+    """
+    used = read_table(spark, data_dir, ORDERS).select("customer_id", "item_id").where("customer_id is not null and item_id is not null")
+    baskets = cut_lineage(used.distinct())
+    everyone = baskets.select("customer_id").distinct().count()
+    buyers = baskets.groupBy("item_id").agg(F.count(F.lit(1)).alias("n"))
+    item = lambda end: baskets.select("customer_id", F.col("item_id").alias(f"item_{end}"))
+    bought_by = lambda end: buyers.select(F.col("item_id").alias(f"item_{end}"), F.col("n").alias(f"customers_{end}"))
+    pairs = item("a").join(item("b"), "customer_id").where("item_a < item_b").groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("customers"))
+    known = pairs.join(bought_by("a"), "item_a").join(bought_by("b"), "item_b")
+    lift = F.col("customers") * F.lit(float(everyone)) / (F.col("customers_a") * F.col("customers_b"))
+    return known.select("item_a", "item_b", "customers", "customers_a", "customers_b", lift.alias("lift"))
+
+
+ITEM_AFFINITY_SQL = """
+WITH b AS (SELECT DISTINCT customer_id, item_id FROM order_rows WHERE customer_id IS NOT NULL AND item_id IS NOT NULL),
+c AS (SELECT item_id, COUNT(*) AS n FROM b GROUP BY item_id),
+p AS (SELECT x.item_id AS item_a, y.item_id AS item_b, COUNT(*) AS customers
+      FROM b x JOIN b y ON x.customer_id = y.customer_id AND x.item_id < y.item_id GROUP BY ALL)
+SELECT item_a, item_b, customers, a.n AS customers_a, z.n AS customers_b,
+       customers * (SELECT COUNT(DISTINCT customer_id) FROM b) / (a.n * z.n) AS lift
+FROM p JOIN c a ON a.item_id = item_a JOIN c z ON z.item_id = item_b
+"""

@@ -23,6 +23,7 @@ from tessera.operators.cells import (
     CellStore,
     TableMapping,
     cells_to_rows,
+    changed_cells,
     current_cells,
     day_key,
     key_range,
@@ -255,3 +256,28 @@ def sensor_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     return every_measure.join(F.broadcast(stats), "measure", "left").select(
         "measure", F.coalesce(F.col("count"), F.lit(0).cast("bigint")).alias("count"), "mean", "stddev", "min", "max"
     )
+
+
+def sensor_cell_changes(spark: SparkSession, data_dir: str, since: int = 1710028800000, until: int = 1710633600000) -> DataFrame:
+    """Cells that appeared or changed between two instants in epoch milliseconds, values as lower-case hex.
+
+    Merged into a copy of the store as it was at ``since``, they give every
+    value that it holds at ``until``.
+    """
+    changed = changed_cells(_cells(spark, data_dir), since, until)
+    return changed.select(
+        "row_key", "family", "qualifier", hex_lower("old_value").alias("old_value_hex"), hex_lower("value").alias("value_hex"), "version"
+    )
+
+
+SENSOR_CELL_CHANGES_SQL = """
+WITH ranked AS (
+  SELECT *, version <= 1710028800000 AS early,
+         ROW_NUMBER() OVER (PARTITION BY row_key, family, qualifier ORDER BY version DESC, hex(value) DESC) AS newest,
+         ROW_NUMBER() OVER (PARTITION BY row_key, family, qualifier, version <= 1710028800000 ORDER BY version DESC, hex(value) DESC) AS newest_of_age
+  FROM sensor_cells WHERE version <= 1710633600000
+), before AS (SELECT * FROM ranked WHERE early AND newest_of_age = 1)
+SELECT n.row_key, n.family, n.qualifier, lower(hex(o.value)) AS old_value_hex, lower(hex(n.value)) AS value_hex, n.version
+FROM ranked n LEFT JOIN before o USING (row_key, family, qualifier)
+WHERE n.newest = 1 AND o.value IS DISTINCT FROM n.value
+"""

@@ -10,17 +10,20 @@ a reason instead of failing the job. Replayed and late lines are kept.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.text import field, parse_decimal, strip_control
 from tessera.operators.ordering import global_row_numbers
-from tessera.session import fresh_folder
+from tessera.operators.quantiles import medians
+from tessera.session import cut_lineage, fresh_folder
 from tessera.sources.tables import keep_rows, read_for_parsing
 
 LINES = "sensor_lines"
 MEASURES = ["hz", "disp", "flo", "sedPPM", "psi", "chlPPM"]
 LOW_PSI = 5.0
+#: Three standard deviations of normally distributed readings, in median distances from the median.
+FAR_IN_MEDIAN_DISTANCES = 4.4478
 READING_COLUMNS = ["line_id", "resid", "date", "time", "reading_time", *MEASURES]
 
 _TIME_PATTERN = r"^([01]?[0-9]|2[0-3]):([0-5][0-9])$"
@@ -202,3 +205,46 @@ def sensor_conflicting_readings(spark: SparkSession, data_dir: str) -> DataFrame
         F.sum("c").cast("bigint").alias("readings"), F.count(F.lit(1)).alias("variants")
     )
     return per_key.where(F.col("variants") >= 2)
+
+
+def _finite_psi(readings: DataFrame) -> DataFrame:
+    return readings.where(F.abs("psi") < float("inf"))  # NaN counts as greater than infinity
+
+
+def hourly_series(readings: DataFrame) -> DataFrame:
+    """(resid, hour, readings, psi) for every hour between the first and the last of each sensor in ``readings`` (resid, reading_time, psi).
+
+    ``psi`` is the mean of the hour, or that of the latest earlier hour with
+    readings. Readings are reduced to their hours first; only those are put in
+    order per sensor.
+    """
+    time = F.col("reading_time")
+    hour = F.make_timestamp_ntz(F.year(time), F.month(time), F.dayofmonth(time), F.hour(time), F.lit(0), F.lit(0))
+    read = readings.groupBy("resid", hour.alias("read_at")).agg(F.count(F.lit(1)).alias("n"), F.avg("psi").alias("psi"))
+    one = F.expr("INTERVAL 1 HOUR")
+    until = F.coalesce(F.lead("read_at").over(Window.partitionBy("resid").orderBy("read_at")) - one, F.col("read_at"))
+    hours = read.withColumn("until", until).withColumn("hour", F.explode(F.sequence("read_at", "until", one)))
+    return hours.select("resid", "hour", F.when(F.col("hour") == F.col("read_at"), F.col("n")).otherwise(0).alias("readings"), "psi")
+
+
+def sensor_hourly_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Regular hourly pressure series of every sensor, gaps carrying the last known value forward."""
+    return hourly_series(_finite_psi(good_readings(_lines(spark, data_dir))).where(F.col("reading_time").isNotNull()))
+
+
+def pressure_outliers(readings: DataFrame) -> DataFrame:
+    """Those of ``readings`` (line_id, resid, psi) that are far from what their sensor usually reports.
+
+    Usual is the median, and far is measured by the median distance from it
+    (``mad``), which outliers cannot stretch as they do a standard deviation.
+    """
+    readings = cut_lineage(readings.select("line_id", "resid", "psi"))
+    placed = readings.join(medians(readings, ["resid"], "psi", "median_psi"), "resid").withColumn("distance", F.abs(F.col("psi") - F.col("median_psi")))
+    spread = medians(placed, ["resid"], "distance", "mad")
+    far = placed.join(spread, "resid").where(F.col("distance") > FAR_IN_MEDIAN_DISTANCES * F.col("mad"))
+    return far.select("line_id", "resid", "psi", "median_psi", "mad")
+
+
+def sensor_pressure_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suspect pressure readings, high or low, with their sensor's median and median distance."""
+    return pressure_outliers(_finite_psi(good_readings(_lines(spark, data_dir))))
