@@ -93,17 +93,19 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]] = RULES) -> D
     ``rule`` is the curated rule, or null where the mined rules decide; then
     ``confidence`` is that of the strongest mined rule, null if none fits and
     the URL is allowed. A null or malformed URL has no tokens and is allowed.
+    Columns of ``pages`` that are named like one of these five are replaced.
     """
-    split = pages.withColumns({"host": host_of(F.col("url")), "path": path_of(F.col("url"))})
-    ruled = split.withColumns({"_curated": curated_rule(F.col("host"), F.col("path"), rules), "items": tokens(F.col("host"), F.col("path"))})
-    known = ruled.where("_curated is not null").select("items", "_curated.verdict")
-    matched = match_rules(ruled.where("_curated is null"), mine_rules(known))
-    return ruled.join(matched, (ruled["items"] == matched["items"]) & F.col("_curated").isNull(), "left").select(
-        *(ruled[c] for c in pages.columns),
+    kept = [c for c in pages.columns if c.lower() not in ("host", "path", "rule", "verdict", "confidence")]
+    split = pages.select(F.struct(*kept).alias("page"), host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
+    ruled = split.withColumns({"curated": curated_rule(F.col("host"), F.col("path"), rules), "items": tokens(F.col("host"), F.col("path"))})
+    known = ruled.where("curated is not null").select("items", "curated.verdict")
+    matched = match_rules(ruled.where("curated is null"), mine_rules(known))
+    return ruled.join(matched, (ruled["items"] == matched["items"]) & F.col("curated").isNull(), "left").select(
+        "page.*",
         "host",
         "path",
-        F.col("_curated.rule").alias("rule"),
-        F.coalesce(F.col("_curated.verdict"), F.when(F.col("confidence").isNotNull(), "block").otherwise("allow")).alias("verdict"),
+        F.col("curated.rule").alias("rule"),
+        F.coalesce(F.col("curated.verdict"), F.when(F.col("confidence").isNotNull(), "block").otherwise("allow")).alias("verdict"),
         "confidence",
     )
 

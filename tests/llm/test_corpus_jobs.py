@@ -214,6 +214,17 @@ def test_url_rules(spark):
     assert got[1].host == "a.example.org" and got[1].rule == "example.org/es/" and got[2].path == "/de/1" and got[3].rule is None and got[6].rule is None
 
 
+def test_url_rules_with_clashing_columns_and_without_rows(spark):
+    columns = "page_id long, url string, host string, Path string, items string, page string, curated int, token string"
+    pages = [(i, url, "h", "p", "kept", "q", i, "t") for i, url in enumerate(["http://b.com/de/1", "http://b.com/fr/1", None, "http://b.com/de/1", "x" * 200_000])]
+    judged = urls.judge_urls(spark.createDataFrame(pages, columns))
+    assert judged.columns == ["page_id", "url", "items", "page", "curated", "token", "host", "path", "rule", "verdict", "confidence"]
+    assert {(r.page_id, r.items, r.curated, r.host, r.verdict) for r in judged.collect()} == {
+        (0, "kept", 0, "b.com", "block"), (1, "kept", 1, "b.com", "allow"), (2, "kept", 2, "", "allow"), (3, "kept", 3, "b.com", "block"), (4, "kept", 4, "", "allow")
+    }
+    assert urls.judge_urls(spark.createDataFrame([], columns)).collect() == []
+
+
 def test_very_long_words_and_space_marks_equal_the_library(spark):
     texts = ["a" * 20_000, "z" * 5_000, "ab" * 9_000 + " z", "▁", "a▁b", "▁▁ x ▁", "a\n▁b"]
     model = sentencepiece.SentencePieceProcessor(model_file=pieces.default_model())
