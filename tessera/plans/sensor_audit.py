@@ -10,7 +10,7 @@ from tessera.operators.cells import current_cells, day_key
 from tessera.plans.sensor_lines import MEASURES, parse_sensor_lines
 from tessera.session import fresh_folder
 from tessera.sources.tables import read_for_parsing, read_table
-from tessera.streaming.sensors import latest_cells, reading_cells
+from tessera.streaming.sensors import family_cells, latest_readings, readings
 
 CASES = ["equal", "different", "only_in_files", "only_stored"]
 
@@ -25,7 +25,7 @@ def reconcile(lines: DataFrame, cells: DataFrame, folder: str) -> tuple[DataFram
     present but differs from every number.
     """
     key = ["row_key", "qualifier"]
-    expected = latest_cells(reading_cells(parse_sensor_lines(lines)).where("family = 'data'")).select(*key, F.struct("value").alias("file"))
+    expected = family_cells(latest_readings(readings(parse_sensor_lines(lines)))).where("family = 'data'").select(*key, F.struct("value").alias("file"))
     held = current_cells(cells.where((F.col("family") == "data") & F.col("qualifier").isin(MEASURES)), key)
     held = held.select(*key, F.struct(double_from_bytes("value").alias("value")).alias("store"))
     finding = (

@@ -4,10 +4,10 @@ All streams parse lines with the same rules as the batch jobs and write each
 micro-batch once, good and bad lines together, through ``foreachBatch`` into
 its own ``batch=<id>`` folder. That folder is replaced if the batch is replayed
 after a failure, so a restart from the checkpoint neither loses nor doubles a
-batch. The stored cells carry the line's arrival time and id; reading the store
-keeps, per cell, the value of the last line in stream order, so the result
-does not depend on how lines were split into batches. Late lines are written
-under their own key like any other.
+batch. A stored reading is one row with a column for each family, which carries
+the line's arrival time and id; reading the store keeps, per key and family,
+the last line in stream order, so the result does not depend on how lines were
+split into batches. Late lines are written under their own key like any other.
 """
 
 from __future__ import annotations
@@ -22,26 +22,44 @@ from tessera.sinks.batches import BatchStore
 from tessera.sources.tables import keep_rows, stream_table, stream_text_lines
 
 
-def _cells(parsed: DataFrame) -> Column:
-    """Array of the cells of a reading: six in ``data``, plus ``alert:psi`` when psi is below 5.0."""
-    cells = [
-        F.struct(F.lit("data").alias("family"), F.lit(m).alias("qualifier"), F.col(m).alias("value"))
-        for m in MEASURES
-    ]
-    alert = F.struct(F.lit("alert").alias("family"), F.lit("psi").alias("qualifier"), F.col("psi").alias("value"))
-    return F.when(F.col("psi") < LOW_PSI, F.array(*cells, alert)).otherwise(F.array(*cells))
+def _written(kept: Column, measures: list[str]) -> Column:
+    """What a reading writes to one family, after its place in stream order; null unless ``kept``."""
+    return F.when(kept, F.struct(F.col("arrived_at").cast("timestamp").alias("arrived_at"), "line_id", *measures))
 
 
-def reading_cells(parsed: DataFrame) -> DataFrame:
-    """Cells of good readings, see ``_cells``."""
-    good = keep_rows(parsed, F.col("reject_reason").isNull())
-    return good.select("row_key", "arrived_at", "line_id", F.inline(_cells(good)))
+def _families(good: Column) -> list[Column]:
+    """The families of a parsed line: six measures in ``data``, and psi in ``alert`` when it is below 5.0."""
+    return [_written(good, MEASURES).alias("data"), _written(good & (F.col("psi") < LOW_PSI), ["psi"]).alias("alert")]
+
+
+def readings(parsed: DataFrame) -> DataFrame:
+    """A row for every good line: its key and what it writes to each family."""
+    return keep_rows(parsed, F.col("reject_reason").isNull()).select("row_key", *_families(F.lit(True)))
+
+
+def latest_readings(readings: DataFrame) -> DataFrame:
+    """The last write to each family of every key in stream order (arrival time, then line id).
+
+    A line writes all cells of a family at once, so that whole families are
+    compared and moved, not single cells.
+    """
+    return readings.groupBy("row_key").agg(F.max("data").alias("data"), F.max("alert").alias("alert"))
 
 
-def latest_cells(cells: DataFrame) -> DataFrame:
-    """The last write of every cell in stream order (arrival time, then line id)."""
-    latest = cells.groupBy("row_key", "family", "qualifier").agg(F.max(F.struct("arrived_at", "line_id", "value")).alias("_last"))
-    return latest.select("row_key", "family", "qualifier", "_last.*")
+def _cells(family: str, measures: list[str]) -> list[Column]:
+    names = [(F.lit(family), F.lit(m), F.col(f"{family}.{m}")) for m in measures]
+    return [F.struct(f.alias("family"), q.alias("qualifier"), v.alias("value"), f"{family}.arrived_at", f"{family}.line_id") for f, q, v in names]
+
+
+def family_cells(readings: DataFrame) -> DataFrame:
+    """One row for every cell of ``readings``."""
+    data, alert = _cells("data", MEASURES), _cells("alert", ["psi"])
+    return readings.select("row_key", F.inline(F.when(F.col("alert").isNull(), F.array(*data)).otherwise(F.array(*data, *alert))))
+
+
+def reading_cells(parsed: DataFrame) -> DataFrame:
+    """Every cell that the good lines write, with the line's place in stream order."""
+    return family_cells(readings(parsed))
 
 
 def _start(lines: DataFrame, write, checkpoint: str, processing_time: str | None):
@@ -53,7 +71,10 @@ def _start(lines: DataFrame, write, checkpoint: str, processing_time: str | None
 class SensorIngest:
     """Folders of one ingest deployment: stored cells and quarantined lines in one batch store, and the checkpoint."""
 
-    COLUMNS = "row_key string, arrived_at timestamp, line_id long, family string, qualifier string, value double, line string, reason string"
+    COLUMNS = (
+        f"row_key string, data struct<arrived_at: timestamp, line_id: long, {', '.join(f'{m}: double' for m in MEASURES)}>, "
+        "alert struct<arrived_at: timestamp, line_id: long, psi: double>, line_id long, line string, reason string"
+    )
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -64,20 +85,18 @@ class SensorIngest:
 
     @staticmethod
     def _latest(rows: DataFrame) -> DataFrame:
-        nothing = F.lit(None).cast("string")
-        return latest_cells(rows).withColumns({"line": nothing, "reason": nothing})
+        nothing = F.lit(None)
+        return latest_readings(rows).withColumns({"line_id": nothing.cast("long"), "line": nothing.cast("string"), "reason": nothing.cast("string")})
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Writes the cells of good lines, and each bad line as one row with its reason, in one pass."""
-        parsed = parse_sensor_lines(batch)
-        good = F.col("reject_reason").isNull()
-        rows = parsed.select(
-            "row_key", F.col("arrived_at").cast("timestamp").alias("arrived_at"), "line_id", "line", F.col("reject_reason").alias("reason"),
-            F.inline_outer(F.when(good, _cells(parsed))),
+        """Writes each good line as one row with its families, and each bad line as one row with its reason, in one pass."""
+        good, bad = F.col("reject_reason").isNull(), F.col("reject_reason").isNotNull()
+        rows = parse_sensor_lines(batch).select(
+            F.when(good, F.col("row_key")).alias("row_key"), *_families(good),
+            *[F.when(bad, F.col(c)).alias(c) for c in ("line_id", "line")], F.col("reject_reason").alias("reason"),
+            F.when(good, F.lit("cell")).otherwise(F.lit("quarantine")).alias("kind"),
         )
-        kind = F.when(F.col("reason").isNull(), F.lit("cell")).otherwise(F.lit("quarantine"))
-        line = F.when(F.col("reason").isNotNull(), F.col("line"))
-        self.batches.write(rows.withColumns({"kind": kind, "line": line}), batch_id)
+        self.batches.write(rows, batch_id)
         self.batches.compact_regularly(self._latest, batch_id, "cell")
 
     def start(self, lines: DataFrame, processing_time: str | None = None):
@@ -86,7 +105,7 @@ class SensorIngest:
 
     def current_cells(self) -> DataFrame:
         """Stored cells resolved to the last line in stream order."""
-        return latest_cells(self.batches.rows("cell")).select("row_key", "family", "qualifier", "value")
+        return family_cells(latest_readings(self.batches.rows("cell"))).select("row_key", "family", "qualifier", "value")
 
     def quarantined(self) -> DataFrame:
         return self.batches.rows("quarantine").select("line_id", "line", "reason")

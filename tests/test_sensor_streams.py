@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.plans import sensor_lines as batch
+from tessera.plans.sensor_lines import MEASURES
 from tessera.sources.tables import stream_folder
 from tessera.streaming import sensors as s
 
@@ -59,6 +60,24 @@ def test_ingest_split_and_restart(spark, request, tmp_path, which):
     assert spark.read.parquet(ingest.store).count() == before
 
 
+def test_ingest_stores_one_row_for_each_line(spark, tmp_path):
+    # made-up readings, one of them cut short
+    lines = ["P1,3/10/14,1:01,1,2,3,4,4.5,6", "P1,3/10/14,1:01,7,8,9,10,95,12", "P2,3/10/14,1:02,1,1,1,1,NaN,1", "P1,broken"]
+    rows = [(i, f"2014-03-10 0{i}:00:00", line) for i, line in enumerate(lines)]
+    arrived = spark.createDataFrame(rows, "line_id long, arrived_at string, line string").withColumn("arrived_at", F.to_timestamp("arrived_at"))
+    ingest = s.SensorIngest(spark, str(tmp_path / "ingest"))
+    ingest.write_batch(arrived.where("line_id <> 0"), 0)
+    ingest.write_batch(arrived.where("line_id = 0"), 1)  # comes late: its alert stays, its other values are outdated
+    assert spark.read.parquet(ingest.store).count() == len(lines)
+    data = {("P1_3/10/14 1:01", "data", m): float(v) for m, v in zip(MEASURES, (7, 8, 9, 10, 95, 12))}
+    want = data | {("P1_3/10/14 1:01", "alert", "psi"): 4.5}
+    for _ in range(2):
+        cells = {(r.row_key, r.family, r.qualifier): r.value for r in ingest.current_cells().collect()}
+        assert {k: v for k, v in cells.items() if k[0].startswith("P1")} == want and len(cells) == len(want) + 6
+        assert [(r.line_id, r.line, r.reason) for r in ingest.quarantined().collect()] == [(3, "P1,broken", "short")]
+        ingest.batches.compact(ingest._latest, 1, "cell")
+
+
 def test_alert_stream_matches_batch(spark, small_dir, tmp_path):
     src = tmp_path / "src"
     src.mkdir()
