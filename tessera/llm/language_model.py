@@ -1,18 +1,19 @@
 """Scoring documents with a hierarchical Pitman-Yor language model.
 
-Words are drawn in restaurants, one for each ending of the preceding word. In
-a restaurant, customers who eat the same word sit at one or more tables, and
-each table sends a customer to the restaurant that all endings share, whose own
-parent spreads over the vocabulary evenly. Seatings are sampled by Gibbs
-sweeps, and probabilities are averaged over the later ones.
-
-The model learns from counts of (word, ending) pairs, spread over the cluster
-by word, so that no row grows with a word's frequency. After each sweep the
-restaurants' totals, at most 65,536 of each, are gathered for the next.
-Seatings are not kept but drawn again from the same seed and totals, which
-takes less than to write and read them. For scoring, tokens stream past the
-counts of their words; words that hold a large share of all tokens have their
-counts in several tasks.
+Words are drawn in restaurants, one for each preceding word. In a restaurant,
+customers who eat the same word sit at one or more tables, and each table sends
+a customer to the restaurant that all preceding words share, whose own parent
+spreads over the vocabulary evenly. Seatings are sampled by Gibbs sweeps, and
+probabilities are averaged over the later ones.
+
+The model learns from counts of pairs (a word and the one before it), spread
+over the cluster by word, so that no row grows with a pair's frequency. The
+restaurant of a preceding word thus has customers in many parts. Before each
+sweep its tables are summed where all parts send theirs, and each part gets
+back the sums that it needs. Pairs with one customer have one table for good,
+so that the sweeps exchange and keep the others only. For scoring, tokens
+stream past the probabilities of their pairs; words that hold a large share of
+all tokens have theirs in several tasks.
 """
 
 from __future__ import annotations
@@ -30,21 +31,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.stored import stored
-from tessera.llm.words import SPACED_LOWER, chunks, hash_words_and_endings, owners
+from tessera.llm.words import SPACED_LOWER, chunks, hash_words, mix, owners
 from tessera.sources.tables import read_table
 
 DISCOUNT, STRENGTH = 0.75, 5.0
 ROOT_DISCOUNT, ROOT_STRENGTH = 0.6, 5.0
 SWEEPS, BURN_IN = 5, 2
 CHUNK = 8 << 20
-#: The end of a text is a token, and its beginning an ending.
-END, BEGINNING = np.uint64(1), 0
-CONTEXTS = 1 << 16
+#: The end of a text is a token, and also what precedes the first word of a text.
+END = np.uint64(1)
 #: Counts are merged whenever so many pairs have come together.
 PAIRS = 1 << 20
-#: Distinct words in order, the number of entries of each, then each entry's ending and its customers or document.
-#: Tokens belong to a chunk of documents, whose ids come with the part that holds the end of every text.
-ROWS = "part int, task int, words binary, sizes binary, endings binary, numbers binary, chunk bigint, doc_ids array<bigint>"
+#: What a row holds, in the order in which a task needs them.
+COUNTS, SEATS, SUMS_OF_CONTEXTS, TOKENS = range(4)
+#: Arrays for one part of the words. ``number`` is the part that asked, the part that answers, or the chunk of
+#: documents that tokens belong to. The documents' ids come with the part that holds the end of every text.
+ROWS = "part int, kind int, number bigint, types string, arrays array<binary>, sums array<double>, doc_ids array<bigint>"
 #: Sums of some documents of a chunk: the documents' numbers, then a row of values for each sum.
 CHUNK_SUMS = "chunk bigint, documents binary, counts binary, scores binary, doc_ids array<bigint>"
 SUMS = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
@@ -55,49 +57,64 @@ def held_out(doc_id: int | None) -> bool:
     return doc_id is not None and zlib.crc32(str(doc_id).encode()) % 10 == 0
 
 
-class Entries(NamedTuple):
-    """Entries of some words: pairs with their customers, or tokens with their documents."""
+class Pairs(NamedTuple):
+    """Distinct words in order, the number of pairs of each, then each pair's preceding word and its customers."""
 
     words: np.ndarray
     sizes: np.ndarray
-    endings: np.ndarray
-    numbers: np.ndarray
+    contexts: np.ndarray
+    customers: np.ndarray
 
     def word(self) -> np.ndarray:
-        """The place in ``words`` of each entry's word."""
+        """The place in ``words`` of each pair's word."""
         return np.repeat(np.arange(len(self.words)), self.sizes)
 
 
-def counted(words: np.ndarray, endings: np.ndarray, customers: np.ndarray | None = None) -> Entries:
-    """Each pair of a word and an ending once, with its customers; without ``customers``, one for each entry."""
+def counted(words: np.ndarray, contexts: np.ndarray, customers: np.ndarray) -> Pairs:
+    """Each pair of a word and the one before it once, with its customers."""
     distinct, word = np.unique(words, return_inverse=True)
-    pairs, pair = np.unique((word << 16) | endings, return_inverse=True)
-    return Entries(distinct, np.bincount(pairs >> 16, minlength=len(distinct)), pairs & 0xFFFF, np.bincount(pair, customers).astype(np.int64))
+    before, context = np.unique(contexts, return_inverse=True)
+    pairs, pair = np.unique((word << 32) | context, return_inverse=True)
+    sizes = np.bincount(pairs >> 32, minlength=len(distinct))
+    return Pairs(distinct, sizes, before[pairs & 0xFFFFFFFF], np.bincount(pair, customers).astype(np.int64))
+
+
+def _part(hashes: np.ndarray, parts: int) -> np.ndarray:
+    return (((hashes >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)).astype(np.uint32)
 
 
-def _by_part(entries: Entries, parts: int) -> Iterator[tuple[int, Entries]]:
-    """The entries cut into ranges of words."""
-    part = ((entries.words >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
-    cuts = np.searchsorted(part, np.arange(parts + 1, dtype=np.uint64))
-    first = np.append(0, np.cumsum(entries.sizes))[cuts]
+def _ranges(part: np.ndarray, parts: int) -> Iterator[tuple[int, slice]]:
+    """Where each part is, given the part of every entry in order."""
+    cuts = np.searchsorted(part, np.arange(parts + 1, dtype=np.uint32))
     for p in np.flatnonzero(np.diff(cuts)):
-        words, inner = slice(cuts[p], cuts[p + 1]), slice(first[p], first[p + 1])
-        yield int(p), Entries(entries.words[words], entries.sizes[words], entries.endings[inner], entries.numbers[inner])
+        yield int(p), slice(cuts[p], cuts[p + 1])
 
 
-def _packed(part: int, task: int, entries: Entries, number: type, chunk: int | None = None, doc_ids: list | None = None) -> pa.RecordBatch:
-    kinds = np.uint64, np.int32, np.uint16, number
-    arrays = [pa.array([a.astype(kind).tobytes()], pa.binary()) for a, kind in zip(entries, kinds)]
-    arrays = [pa.array([part], pa.int32()), pa.array([task], pa.int32()), *arrays, pa.array([chunk], pa.int64()), pa.array([doc_ids], pa.list_(pa.int64()))]
-    return pa.RecordBatch.from_arrays(arrays, _names(ROWS))
+def _small(values: np.ndarray) -> np.ndarray:
+    """Whole numbers in as few bytes as hold them all, hashes as they are."""
+    if values.dtype != np.int64 or not len(values):
+        return values
+    kind = np.result_type(np.min_scalar_type(values.min()), np.min_scalar_type(values.max()))
+    return values.astype(kind) if kind.itemsize < 8 else values
 
 
 def _names(schema: str) -> list[str]:
     return [column.split()[0] for column in schema.split(", ")]
 
 
-def _unpacked(row: dict, number: type) -> Entries:
-    return Entries(*(np.frombuffer(row[c], kind) for c, kind in zip(Entries._fields, (np.uint64, np.int32, np.uint16, number))))
+def _packed(part: int, kind: int, arrays: Iterable[np.ndarray], number: int | None = None, sums: list | None = None, doc_ids: list | None = None) -> pa.RecordBatch:
+    arrays = [_small(a) for a in arrays]
+    columns = [
+        pa.array([part], pa.int32()), pa.array([kind], pa.int32()), pa.array([number], pa.int64()),
+        pa.array(["".join(a.dtype.char for a in arrays)]), pa.array([[a.tobytes() for a in arrays]], pa.list_(pa.binary())),
+        pa.array([sums], pa.list_(pa.float64())), pa.array([doc_ids], pa.list_(pa.int64())),
+    ]
+    return pa.RecordBatch.from_arrays(columns, _names(ROWS))
+
+
+def _arrays(row: dict) -> list[np.ndarray]:
+    arrays = [np.frombuffer(data, kind) for data, kind in zip(row["arrays"], row["types"])]
+    return [a if a.dtype == np.uint64 else a.astype(np.int64) for a in arrays]
 
 
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
@@ -107,20 +124,19 @@ def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
             yield batch.slice(i, 1).to_pylist()[0]
 
 
-def _tokens(batches: Iterable[pa.RecordBatch], training: bool) -> Iterator[tuple[list, np.ndarray, np.ndarray, np.ndarray]]:
-    """Of some texts at a time: doc_ids, then the word, the ending before it and the document of every token."""
+def _tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list, np.ndarray, np.ndarray]]:
+    """Of some texts at a time: doc_ids, then the word and the document of every token.
+
+    Since every text ends with a token, the one before each token is its
+    neighbour, and the last one of all stands before the first.
+    """
     for batch in batches:
         for start in range(0, batch.num_rows, 1 << 16):  # documents are numbered with 16 bits
             some = batch.slice(start, 1 << 16)
-            ids, texts = some.column(0).to_pylist(), some.column(1).cast(pa.binary()).to_pylist()
-            rows = [(i, t or b"") for i, t in zip(ids, texts) if not (training and held_out(i))]
-            for low, high in chunks([t for _, t in rows], CHUNK):
-                words, offsets, endings = hash_words_and_endings([t for _, t in rows[low:high]], SPACED_LOWER)
-                words = np.insert(words, offsets[1:], END)
-                before = np.append(np.uint16(BEGINNING), np.insert(endings, offsets[1:], BEGINNING)[:-1])
-                offsets = offsets + np.arange(high - low + 1)
-                before[offsets[:-1]] = BEGINNING
-                yield [i for i, _ in rows[low:high]], words, before, owners(offsets)
+            ids, texts = some.column(0).to_pylist(), [t or b"" for t in some.column(1).cast(pa.binary()).to_pylist()]
+            for low, high in chunks(texts, CHUNK):
+                words, offsets = hash_words(texts[low:high], SPACED_LOWER)
+                yield ids[low:high], np.insert(words, offsets[1:], END), owners(offsets + np.arange(high - low + 1))
 
 
 def seat(customers: np.ndarray, attraction: np.ndarray, discount: float, random: np.random.Generator) -> np.ndarray:
@@ -130,7 +146,8 @@ def seat(customers: np.ndarray, attraction: np.ndarray, discount: float, random:
     ``attraction`` to n - t * discount. How many come until then is drawn at
     once, as a geometric number with a beta-distributed chance.
     """
-    tables, seated = np.ones(len(customers)), np.ones(len(customers))
+    tables = np.minimum(customers, 1.0)
+    seated = tables.copy()
     active = np.flatnonzero(customers > 1)
     while len(active):
         chance = random.beta(attraction[active], seated[active] - discount * tables[active])
@@ -138,16 +155,15 @@ def seat(customers: np.ndarray, attraction: np.ndarray, discount: float, random:
         active = active[seated[active] <= customers[active]]
         tables[active] += 1
         active = active[seated[active] < customers[active]]
-    return tables
+    return tables.astype(np.int64)
 
 
 class Totals(NamedTuple):
-    """Sums over the whole corpus after a sweep."""
+    """Sums over the whole corpus after a sweep: tables of all restaurants, those of the shared one, and distinct words."""
 
-    customers: np.ndarray
-    tables: np.ndarray
-    words: float
+    tables: float
     root_tables: float
+    words: float
 
     def even(self) -> float:
         """What the shared restaurant's parent gives to each word, one unseen word included."""
@@ -155,117 +171,200 @@ class Totals(NamedTuple):
 
     def shared(self, sent: np.ndarray, root: np.ndarray) -> np.ndarray:
         """Probability of words in the shared restaurant, by their customers and tables there."""
-        return (sent - ROOT_DISCOUNT * root + self.even()) / (ROOT_STRENGTH + self.tables.sum())
+        return (sent - ROOT_DISCOUNT * root + self.even()) / (ROOT_STRENGTH + self.tables)
 
-    def new_table(self, ending: np.ndarray) -> np.ndarray:
-        return STRENGTH + DISCOUNT * self.tables[ending]
 
+class Seats(NamedTuple):
+    """What the sweeps need of one part: its pairs with several customers, and how many others each word has."""
 
-def seatings(pairs: Entries, totals: list[Totals]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Tables of every pair and of every word in the shared restaurant: one each at first, then after each sweep.
+    sizes: np.ndarray  # of each word: pairs with several customers
+    single: np.ndarray  # of each word: pairs with one customer
+    contexts: np.ndarray  # distinct preceding words of the former pairs
+    around: np.ndarray  # of each context: tables in its restaurant, as last summed
+    change: np.ndarray  # of each context: tables that this part has added since
+    context: np.ndarray  # of each pair: the place of its context
+    customers: np.ndarray  # of each pair
 
-    A sweep follows each of ``totals``, which belong to the seatings before it.
-    """
-    random = np.random.default_rng(int(pairs.words[0]) if len(pairs.words) else 0)
-    word, n_words = pairs.word(), len(pairs.words)
-    tables, root = np.ones(len(word)), np.ones(n_words)
-    yield tables, root
-    for total in totals:
-        share = total.shared(np.bincount(word, tables, n_words), root)
-        tables = seat(pairs.numbers, total.new_table(pairs.endings) * share[word], DISCOUNT, random)
-        root = seat(np.bincount(word, tables, n_words), np.full(n_words, total.even()), ROOT_DISCOUNT, random)
-        yield tables, root
+    def sent(self, tables: np.ndarray) -> np.ndarray:
+        """Customers of each word in the shared restaurant."""
+        return self.single + np.bincount(self.word(), tables, len(self.sizes)).astype(np.int64)
+
+    def word(self) -> np.ndarray:
+        return np.repeat(np.arange(len(self.sizes)), self.sizes)
+
+    def sweep(self, tables: np.ndarray, root: np.ndarray, total: Totals, random: np.random.Generator) -> tuple[Seats, np.ndarray, np.ndarray]:
+        """Seat all customers anew, given the seating before."""
+        attraction = (STRENGTH + DISCOUNT * self.around)[self.context] * total.shared(self.sent(tables), root)[self.word()]
+        new = seat(self.customers, attraction, DISCOUNT, random)
+        change = np.bincount(self.context, new - tables, len(self.contexts)).astype(np.int64)
+        root = seat(self.sent(new), np.full(len(root), total.even()), ROOT_DISCOUNT, random)
+        return self._replace(change=change), new, root
 
 
 def count_pairs(documents: DataFrame, parts: int) -> DataFrame:
-    """One row for each of ``parts`` ranges of words with their pairs and customers in the training documents."""
+    """One row for each of ``parts`` ranges of words with their pairs and customers in the training documents.
+
+    Pairs that only other documents have are there without customers. The
+    row's sums are its customers, its pairs and its words with customers.
+    """
 
     def count(batches):
-        for _, words, endings, _ in _tokens(batches, training=True):
-            for part, entries in _by_part(counted(words, endings), parts):
-                yield _packed(part, 0, entries, np.int64)
+        for ids, words, document in _tokens(batches):
+            trained = np.array([not held_out(i) for i in ids])
+            yield from split(counted(words, np.roll(words, 1), trained[document]))
+
+    def split(pairs: Pairs):
+        first = np.append(0, np.cumsum(pairs.sizes))
+        for part, some in _ranges(_part(pairs.words, parts), parts):
+            inner = slice(first[some.start], first[some.stop])
+            yield _packed(part, COUNTS, (pairs.words[some], pairs.sizes[some], pairs.contexts[inner], pairs.customers[inner]))
 
-    def merged(held: list[Entries]) -> Entries:
-        words = np.concatenate([np.repeat(e.words, e.sizes) for e in held])
-        return counted(words, *(np.concatenate([getattr(e, c) for e in held]) for c in ("endings", "numbers")))
+    def merged(held: list[Pairs]) -> Pairs:
+        words = np.concatenate([np.repeat(p.words, p.sizes) for p in held])
+        return counted(words, *(np.concatenate([getattr(p, c) for p in held]) for c in ("contexts", "customers")))
 
     def merge(batches):
-        part, held, limit = None, [], PAIRS
-        for row in _rows(batches):
-            if held and row["part"] != part:
-                yield _packed(part, 0, merged(held), np.int64)
-                held, limit = [], PAIRS
-            part = row["part"]
-            held.append(_unpacked(row, np.int64))
-            if sum(len(e.endings) for e in held) > limit:
-                held = [merged(held)]
-                limit = 2 * len(held[0].endings) + PAIRS
-        if held:
-            yield _packed(part, 0, merged(held), np.int64)
+        for part, rows in groupby(_rows(batches), itemgetter("part")):
+            held, limit = [], PAIRS
+            for row in rows:
+                held.append(Pairs(*_arrays(row)))
+                if sum(len(p.contexts) for p in held) > limit:
+                    held = [merged(held)]
+                    limit = 2 * len(held[0].contexts) + PAIRS
+            pairs = merged(held)
+            trained = pairs.customers > 0
+            yield _packed(part, COUNTS, pairs, sums=[pairs.customers.sum(), trained.sum(), len(np.unique(pairs.word()[trained]))])
+
+    return _gathered(documents.mapInArrow(count, ROWS), parts).mapInArrow(merge, ROWS)
+
+
+def _gathered(rows: DataFrame, parts: int) -> DataFrame:
+    """Each part's rows in one task, in order."""
+    return rows.repartitionById(parts, "part").sortWithinPartitions("part", "kind", "number")
 
-    return documents.mapInArrow(count, ROWS).repartition(parts, "part").sortWithinPartitions("part").mapInArrow(merge, ROWS)
 
+def _asked(part: int | None, contexts: np.ndarray, values: list[np.ndarray], parts: int) -> Iterator[pa.RecordBatch]:
+    """What a part has to add to the sums of ``contexts``, which are in order; without ``part`` it needs no answer."""
+    for other, some in _ranges(_part(contexts, parts), parts):
+        yield _packed(other, SUMS_OF_CONTEXTS, (contexts[some], *(v[some] for v in values)), part)
 
-def _totals(counts: DataFrame, before: list[Totals]) -> Totals:
-    """Sums of all tasks after as many sweeps as there are totals ``before``."""
+
+def _summed(asked: DataFrame, parts: int) -> DataFrame:
+    """Sums of each context over all parts, sent to every part that asked, in the order of its contexts."""
 
     def add(batches):
-        for row in _rows(batches):
-            pairs = _unpacked(row, np.int64)
-            for tables, root in seatings(pairs, before):
-                pass
-            sums = [np.bincount(pairs.endings, c, CONTEXTS) for c in (pairs.numbers, tables)]
-            some = np.flatnonzero(sums[0])
-            columns = np.append(some, -1), np.append(sums[0][some], len(pairs.words)), np.append(sums[1][some], root.sum())
-            yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int32()), *map(pa.array, columns[1:])], ["ending", "customers", "tables"])
+        for part, rows in groupby(_rows(batches), itemgetter("part")):
+            askers, asked = zip(*((row["number"], _arrays(row)) for row in rows))
+            contexts, *values = (np.concatenate(arrays) for arrays in zip(*asked))
+            distinct, place = np.unique(contexts, return_inverse=True)
+            sums = [np.bincount(place, v, len(distinct)).astype(np.int64) for v in values]
+            ends = np.cumsum([len(arrays[0]) for arrays in asked])
+            for asker, end, arrays in zip(askers, ends, asked):
+                if asker is not None:
+                    some = place[end - len(arrays[0]) : end]
+                    yield _packed(asker, SUMS_OF_CONTEXTS, [s[some] for s in sums], part)
+
+    return _gathered(asked, parts).mapInArrow(add, ROWS)
+
+
+def _answer(rows: Iterable[dict]) -> list[np.ndarray]:
+    """The sums that all parts have sent for the contexts of one."""
+    return [np.concatenate(arrays) for arrays in zip(*map(_arrays, rows))]
+
 
-    sums = counts.mapInArrow(add, "ending int, customers double, tables double")
-    customers, tables = np.zeros(CONTEXTS + 1), np.zeros(CONTEXTS + 1)  # the last place is for the shared restaurant
-    for row in sums.groupBy("ending").agg(F.sum("customers"), F.sum("tables")).collect():
-        customers[row[0]], tables[row[0]] = row[1], row[2]
-    return Totals(customers[:-1], tables[:-1], customers[-1], tables[-1])
+def _total(rows: DataFrame) -> list[float]:
+    """Sums of the rows' sums."""
+    return [s or 0.0 for s in rows.agg(*(F.sum(F.col("sums")[i]) for i in range(3))).first()]
+
+
+def learn(counts: DataFrame, parts: int) -> tuple[DataFrame, list[Totals]]:
+    """What the probabilities of each part's pairs follow from, for ``Chances``, and the totals after the later sweeps."""
+
+    def start(batches):
+        for row in _rows(batches):
+            pairs = Pairs(*_arrays(row))
+            several, word, n_words = pairs.customers > 1, pairs.word(), len(pairs.words)
+            sizes, single = (np.bincount(word[which], minlength=n_words) for which in (several, pairs.customers == 1))
+            contexts, context = np.unique(pairs.contexts[several], return_inverse=True)
+            none = np.zeros(len(contexts), np.int64)
+            seats = Seats(sizes, single, contexts, none, none, context, pairs.customers[several])
+            yield _packed(row["part"], SEATS, (*seats, np.ones(len(context), np.int64), np.minimum(sizes + single, 1)))
+
+    def first_tables(batches):
+        for row in _rows(batches):
+            pairs = Pairs(*_arrays(row))
+            contexts, tables = np.unique(pairs.contexts[pairs.customers > 0], return_counts=True)
+            yield from _asked(None, contexts, [tables], parts)
+            contexts = np.unique(pairs.contexts[pairs.customers > 1])
+            yield from _asked(row["part"], contexts, [np.zeros(len(contexts), np.int64)], parts)
 
+    def changes(batches):
+        for row in _rows(batches):
+            seats = Seats(*_arrays(row)[: len(Seats._fields)])
+            yield from _asked(row["part"], seats.contexts, [seats.change], parts)
+
+    def sweep(number: int, total: Totals):
+        def seat_all(batches):
+            for part, (row, *sums) in groupby(_rows(batches), itemgetter("part")):
+                arrays = _arrays(row)
+                seats, seatings = Seats(*arrays[: len(Seats._fields)]), arrays[len(Seats._fields) :]
+                if sums:
+                    seats = seats._replace(around=seats.around + _answer(sums)[0])
+                seats, tables, root = seats.sweep(*seatings[-2:], total, np.random.default_rng([part, number]))
+                kept = seatings if number > BURN_IN + 1 else []
+                yield _packed(part, SEATS, (*seats, *kept, tables, root), sums=[seats.sent(tables).sum(), root.sum(), 0])
+
+        return seat_all
+
+    def all_contexts(batches):
+        for row in _rows(batches):
+            pairs = Pairs(*_arrays(row))
+            contexts, context = np.unique(pairs.contexts, return_inverse=True)
+            customers, tables = (np.bincount(context, v, len(contexts)).astype(np.int64) for v in (pairs.customers, pairs.customers > 0))
+            yield from _asked(row["part"], contexts, [customers, tables] + [np.zeros_like(tables)] * (SWEEPS - BURN_IN), parts)
 
-def learn(counts: DataFrame) -> list[Totals]:
-    """Totals before the first sweep and after each."""
-    totals: list[Totals] = []
-    for _ in range(SWEEPS + 1):
-        totals.append(_totals(counts, totals))
-    return totals
+    def further_tables(batches):
+        for row in _rows(batches):
+            arrays = _arrays(row)
+            seats, seatings = Seats(*arrays[: len(Seats._fields)]), arrays[len(Seats._fields) :]
+            further = [np.bincount(seats.context, tables - 1, len(seats.contexts)).astype(np.int64) for tables in seatings[::2]]
+            yield from _asked(None, seats.contexts, [np.zeros_like(seats.change)] * 2 + further, parts)
+
+    _, pairs, words = _total(counts)
+    totals = [Totals(pairs, words, words)]
+    seats, asked = counts.mapInArrow(start, ROWS), counts.mapInArrow(first_tables, ROWS)
+    for number in range(1, SWEEPS + 1):
+        rows = _gathered(seats.union(_summed(asked, parts)), parts)
+        seats = stored(rows.mapInArrow(sweep(number, totals[-1]), ROWS), "seats")
+        asked = seats.mapInArrow(changes, ROWS)
+        totals.append(Totals(*_total(seats)[:2], words))
+    asked = counts.mapInArrow(all_contexts, ROWS).union(seats.mapInArrow(further_tables, ROWS))
+    return counts.union(seats).union(_summed(asked, parts)), totals[BURN_IN + 1 :]
 
 
 class Chances:
-    """Probabilities of the words of one part, averaged over the later sweeps."""
+    """Probabilities of the pairs of one part, averaged over the later sweeps."""
 
-    def __init__(self, pairs: Entries, totals: list[Totals]):
+    def __init__(self, rows: list[dict], totals: list[Totals]):
+        self.pairs = pairs = Pairs(*_arrays(rows[0]))
         word, n_words = pairs.word(), len(pairs.words)
-        self.words, self.pairs, self.kept = pairs.words, (word << 16) | pairs.endings, totals[BURN_IN + 1 :]
-        self.customers, none = totals[0].customers, np.zeros(1)
-        self.count = np.append(np.bincount(word, pairs.numbers, n_words), 0)
-        self.seated, self.shares = np.zeros(len(word) + 1), []
-        for sweep, (tables, root) in enumerate(seatings(pairs, totals[:-1])):
-            if sweep > BURN_IN:
-                self.seated[:-1] += (pairs.numbers - DISCOUNT * tables) / len(self.kept)
-                self.shares.append(totals[sweep].shared(np.append(np.bincount(word, tables, n_words), none), np.append(root, none)))
-
-    def places(self, words: np.ndarray) -> np.ndarray:
-        """The place of each word; those that no training document has share the last one."""
-        return _find(self.words, words)
-
-    def after(self, endings: np.ndarray, place: np.ndarray) -> np.ndarray:
-        """Probability of the words at ``place``, each after an ending."""
-        weight = self.seated[_find(self.pairs, (place << 16) | endings)]
-        for total, share in zip(self.kept, self.shares):
-            weight += total.new_table(endings) * share[place] / len(self.kept)
-        return weight / (STRENGTH + self.customers[endings])
-
-
-def _find(ordered: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """Where ``values`` are in ``ordered``, or its length for those that are not."""
-    if not len(ordered):
-        return np.zeros(len(values), np.int64)
-    place = np.minimum(np.searchsorted(ordered, values), len(ordered) - 1)
-    return np.where(ordered[place] == values, place, len(ordered))
+        seatings = _arrays(rows[1])[len(Seats._fields) :]
+        context = np.unique(pairs.contexts, return_inverse=True)[1]
+        customers, first, *further = _answer(rows[2:])
+        self.after = np.zeros(len(word))
+        for total, more, tables, root in zip(totals, further, seatings[::2], seatings[1::2]):
+            own = np.minimum(pairs.customers, 1)
+            own[pairs.customers > 1] = tables
+            share = total.shared(np.bincount(word, own, n_words), root)
+            new_table = STRENGTH + DISCOUNT * (first + more)
+            self.after += (pairs.customers - DISCOUNT * own + new_table[context] * share[word]) / len(totals)
+        self.after /= (STRENGTH + customers)[context]
+        #: Of each pair: how often its word occurs.
+        self.count = np.bincount(word, pairs.customers, n_words)[word]
+
+
+def pair_hashes(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
+    return mix(mix(contexts) + words)
 
 
 def score_documents(documents: DataFrame) -> DataFrame:
@@ -279,54 +378,49 @@ def score_documents(documents: DataFrame) -> DataFrame:
     parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     documents = documents.select(F.col("doc_id").cast("long"), "text")
     counts = stored(count_pairs(documents, parts), "word-counts")
-    totals = learn(counts)
-    n, vocabulary = totals[0].customers.sum(), totals[0].words
-
-    def weigh(batches):
-        for row in _rows(batches):
-            yield pa.RecordBatch.from_pydict({"part": pa.array([row["part"]], pa.int32()), "n": [float(np.frombuffer(row["numbers"], np.int64).sum())]})
+    learnt, totals = learn(counts, parts)
+    n, vocabulary = _total(counts)[0], totals[0].words
 
     # A part with more than twice the mean share of tokens is scored by several tasks: all parts by 1.5 * parts at most.
     tasks = np.ones(parts, np.int64)
-    for row in counts.select("part", "numbers").mapInArrow(weigh, "part int, n double").collect():
-        tasks[row.part] = max(1, np.ceil(row.n * parts / (2 * n)))
+    for part, customers in counts.select("part", F.col("sums")[0]).collect():
+        tasks[part] = max(1, np.ceil(customers * parts / (2 * max(n, 1))))
     first = np.append(0, np.cumsum(tasks))
 
     def split(batches):
         chunk = TaskContext.get().partitionId() << 32
-        for ids, words, endings, document in _tokens(batches, training=False):
-            order = np.argsort(words)
-            ordered = words[order]
-            starts = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
-            tokens = Entries(ordered[starts], np.diff(starts, append=len(words)), endings[order], document[order])
+        for ids, words, document in _tokens(batches):
             chunk += 1
-            for part, some in _by_part(tokens, parts):
-                task = first[part] + (chunk + (chunk >> 32)) % tasks[part]
-                yield _packed(part, int(task), some, np.uint16, chunk, ids if some.words[0] == END else None)
-
-    def copy(batches):
-        for row in _rows(batches):
-            for task in range(first[row["part"]], first[row["part"] + 1]):
-                yield _packed(row["part"], task, _unpacked(row, np.int64), np.int64)
+            hashes, part = pair_hashes(np.roll(words, 1), words), _part(words, parts)
+            order = np.argsort(hashes)
+            order = order[np.argsort(part[order], kind="stable")]
+            for p, some in _ranges(part[order], parts):
+                ordered = hashes[order[some]]
+                starts = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
+                task = first[p] + (chunk + (chunk >> 32)) % tasks[p]
+                tokens = ordered[starts], np.diff(starts, append=len(ordered)), document[order[some]]
+                yield _packed(int(task), TOKENS, tokens, chunk, doc_ids=ids if p == _part(END, parts) else None)
 
     def score(batches):
-        task, chances = None, None
-        for row in _rows(batches):
-            if row["chunk"] is None:
-                task, chances = row["task"], Chances(_unpacked(row, np.int64), totals)
-                continue
-            if row["task"] != task:  # no training document has words of this part
-                task, chances = row["task"], Chances(counted(np.empty(0, np.uint64), np.empty(0, np.int64)), totals)
-            tokens = _unpacked(row, np.uint16)
-            present, document = np.unique(tokens.numbers, return_inverse=True)
-            place = chances.places(tokens.words)
-            base = np.log10((chances.count[place] + 0.1) / (n + 0.1 * (vocabulary + 1)))
-            model = np.log10(chances.after(tokens.endings, np.repeat(place, tokens.sizes)))
-            known, base = (np.repeat(v, tokens.sizes) for v in (chances.count[place] > 0, base))
-            sums = [np.bincount(document, v) for v in (None, known, base, model)]
-            packed = present.astype(np.uint16), np.array(sums[:2], np.int32), np.array(sums[2:])
-            arrays = [pa.array([row["chunk"]], pa.int64()), *(pa.array([a.tobytes()], pa.binary()) for a in packed), pa.array([row["doc_ids"]], pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays(arrays, _names(CHUNK_SUMS))
+        for _, rows in groupby(_rows(batches), itemgetter("part")):
+            known, hashes = [], None
+            for row in rows:
+                if row["kind"] != TOKENS:
+                    known.append(row)
+                    continue
+                if hashes is None:
+                    chances, known = Chances(known, totals), []
+                    hashes = pair_hashes(chances.pairs.contexts, np.repeat(chances.pairs.words, chances.pairs.sizes))
+                    order = np.argsort(hashes)
+                    hashes, count, model = hashes[order], chances.count[order], np.log10(chances.after[order])
+                    base = np.log10((count + 0.1) / (n + 0.1 * (vocabulary + 1)))
+                pairs, sizes, document = _arrays(row)
+                pair = np.repeat(np.searchsorted(hashes, pairs), sizes)
+                present, document = np.unique(document, return_inverse=True)
+                sums = [np.bincount(document, v) for v in (None, count[pair] > 0, base[pair], model[pair])]
+                packed = present.astype(np.uint16), np.array(sums[:2], np.int32), np.array(sums[2:])
+                arrays = [pa.array([row["number"]], pa.int64()), *(pa.array([a.tobytes()], pa.binary()) for a in packed), pa.array([row["doc_ids"]], pa.list_(pa.int64()))]
+                yield pa.RecordBatch.from_arrays(arrays, _names(CHUNK_SUMS))
 
     def add(batches):
         for _, rows in groupby(_rows(batches), itemgetter("chunk")):
@@ -338,8 +432,9 @@ def score_documents(documents: DataFrame) -> DataFrame:
                 ids = row["doc_ids"] or ids
             yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), *(pa.array(v[: len(ids)]) for v in (*counts, *scores))], _names(SUMS))
 
-    rows = counts.mapInArrow(copy, ROWS).union(documents.mapInArrow(split, ROWS))
-    rows = rows.repartitionById(int(first[-1]), "task").sortWithinPartitions("task", F.col("chunk").isNotNull())
+    copies = documents.sparkSession.createDataFrame([(p, t) for p in range(parts) for t in range(int(first[p]), int(first[p + 1]))], "part int, task int")
+    learnt = learnt.join(F.broadcast(copies), "part").select(F.col("task").alias("part"), *_names(ROWS)[1:])
+    rows = _gathered(learnt.union(documents.mapInArrow(split, ROWS)), int(first[-1]))
     chunk_sums = rows.mapInArrow(score, CHUNK_SUMS).repartition("chunk").sortWithinPartitions("chunk")
     sums = chunk_sums.mapInArrow(add, SUMS).groupBy("doc_id").agg(*(F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")))
     return sums.withColumn("train_tokens", F.lit(int(n)).cast("long"))

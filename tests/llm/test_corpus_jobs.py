@@ -154,16 +154,30 @@ def test_word_count_scores_equal_plain_python(documents):
 @pytest.mark.parametrize("merge_above", [1, language_model.PAIRS])
 def test_probabilities_after_each_ending_sum_to_one(documents, monkeypatch, merge_above):
     monkeypatch.setattr(language_model, "PAIRS", merge_above)
-    counts = language_model.count_pairs(documents.select("doc_id", "text"), 3).cache()
-    totals = language_model.learn(counts)
-    endings = np.append(np.flatnonzero(totals[0].customers), 65_535)  # the last one was never seen
-    sums, unseen = np.zeros(len(endings)), None
-    for row in counts.collect():
-        chances = language_model.Chances(language_model._unpacked(row.asDict(), np.int64), totals)
-        for place in range(len(chances.words)):
-            sums += chances.after(endings, np.full(len(endings), place))
-        unseen = chances.after(endings, np.full(len(endings), len(chances.words)))
-    assert sums + unseen == pytest.approx(np.ones(len(endings)))
+    words = sorted({w for t in TEXTS for w in re.findall(r"[^ \t-\r]+", (t or "").lower())}) + ["unseen"]
+    others = (i for i in range(10**6, 10**7) if language_model.held_out(i))
+    every_pair = [(next(others), " ".join(f"{w} {v}" for v in words) + f" {w}") for w in words] + [(next(others), "")]
+    both = documents.select("doc_id", "text").union(documents.sparkSession.createDataFrame(every_pair, "doc_id long, text string"))
+    rows, totals = language_model.learn(language_model.count_pairs(both, 3).cache(), 3)
+    parts, sums = {}, Counter()
+    for row in sorted(rows.collect(), key=lambda r: (r.part, r.kind, r.number or 0)):
+        parts.setdefault(row.part, []).append(row.asDict())
+    for known in parts.values():
+        chances = language_model.Chances(known, totals)
+        assert (chances.after > 0).all()
+        for context, chance in zip(chances.pairs.contexts.tolist(), chances.after):
+            sums[context] += chance
+    assert len(sums) == len(words) + 1  # the end of a text stands before the next one
+    assert list(sums.values()) == pytest.approx(np.ones(len(sums)))
+
+
+def test_words_with_the_same_ending_predict_different_words(spark):
+    """Made-up texts: "barking" is always followed by "dogs" and "sinking" by "ships"."""
+    rows = [(i, "barking dogs" if i % 2 else "sinking ships") for i in range(400)]
+    others = [i for i in range(1000, 1100) if language_model.held_out(i)][:2]
+    rows += zip(others, ["barking dogs", "barking ships"])
+    scores = {r.doc_id: r.score for r in language_model.score_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert scores[others[0]] - scores[others[1]] > 1
 
 
 def test_scores_do_not_depend_on_the_number_of_tasks(spark):
