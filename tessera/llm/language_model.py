@@ -13,7 +13,8 @@ sweep its tables are summed where all parts send theirs, and each part gets
 back the sums that it needs. Pairs with one customer have one table for good,
 so that the sweeps exchange and keep the others only. For scoring, tokens
 stream past the probabilities of their pairs; words that hold a large share of
-all tokens have theirs in several tasks.
+all tokens have theirs in several tasks. They name a pair by as many bits of its
+hash as tell the pairs of one part from each other.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.stored import stored
+from tessera.llm.stored import Latest
 from tessera.llm.words import SPACED_LOWER, chunks, hash_words, mix, owners
 from tessera.sources.tables import read_table
 
@@ -44,11 +45,14 @@ END = np.uint64(1)
 PAIRS = 1 << 20
 #: What a row holds, in the order in which a task needs them.
 COUNTS, SEATS, SUMS_OF_CONTEXTS, TOKENS = range(4)
-#: Arrays for one part of the words. ``number`` is the part that asked, the part that answers, or the chunk of
-#: documents that tokens belong to. The documents' ids come with the part that holds the end of every text.
+#: Arrays for one part of the words. ``number`` is the part that asked, the part that answers, the chunk of documents
+#: that tokens belong to or, with counts, how many last bits the hashes of the part's pairs can spare. The documents'
+#: ids come with the part that holds the end of every text.
 ROWS = "part int, kind int, number bigint, types string, arrays array<binary>, sums array<double>, doc_ids array<bigint>"
-#: Sums of some documents of a chunk: the documents' numbers, then a row of values for each sum.
-CHUNK_SUMS = "chunk bigint, documents binary, counts binary, scores binary, doc_ids array<bigint>"
+#: Sums of some documents of a chunk: the documents' numbers, then the values of each sum.
+CHUNK_SUMS = "chunk bigint, types string, arrays array<binary>, doc_ids array<bigint>"
+#: Between tasks, logarithms are whole multiples of one part in so many. Their sums do not depend on the order.
+FINE = 1 << 32
 SUMS = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 
 
@@ -58,12 +62,21 @@ def held_out(doc_id: int | None) -> bool:
 
 
 class Pairs(NamedTuple):
-    """Distinct words in order, the number of pairs of each, then each pair's preceding word and its customers."""
+    """Pairs of words and the ones before them, in order."""
 
-    words: np.ndarray
-    sizes: np.ndarray
-    contexts: np.ndarray
-    customers: np.ndarray
+    words: np.ndarray  # distinct words
+    sizes: np.ndarray  # of each word: its pairs
+    before: np.ndarray  # distinct preceding words
+    context: np.ndarray  # of each pair: the place of its preceding word
+    customers: np.ndarray  # of each pair
+
+    @property
+    def contexts(self) -> np.ndarray:
+        """The preceding word of each pair."""
+        return self.before[self.context]
+
+    def hashes(self) -> np.ndarray:
+        return pair_hashes(self.contexts, np.repeat(self.words, self.sizes))
 
     def word(self) -> np.ndarray:
         """The place in ``words`` of each pair's word."""
@@ -76,7 +89,19 @@ def counted(words: np.ndarray, contexts: np.ndarray, customers: np.ndarray) -> P
     before, context = np.unique(contexts, return_inverse=True)
     pairs, pair = np.unique((word << 32) | context, return_inverse=True)
     sizes = np.bincount(pairs >> 32, minlength=len(distinct))
-    return Pairs(distinct, sizes, before[pairs & 0xFFFFFFFF], np.bincount(pair, customers).astype(np.int64))
+    return Pairs(distinct, sizes, before, pairs.astype(np.uint32), np.bincount(pair, customers).astype(np.int64))
+
+
+def used(places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct places in order, and where each one is among them."""
+    distinct, place = np.unique(places, return_inverse=True)
+    return distinct, place.astype(np.uint32)
+
+
+def spare_bits(hashes: np.ndarray) -> int:
+    """How many last bits can go from all hashes without making different ones equal."""
+    ordered = np.sort(hashes)
+    return max(0, int(np.min(ordered[1:] ^ ordered[:-1], initial=np.uint64(2**64 - 1))).bit_length() - 1)
 
 
 def _part(hashes: np.ndarray, parts: int) -> np.ndarray:
@@ -90,12 +115,23 @@ def _ranges(part: np.ndarray, parts: int) -> Iterator[tuple[int, slice]]:
         yield int(p), slice(cuts[p], cuts[p + 1])
 
 
-def _small(values: np.ndarray) -> np.ndarray:
-    """Whole numbers in as few bytes as hold them all, hashes as they are."""
-    if values.dtype != np.int64 or not len(values):
-        return values
-    kind = np.result_type(np.min_scalar_type(values.min()), np.min_scalar_type(values.max()))
-    return values.astype(kind) if kind.itemsize < 8 else values
+def _pack(values: np.ndarray) -> bytes:
+    """Compressed numbers, as the first bytes of all, then the second ones, and so on.
+
+    Unsigned ones are hashes or places, which mostly ascend: their gaps take less room.
+    """
+    if values.dtype.kind == "u":
+        values = np.diff(values, prepend=values.dtype.type(0))
+    data = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    return len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
+
+
+def _unpack(data: bytes, kind: str) -> np.ndarray:
+    kind = np.dtype(kind)
+    size = int.from_bytes(data[:8], "little")
+    columns = np.frombuffer(pa.decompress(memoryview(data)[8:], size, "zstd"), np.uint8).reshape(kind.itemsize, -1)
+    values = np.ascontiguousarray(columns.T).view(kind).ravel()
+    return np.cumsum(values, dtype=kind) if kind.kind == "u" else values
 
 
 def _names(schema: str) -> list[str]:
@@ -103,18 +139,17 @@ def _names(schema: str) -> list[str]:
 
 
 def _packed(part: int, kind: int, arrays: Iterable[np.ndarray], number: int | None = None, sums: list | None = None, doc_ids: list | None = None) -> pa.RecordBatch:
-    arrays = [_small(a) for a in arrays]
+    arrays = list(arrays)
     columns = [
         pa.array([part], pa.int32()), pa.array([kind], pa.int32()), pa.array([number], pa.int64()),
-        pa.array(["".join(a.dtype.char for a in arrays)]), pa.array([[a.tobytes() for a in arrays]], pa.list_(pa.binary())),
+        pa.array(["".join(a.dtype.char for a in arrays)]), pa.array([[_pack(a) for a in arrays]], pa.list_(pa.binary())),
         pa.array([sums], pa.list_(pa.float64())), pa.array([doc_ids], pa.list_(pa.int64())),
     ]
     return pa.RecordBatch.from_arrays(columns, _names(ROWS))
 
 
 def _arrays(row: dict) -> list[np.ndarray]:
-    arrays = [np.frombuffer(data, kind) for data, kind in zip(row["arrays"], row["types"])]
-    return [a if a.dtype == np.uint64 else a.astype(np.int64) for a in arrays]
+    return [_unpack(data, kind) for data, kind in zip(row["arrays"], row["types"])]
 
 
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
@@ -217,7 +252,8 @@ def count_pairs(documents: DataFrame, parts: int) -> DataFrame:
         first = np.append(0, np.cumsum(pairs.sizes))
         for part, some in _ranges(_part(pairs.words, parts), parts):
             inner = slice(first[some.start], first[some.stop])
-            yield _packed(part, COUNTS, (pairs.words[some], pairs.sizes[some], pairs.contexts[inner], pairs.customers[inner]))
+            before, context = used(pairs.context[inner])
+            yield _packed(part, COUNTS, (pairs.words[some], pairs.sizes[some], pairs.before[before], context, pairs.customers[inner]))
 
     def merged(held: list[Pairs]) -> Pairs:
         words = np.concatenate([np.repeat(p.words, p.sizes) for p in held])
@@ -228,12 +264,13 @@ def count_pairs(documents: DataFrame, parts: int) -> DataFrame:
             held, limit = [], PAIRS
             for row in rows:
                 held.append(Pairs(*_arrays(row)))
-                if sum(len(p.contexts) for p in held) > limit:
+                if sum(len(p.context) for p in held) > limit:
                     held = [merged(held)]
-                    limit = 2 * len(held[0].contexts) + PAIRS
+                    limit = 2 * len(held[0].context) + PAIRS
             pairs = merged(held)
             trained = pairs.customers > 0
-            yield _packed(part, COUNTS, pairs, sums=[pairs.customers.sum(), trained.sum(), len(np.unique(pairs.word()[trained]))])
+            sums = [pairs.customers.sum(), trained.sum(), len(np.unique(pairs.word()[trained]))]
+            yield _packed(part, COUNTS, pairs, spare_bits(pairs.hashes()), sums)
 
     return _gathered(documents.mapInArrow(count, ROWS), parts).mapInArrow(merge, ROWS)
 
@@ -285,17 +322,17 @@ def learn(counts: DataFrame, parts: int) -> tuple[DataFrame, list[Totals]]:
             pairs = Pairs(*_arrays(row))
             several, word, n_words = pairs.customers > 1, pairs.word(), len(pairs.words)
             sizes, single = (np.bincount(word[which], minlength=n_words) for which in (several, pairs.customers == 1))
-            contexts, context = np.unique(pairs.contexts[several], return_inverse=True)
-            none = np.zeros(len(contexts), np.int64)
-            seats = Seats(sizes, single, contexts, none, none, context, pairs.customers[several])
+            before, context = used(pairs.context[several])
+            none = np.zeros(len(before), np.int64)
+            seats = Seats(sizes, single, pairs.before[before], none, none, context, pairs.customers[several])
             yield _packed(row["part"], SEATS, (*seats, np.ones(len(context), np.int64), np.minimum(sizes + single, 1)))
 
     def first_tables(batches):
         for row in _rows(batches):
             pairs = Pairs(*_arrays(row))
-            contexts, tables = np.unique(pairs.contexts[pairs.customers > 0], return_counts=True)
-            yield from _asked(None, contexts, [tables], parts)
-            contexts = np.unique(pairs.contexts[pairs.customers > 1])
+            tables, several = (np.bincount(pairs.context[pairs.customers > n], minlength=len(pairs.before)) for n in (0, 1))
+            yield from _asked(None, pairs.before[tables > 0], [tables[tables > 0]], parts)
+            contexts = pairs.before[several > 0]
             yield from _asked(row["part"], contexts, [np.zeros(len(contexts), np.int64)], parts)
 
     def changes(batches):
@@ -319,9 +356,8 @@ def learn(counts: DataFrame, parts: int) -> tuple[DataFrame, list[Totals]]:
     def all_contexts(batches):
         for row in _rows(batches):
             pairs = Pairs(*_arrays(row))
-            contexts, context = np.unique(pairs.contexts, return_inverse=True)
-            customers, tables = (np.bincount(context, v, len(contexts)).astype(np.int64) for v in (pairs.customers, pairs.customers > 0))
-            yield from _asked(row["part"], contexts, [customers, tables] + [np.zeros_like(tables)] * (SWEEPS - BURN_IN), parts)
+            customers, tables = (np.bincount(pairs.context, v, len(pairs.before)).astype(np.int64) for v in (pairs.customers, pairs.customers > 0))
+            yield from _asked(row["part"], pairs.before, [customers, tables] + [np.zeros_like(tables)] * (SWEEPS - BURN_IN), parts)
 
     def further_tables(batches):
         for row in _rows(batches):
@@ -333,9 +369,10 @@ def learn(counts: DataFrame, parts: int) -> tuple[DataFrame, list[Totals]]:
     _, pairs, words = _total(counts)
     totals = [Totals(pairs, words, words)]
     seats, asked = counts.mapInArrow(start, ROWS), counts.mapInArrow(first_tables, ROWS)
+    latest = Latest("seats")
     for number in range(1, SWEEPS + 1):
         rows = _gathered(seats.union(_summed(asked, parts)), parts)
-        seats = stored(rows.mapInArrow(sweep(number, totals[-1]), ROWS), "seats")
+        seats = latest.store(rows.mapInArrow(sweep(number, totals[-1]), ROWS))
         asked = seats.mapInArrow(changes, ROWS)
         totals.append(Totals(*_total(seats)[:2], words))
     asked = counts.mapInArrow(all_contexts, ROWS).union(seats.mapInArrow(further_tables, ROWS))
@@ -349,7 +386,6 @@ class Chances:
         self.pairs = pairs = Pairs(*_arrays(rows[0]))
         word, n_words = pairs.word(), len(pairs.words)
         seatings = _arrays(rows[1])[len(Seats._fields) :]
-        context = np.unique(pairs.contexts, return_inverse=True)[1]
         customers, first, *further = _answer(rows[2:])
         self.after = np.zeros(len(word))
         for total, more, tables, root in zip(totals, further, seatings[::2], seatings[1::2]):
@@ -357,8 +393,8 @@ class Chances:
             own[pairs.customers > 1] = tables
             share = total.shared(np.bincount(word, own, n_words), root)
             new_table = STRENGTH + DISCOUNT * (first + more)
-            self.after += (pairs.customers - DISCOUNT * own + new_table[context] * share[word]) / len(totals)
-        self.after /= (STRENGTH + customers)[context]
+            self.after += (pairs.customers - DISCOUNT * own + new_table[pairs.context] * share[word]) / len(totals)
+        self.after /= (STRENGTH + customers)[pairs.context]
         #: Of each pair: how often its word occurs.
         self.count = np.bincount(word, pairs.customers, n_words)[word]
 
@@ -377,13 +413,14 @@ def score_documents(documents: DataFrame) -> DataFrame:
     """
     parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     documents = documents.select(F.col("doc_id").cast("long"), "text")
-    counts = stored(count_pairs(documents, parts), "word-counts")
+    counts = Latest("word-counts").store(count_pairs(documents, parts))
     learnt, totals = learn(counts, parts)
     n, vocabulary = _total(counts)[0], totals[0].words
 
     # A part with more than twice the mean share of tokens is scored by several tasks: all parts by 1.5 * parts at most.
-    tasks = np.ones(parts, np.int64)
-    for part, customers in counts.select("part", F.col("sums")[0]).collect():
+    tasks, spare = np.ones(parts, np.int64), np.zeros(parts, np.uint64)
+    for part, bits, customers in counts.select("part", "number", F.col("sums")[0]).collect():
+        spare[part] = bits
         tasks[part] = max(1, np.ceil(customers * parts / (2 * max(n, 1))))
     first = np.append(0, np.cumsum(tasks))
 
@@ -391,7 +428,8 @@ def score_documents(documents: DataFrame) -> DataFrame:
         chunk = TaskContext.get().partitionId() << 32
         for ids, words, document in _tokens(batches):
             chunk += 1
-            hashes, part = pair_hashes(np.roll(words, 1), words), _part(words, parts)
+            part = _part(words, parts)
+            hashes = pair_hashes(np.roll(words, 1), words) >> spare[part]
             order = np.argsort(hashes)
             order = order[np.argsort(part[order], kind="stable")]
             for p, some in _ranges(part[order], parts):
@@ -409,28 +447,31 @@ def score_documents(documents: DataFrame) -> DataFrame:
                     known.append(row)
                     continue
                 if hashes is None:
-                    chances, known = Chances(known, totals), []
-                    hashes = pair_hashes(chances.pairs.contexts, np.repeat(chances.pairs.words, chances.pairs.sizes))
+                    chances, bits, known = Chances(known, totals), np.uint64(known[0]["number"]), []
+                    hashes = chances.pairs.hashes() >> bits
                     order = np.argsort(hashes)
                     hashes, count, model = hashes[order], chances.count[order], np.log10(chances.after[order])
                     base = np.log10((count + 0.1) / (n + 0.1 * (vocabulary + 1)))
                 pairs, sizes, document = _arrays(row)
                 pair = np.repeat(np.searchsorted(hashes, pairs), sizes)
-                present, document = np.unique(document, return_inverse=True)
                 sums = [np.bincount(document, v) for v in (None, count[pair] > 0, base[pair], model[pair])]
-                packed = present.astype(np.uint16), np.array(sums[:2], np.int32), np.array(sums[2:])
-                arrays = [pa.array([row["number"]], pa.int64()), *(pa.array([a.tobytes()], pa.binary()) for a in packed), pa.array([row["doc_ids"]], pa.list_(pa.int64()))]
-                yield pa.RecordBatch.from_arrays(arrays, _names(CHUNK_SUMS))
+                present = np.flatnonzero(sums[0])
+                arrays = [present.astype(np.uint32), *(np.rint(v[present] * scale).astype(np.int64) for v, scale in zip(sums, (1, 1, FINE, FINE)))]
+                columns = [
+                    pa.array([row["number"]], pa.int64()), pa.array(["".join(a.dtype.char for a in arrays)]),
+                    pa.array([[_pack(a) for a in arrays]], pa.list_(pa.binary())), pa.array([row["doc_ids"]], pa.list_(pa.int64())),
+                ]
+                yield pa.RecordBatch.from_arrays(columns, _names(CHUNK_SUMS))
 
     def add(batches):
         for _, rows in groupby(_rows(batches), itemgetter("chunk")):
-            counts, scores, ids = np.zeros((2, 1 << 16), np.int64), np.zeros((2, 1 << 16)), []
+            sums, ids = np.zeros((4, 1 << 16), np.int64), []
             for row in rows:
-                documents = np.frombuffer(row["documents"], np.uint16)
-                counts[:, documents] += np.frombuffer(row["counts"], np.int32).reshape(2, -1)
-                scores[:, documents] += np.frombuffer(row["scores"]).reshape(2, -1)
+                documents, *values = _arrays(row)
+                sums[:, documents] += values
                 ids = row["doc_ids"] or ids
-            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), *(pa.array(v[: len(ids)]) for v in (*counts, *scores))], _names(SUMS))
+            sums = sums[:, : len(ids)]
+            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), *map(pa.array, (*sums[:2], *(sums[2:] / FINE)))], _names(SUMS))
 
     copies = documents.sparkSession.createDataFrame([(p, t) for p in range(parts) for t in range(int(first[p]), int(first[p + 1]))], "part int, task int")
     learnt = learnt.join(F.broadcast(copies), "part").select(F.col("task").alias("part"), *_names(ROWS)[1:])

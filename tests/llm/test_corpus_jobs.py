@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import io
 import math
+import os
 import random
 import re
 import zipfile
@@ -17,6 +18,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 
 from tessera.llm import archives, chat, contamination, language_model, near_duplicates, passages, pieces, quality, secrets, urls
+from tessera.llm.stored import Latest
 
 RANDOM = random.Random(5)
 WORDS = ["ba" + a + b for a in "klmnprst" for b in ("o", "u", "in", "eth", "é")]
@@ -180,6 +182,27 @@ def test_words_with_the_same_ending_predict_different_words(spark):
     assert scores[others[0]] - scores[others[1]] > 1
 
 
+def test_pairs_are_stored_small_and_old_versions_go(spark, tmp_path):
+    """Made-up texts with ever new pairs of words: a pair takes under 7 bytes, and only the latest version of a table is left."""
+    draw = random.Random(4)
+    rows = [(i, " ".join(f"w{int(draw.paretovariate(0.7)) % 20000}" for _ in range(200))) for i in range(2000)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    counts = language_model.count_pairs(documents, 3).cache()
+    pairs = language_model.Pairs(*language_model._arrays(counts.first().asDict()))
+    assert sum(len(a) for a in counts.first().arrays) < 7 * len(pairs.context)
+    latest = Latest("versions")
+    first = latest.store(documents)
+    (folder,) = {os.path.dirname(f.removeprefix("file://")) for f in first.inputFiles()}
+    second = latest.store(first.groupBy("doc_id").count())
+    assert not os.path.exists(folder) and second.count() == 2000
+
+
+def test_spare_bits_keep_hashes_apart():
+    hashes = np.random.default_rng(1).integers(0, 2**64, 5000, np.uint64)
+    bits = np.uint64(language_model.spare_bits(hashes))
+    assert bits > 30 and len(np.unique(hashes >> bits)) == 5000 > len(np.unique(hashes >> (bits + np.uint64(1))))
+
+
 def test_scores_do_not_depend_on_the_number_of_tasks(spark):
     """Made-up texts in which every other word is the same; what is left is the noise of sampling."""
     draw, means = random.Random(3), []
