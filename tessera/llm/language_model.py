@@ -43,6 +43,8 @@ CHUNK = 8 << 20
 END = np.uint64(1)
 #: Counts are merged whenever so many pairs have come together.
 PAIRS = 1 << 20
+#: Contexts are summed in one task for each so many pairs, and in no more tasks than there are parts.
+PAIRS_TO_SUM = 1 << 18
 #: What a row holds, in the order in which a task needs them.
 COUNTS, SEATS, SUMS_OF_CONTEXTS, TOKENS = range(4)
 #: Arrays for one part of the words. ``number`` is the part that asked, the part that answers, the chunk of documents
@@ -240,7 +242,8 @@ def count_pairs(documents: DataFrame, parts: int) -> DataFrame:
     """One row for each of ``parts`` ranges of words with their pairs and customers in the training documents.
 
     Pairs that only other documents have are there without customers. The
-    row's sums are its customers, its pairs and its words with customers.
+    row's sums are its customers, its pairs and its words with customers, and all
+    its pairs.
     """
 
     def count(batches):
@@ -269,7 +272,7 @@ def count_pairs(documents: DataFrame, parts: int) -> DataFrame:
                     limit = 2 * len(held[0].context) + PAIRS
             pairs = merged(held)
             trained = pairs.customers > 0
-            sums = [pairs.customers.sum(), trained.sum(), len(np.unique(pairs.word()[trained]))]
+            sums = [pairs.customers.sum(), trained.sum(), len(np.unique(pairs.word()[trained])), len(trained)]
             yield _packed(part, COUNTS, pairs, spare_bits(pairs.hashes()), sums)
 
     return _gathered(documents.mapInArrow(count, ROWS), parts).mapInArrow(merge, ROWS)
@@ -280,14 +283,14 @@ def _gathered(rows: DataFrame, parts: int) -> DataFrame:
     return rows.repartitionById(parts, "part").sortWithinPartitions("part", "kind", "number")
 
 
-def _asked(part: int | None, contexts: np.ndarray, values: list[np.ndarray], parts: int) -> Iterator[pa.RecordBatch]:
+def _asked(part: int | None, contexts: np.ndarray, values: list[np.ndarray], adders: int) -> Iterator[pa.RecordBatch]:
     """What a part has to add to the sums of ``contexts``, which are in order; without ``part`` it needs no answer."""
-    for other, some in _ranges(_part(contexts, parts), parts):
-        yield _packed(other, SUMS_OF_CONTEXTS, (contexts[some], *(v[some] for v in values)), part)
+    for adder, some in _ranges(_part(contexts, adders), adders):
+        yield _packed(adder, SUMS_OF_CONTEXTS, (contexts[some], *(v[some] for v in values)), part)
 
 
-def _summed(asked: DataFrame, parts: int) -> DataFrame:
-    """Sums of each context over all parts, sent to every part that asked, in the order of its contexts."""
+def _summed(asked: DataFrame, adders: int) -> DataFrame:
+    """Sums of each context over all parts, from ``adders`` tasks, sent to every part that asked, in the order of its contexts."""
 
     def add(batches):
         for part, rows in groupby(_rows(batches), itemgetter("part")):
@@ -301,7 +304,7 @@ def _summed(asked: DataFrame, parts: int) -> DataFrame:
                     some = place[end - len(arrays[0]) : end]
                     yield _packed(asker, SUMS_OF_CONTEXTS, [s[some] for s in sums], part)
 
-    return _gathered(asked, parts).mapInArrow(add, ROWS)
+    return _gathered(asked, adders).mapInArrow(add, ROWS)
 
 
 def _answer(rows: Iterable[dict]) -> list[np.ndarray]:
@@ -311,12 +314,15 @@ def _answer(rows: Iterable[dict]) -> list[np.ndarray]:
 
 def _total(rows: DataFrame) -> list[float]:
     """Sums of the rows' sums."""
-    return [s or 0.0 for s in rows.agg(*(F.sum(F.col("sums")[i]) for i in range(3))).first()]
+    return [s or 0.0 for s in rows.agg(*(F.sum(F.col("sums")[i]) for i in range(4))).first()]
 
 
 def learn(counts: DataFrame, parts: int) -> tuple[DataFrame, list[Totals]]:
     """What the probabilities of each part's pairs follow from, for ``Chances``, and the totals after the later sweeps."""
 
+    _, pairs, words, all_pairs = _total(counts)
+    adders = min(parts, 1 + int(all_pairs) // PAIRS_TO_SUM)
+
     def start(batches):
         for row in _rows(batches):
             pairs = Pairs(*_arrays(row))
@@ -331,14 +337,14 @@ def learn(counts: DataFrame, parts: int) -> tuple[DataFrame, list[Totals]]:
         for row in _rows(batches):
             pairs = Pairs(*_arrays(row))
             tables, several = (np.bincount(pairs.context[pairs.customers > n], minlength=len(pairs.before)) for n in (0, 1))
-            yield from _asked(None, pairs.before[tables > 0], [tables[tables > 0]], parts)
+            yield from _asked(None, pairs.before[tables > 0], [tables[tables > 0]], adders)
             contexts = pairs.before[several > 0]
-            yield from _asked(row["part"], contexts, [np.zeros(len(contexts), np.int64)], parts)
+            yield from _asked(row["part"], contexts, [np.zeros(len(contexts), np.int64)], adders)
 
     def changes(batches):
         for row in _rows(batches):
             seats = Seats(*_arrays(row)[: len(Seats._fields)])
-            yield from _asked(row["part"], seats.contexts, [seats.change], parts)
+            yield from _asked(row["part"], seats.contexts, [seats.change], adders)
 
     def sweep(number: int, total: Totals):
         def seat_all(batches):
@@ -349,7 +355,7 @@ def learn(counts: DataFrame, parts: int) -> tuple[DataFrame, list[Totals]]:
                     seats = seats._replace(around=seats.around + _answer(sums)[0])
                 seats, tables, root = seats.sweep(*seatings[-2:], total, np.random.default_rng([part, number]))
                 kept = seatings if number > BURN_IN + 1 else []
-                yield _packed(part, SEATS, (*seats, *kept, tables, root), sums=[seats.sent(tables).sum(), root.sum(), 0])
+                yield _packed(part, SEATS, (*seats, *kept, tables, root), sums=[seats.sent(tables).sum(), root.sum(), 0, 0])
 
         return seat_all
 
@@ -357,26 +363,25 @@ def learn(counts: DataFrame, parts: int) -> tuple[DataFrame, list[Totals]]:
         for row in _rows(batches):
             pairs = Pairs(*_arrays(row))
             customers, tables = (np.bincount(pairs.context, v, len(pairs.before)).astype(np.int64) for v in (pairs.customers, pairs.customers > 0))
-            yield from _asked(row["part"], pairs.before, [customers, tables] + [np.zeros_like(tables)] * (SWEEPS - BURN_IN), parts)
+            yield from _asked(row["part"], pairs.before, [customers, tables] + [np.zeros_like(tables)] * (SWEEPS - BURN_IN), adders)
 
     def further_tables(batches):
         for row in _rows(batches):
             arrays = _arrays(row)
             seats, seatings = Seats(*arrays[: len(Seats._fields)]), arrays[len(Seats._fields) :]
             further = [np.bincount(seats.context, tables - 1, len(seats.contexts)).astype(np.int64) for tables in seatings[::2]]
-            yield from _asked(None, seats.contexts, [np.zeros_like(seats.change)] * 2 + further, parts)
+            yield from _asked(None, seats.contexts, [np.zeros_like(seats.change)] * 2 + further, adders)
 
-    _, pairs, words = _total(counts)
     totals = [Totals(pairs, words, words)]
     seats, asked = counts.mapInArrow(start, ROWS), counts.mapInArrow(first_tables, ROWS)
     latest = Latest("seats")
     for number in range(1, SWEEPS + 1):
-        rows = _gathered(seats.union(_summed(asked, parts)), parts)
+        rows = _gathered(seats.union(_summed(asked, adders)), parts)
         seats = latest.store(rows.mapInArrow(sweep(number, totals[-1]), ROWS))
         asked = seats.mapInArrow(changes, ROWS)
         totals.append(Totals(*_total(seats)[:2], words))
     asked = counts.mapInArrow(all_contexts, ROWS).union(seats.mapInArrow(further_tables, ROWS))
-    return counts.union(seats).union(_summed(asked, parts)), totals[BURN_IN + 1 :]
+    return counts.union(seats).union(_summed(asked, adders)), totals[BURN_IN + 1 :]
 
 
 class Chances:

@@ -197,6 +197,20 @@ def test_pairs_are_stored_small_and_old_versions_go(spark, tmp_path):
     assert not os.path.exists(folder) and second.count() == 2000
 
 
+def test_few_pairs_are_summed_in_one_task(documents, monkeypatch):
+    """Small tables in many parts do not make every part ask every other one; the probabilities are the same."""
+    learnt, answers = [], []
+    for pairs in (language_model.PAIRS_TO_SUM, 1):
+        monkeypatch.setattr(language_model, "PAIRS_TO_SUM", pairs)
+        rows, totals = language_model.learn(language_model.count_pairs(documents.select("doc_id", "text"), 6).cache(), 6)
+        parts = {}
+        for row in sorted(rows.collect(), key=lambda r: (r.part, r.kind, r.number or 0)):
+            parts.setdefault(row.part, []).append(row.asDict())
+        learnt.append({part: language_model.Chances(known, totals).after.tolist() for part, known in parts.items()})
+        answers.append(sum(len(known) - 2 for known in parts.values()))
+    assert learnt[0] == learnt[1] and answers[0] == len(learnt[0]) < answers[1]
+
+
 def test_spare_bits_keep_hashes_apart():
     hashes = np.random.default_rng(1).integers(0, 2**64, 5000, np.uint64)
     bits = np.uint64(language_model.spare_bits(hashes))
