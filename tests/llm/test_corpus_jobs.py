@@ -13,6 +13,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -283,6 +284,15 @@ def test_very_long_words_and_space_marks_equal_the_library(spark):
         assert row.token_ids == model.encode(row.text), row.text[:20]
 
 
+def test_a_large_column_is_encoded_in_portions(monkeypatch):
+    monkeypatch.setattr(pieces, "TEXT_BYTES", 1000)
+    texts = [*TEXTS, None, "", "x" * 5000, "漢字 🙂"]
+    model = sentencepiece.SentencePieceProcessor(model_file=pieces.default_model())
+    portions = list(pieces.encode_arrays([pa.array(texts), pa.array([], pa.string())], pieces.load_model(pieces.default_model())))
+    assert max(sum(len((t or "").encode()) for t in texts[i : i + len(p)][1:]) for i, p in zip(np.cumsum([0, *map(len, portions)]), portions)) <= 1000
+    assert [row["token_ids"] for p in portions for row in p.to_pylist()] == [model.encode(t or "") for t in texts]
+
+
 def test_ids_spell_the_text(documents):
     model = pieces.load_model(pieces.default_model())
     encoded = pieces.encode_documents(documents)
