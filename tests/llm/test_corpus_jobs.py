@@ -293,6 +293,24 @@ def test_a_large_column_is_encoded_in_portions(monkeypatch):
     assert [row["token_ids"] for p in portions for row in p.to_pylist()] == [model.encode(t or "") for t in texts]
 
 
+def test_pairs_of_pieces_are_judged_once_for_all_tasks(monkeypatch):
+    model, judged, weight = pieces.load_model(pieces.default_model()), [], pieces.Lattice._weight
+    monkeypatch.setattr(pieces.Lattice, "kept", None, raising=False)
+    monkeypatch.setattr(pieces.Lattice, "_weight", lambda self, *pair: judged.append(pair) or weight(self, *pair))
+    first = list(pieces.encode_arrays([pa.array(["one small text"])], model))
+    assert judged
+    judged.clear()
+    assert list(pieces.encode_arrays([pa.array(["one small text"])], model)) == first and not judged
+
+
+def test_a_full_table_of_judged_pairs_changes_no_ids(monkeypatch):
+    monkeypatch.setattr(pieces.Lattice, "kept", None, raising=False)
+    monkeypatch.setattr(pieces, "PAIR_BITS", 2)
+    model = sentencepiece.SentencePieceProcessor(model_file=pieces.default_model())
+    (rows,) = pieces.encode_arrays([pa.array(TEXTS)], pieces.load_model(pieces.default_model()))
+    assert [row["token_ids"] for row in rows.to_pylist()] == [model.encode(t or "") for t in TEXTS]
+
+
 def test_ids_spell_the_text(documents):
     model = pieces.load_model(pieces.default_model())
     encoded = pieces.encode_documents(documents)
