sensor_store_reconciliation: join whole readings, not single measures

Symptom: The audit shuffled 307 MB for 0.06 GB of sensor lines and cells, about five times what it reads.
Evidence: Every reading was taken apart into six measures before the join, so its key and arrival were sent six times: 190 of the 307 MB. The join then sorted 9.7 million rows.
Fix: Stored measures are gathered per reading, whole readings are joined on their key, and the measures are taken apart after the join.
Effect: at 1 GB of input CPU 874 -> 749 s, shuffle 3.59 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.64 GB, longest task 21 -> 23 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 4251 -> 3103 s, shuffle 23.78 -> 10.24 GB, spill 0.00 -> 0.00 GB, read 4.75 -> 4.39 GB, longest task 35 -> 35 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 875 -> 710 s, shuffle 3.53 -> 1.53 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.64 GB, longest task 23 -> 22 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -15,29 +15,42 @@ from tessera.streaming.sensors import family_cells, latest_readings, readings
 CASES = ["equal", "different", "only_in_files", "only_stored"]
 
 
+def compared_values(lines: DataFrame, cells: DataFrame) -> DataFrame:
+    """``(row_key, qualifier, in_files, stored, finding)`` for every measure that ``lines`` should have left or that ``cells`` holds.
+
+    Whole readings are joined and only then taken apart into their measures, so
+    that a reading crosses the network as one row. A stored value that is not
+    eight bytes long is present but differs from every number.
+    """
+    expected = latest_readings(readings(parse_sensor_lines(lines)))
+    held = current_cells(cells.where((F.col("family") == "data") & F.col("qualifier").isin(MEASURES)), ["row_key", "qualifier"])
+    values = held.select("row_key", "qualifier", double_from_bytes("value").alias("value")).repartition("row_key")
+    stored = values.groupBy("row_key").agg(F.map_from_entries(F.collect_list(F.struct("qualifier", "value"))).alias("store"))
+    both = expected.join(stored, "row_key", "full").withColumn("is_in_files", F.col("data").isNotNull())
+    measures = family_cells(both, "is_in_files", "store").where("family = 'data'").select(
+        "row_key", "qualifier", "is_in_files", F.coalesce(F.map_contains_key("store", F.col("qualifier")), F.lit(False)).alias("is_stored"),
+        F.col("value").alias("in_files"), F.col("store")[F.col("qualifier")].alias("stored"),
+    )
+    finding = (
+        F.when(~F.col("is_stored"), "only_in_files")
+        .when(~F.col("is_in_files"), "only_stored")
+        .when(F.col("in_files") == F.col("stored"), "equal")
+        .otherwise("different")
+    )
+    return measures.where("is_in_files or is_stored").select("row_key", "qualifier", "in_files", "stored", finding.alias("finding"))
+
+
 def reconcile(lines: DataFrame, cells: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
     """Compares the measures that ``lines`` should have left with those that ``cells`` holds.
 
     Returns the number of values per day and case, and the single missing or
     differing values ``(day_key, row_key, qualifier, in_files, stored, finding)``.
     Both are read from one table written to ``folder``, in which equal values
-    keep nothing but their day. A stored value that is not eight bytes long is
-    present but differs from every number.
+    keep nothing but their day.
     """
-    key = ["row_key", "qualifier"]
-    expected = family_cells(latest_readings(readings(parse_sensor_lines(lines)))).where("family = 'data'").select(*key, F.struct("value").alias("file"))
-    held = current_cells(cells.where((F.col("family") == "data") & F.col("qualifier").isin(MEASURES)), key)
-    held = held.select(*key, F.struct(double_from_bytes("value").alias("value")).alias("store"))
-    finding = (
-        F.when(F.col("store").isNull(), "only_in_files")
-        .when(F.col("file").isNull(), "only_stored")
-        .when(F.col("file.value") == F.col("store.value"), "equal")
-        .otherwise("different")
-    )
-    both = expected.join(held, key, "full").withColumn("finding", finding)
-    kept = {"row_key": "row_key", "qualifier": "qualifier", "in_files": "file.value", "stored": "store.value"}
-    both.select(
-        day_key("row_key").alias("day_key"), *[F.when(F.col("finding") != "equal", F.col(c)).alias(name) for name, c in kept.items()], "finding"
+    kept = ["row_key", "qualifier", "in_files", "stored"]
+    compared_values(lines, cells).select(
+        day_key("row_key").alias("day_key"), *[F.when(F.col("finding") != "equal", F.col(c)).alias(c) for c in kept], "finding"
     ).write.parquet(folder)
     written = lines.sparkSession.read.parquet(folder)
     counts = written.groupBy("day_key").agg(*[F.count_if(F.col("finding") == case).alias(case) for case in CASES])

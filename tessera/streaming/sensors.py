@@ -51,10 +51,13 @@ def _cells(family: str, measures: list[str]) -> list[Column]:
     return [F.struct(f.alias("family"), q.alias("qualifier"), v.alias("value"), f"{family}.arrived_at", f"{family}.line_id") for f, q, v in names]
 
 
-def family_cells(readings: DataFrame) -> DataFrame:
-    """One row for every cell of ``readings``."""
+def family_cells(readings: DataFrame, *kept: str) -> DataFrame:
+    """One row for every cell of ``readings``, with the columns ``kept`` of its reading.
+
+    A row whose ``data`` is null gives the cells of that family without values.
+    """
     data, alert = _cells("data", MEASURES), _cells("alert", ["psi"])
-    return readings.select("row_key", F.inline(F.when(F.col("alert").isNull(), F.array(*data)).otherwise(F.array(*data, *alert))))
+    return readings.select("row_key", *kept, F.inline(F.when(F.col("alert").isNull(), F.array(*data)).otherwise(F.array(*data, *alert))))
 
 
 def reading_cells(parsed: DataFrame) -> DataFrame:

@@ -147,3 +147,24 @@ def test_reconciliation(spark, data_dir, tmp_path):
     got = {(r.day_key, case): r[case] for r in counts.collect() for case in sensor_audit.CASES if r[case]}
     assert got == dict(want)
     assert {(r.row_key, r.qualifier, r.finding) for r in findings.collect()} == differing
+
+
+def test_reconciliation_of_single_values(spark):
+    """Readings stored in part, twice, with odd widths, or on one side only; they cross the network whole."""
+    ten, one = struct.pack(">d", 10.0), struct.pack(">d", 1.0)
+    text = [(1, "a,3/1/24,0:01,10,10,10,10,10,10"), (2, "a,3/1/24,0:02,1,1,1,1,1,1"), (3, "a,3/1/24,0:02,10,10,10,10,4,10"), (4, "b,3/1/24,0:01,1,1,1,1,1,1"), (5, "no reading")]
+    lines = spark.createDataFrame([(i, dt.datetime(2024, 3, 1), line) for i, line in text], "line_id long, arrived_at timestamp_ntz, line string")
+    stored = [("a_3/1/24 0:01", "hz", ten, 1), ("a_3/1/24 0:01", "disp", one, 1), ("a_3/1/24 0:01", "flo", b"10", 1), ("a_3/1/24 0:01", "psi", None, 1)]
+    stored += [("a_3/1/24 0:02", "hz", one, 1), ("a_3/1/24 0:02", "hz", ten, 2), ("a_3/1/24 0:02", "hz", ten, 2), ("c", "hz", None, 1), (None, "hz", one, 1), ("b_3/1/24 0:01", None, one, 1)]
+    cells = spark.createDataFrame([(k, "data", q, v, version) for k, q, v, version in stored], "row_key string, family string, qualifier string, value binary, version long")
+    compared = sensor_audit.compared_values(lines, cells)
+    got = {(r.row_key, r.qualifier): (r.in_files, r.stored, r.finding) for r in compared.collect()}
+    files = {"a_3/1/24 0:01": 10.0, "a_3/1/24 0:02": 10.0, "b_3/1/24 0:01": 1.0}
+    want = {(key, m): (value, None, "only_in_files") for key, value in files.items() for m in sensor_lines.MEASURES}
+    want["a_3/1/24 0:02", "psi"] = (4.0, None, "only_in_files")
+    want |= {("a_3/1/24 0:01", m): (10.0, value, "different") for m, value in (("disp", 1.0), ("flo", None), ("psi", None))}
+    want |= {(key, "hz"): (10.0, 10.0, "equal") for key in ("a_3/1/24 0:01", "a_3/1/24 0:02")}
+    want |= {("c", "hz"): (None, None, "only_stored"), (None, "hz"): (None, 1.0, "only_stored")}
+    assert got == want and compared.count() == len(want)
+    plan = compared._jdf.queryExecution().sparkPlan().toString()
+    assert plan.index("Generate") < plan.index("Join") and plan.count("Generate") == 1
