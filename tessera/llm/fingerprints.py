@@ -8,8 +8,10 @@ and those that share a variant are linked.
 
 The variants are not sent over the network one by one. They are dealt out by
 the parity of a few sets of bits, which changing two bits can only alter in a
-few ways. A fingerprint goes once to each part of the variants that it can
-reach, and its variants there are written out on arrival.
+few ways. A fingerprint goes once to each group of parts that it can reach, and
+its variants there are written out on arrival, one part at a time. Parts are
+small enough to be compared at once; groups only have to be small enough to be
+sent, so that a larger table has more parts but hardly more copies of a fingerprint.
 """
 
 from __future__ import annotations
@@ -30,6 +32,8 @@ from tessera.sources.tables import read_table
 SEED = 42
 #: Shingles hashed at a time, and variants compared at a time.
 SHINGLES_AT_ONCE, VARIANTS_AT_ONCE = 1 << 16, 1 << 22
+#: Fingerprints sent to one group of parts, and the least number of sets of bits whose parities make the groups.
+FINGERPRINTS_AT_ONCE, GROUP_SETS = 1 << 19, 6
 
 _BIT = np.uint64(1) << np.arange(64, dtype=np.uint64)
 #: All changes of up to two bits.
@@ -109,28 +113,46 @@ def _meetings(values: np.ndarray, part: int, sets: int) -> tuple[np.ndarray, np.
     return np.divmod(np.concatenate(pairs), max(1, len(values)))
 
 
+def _ways(sets: int) -> np.ndarray:
+    """How changing up to two bits can alter the number that ``_parity`` makes of ``sets`` sets."""
+    return np.unique(_parity(CHANGES, sets))
+
+
+def _dealt(count: int) -> tuple[int, int]:
+    """Numbers of sets of bits for ``count`` fingerprints: those that tell the parts apart, and the first of them, which tell the groups."""
+    sets = max(1, math.ceil(math.log2(max(1, count * len(CHANGES)) / (VARIANTS_AT_ONCE / 2))))
+    fits = (first for first in range(GROUP_SETS, sets) if count * len(_ways(first)) <= FINGERPRINTS_AT_ONCE << first)
+    return sets, next(fits, sets)
+
+
 def links(distinct: DataFrame) -> DataFrame:
     """(a, b) linking the fingerprints of ``distinct`` (fingerprint) that differ in four bits or fewer, straight or by way of others.
 
     Each part returns one link per fingerprint at most, however many are alike.
     """
-    variants = distinct.count() * len(CHANGES)
-    sets = max(1, math.ceil(math.log2(max(1, variants) / (VARIANTS_AT_ONCE / 2))))
-    ways = sorted({int(way) for way in _parity(CHANGES, sets)})
+    sets, first = _dealt(distinct.count())
+    groups = 1 << first
+    reached = np.isin(np.arange(1 << sets), _ways(sets))
 
-    def meet(key: tuple[pa.Scalar], group: pa.Table) -> pa.Table:
-        values = group["fingerprint"].to_numpy().view(np.uint64)
-        a, b = _meetings(values, key[0].as_py(), sets)
+    def linked(values: np.ndarray, part: int) -> pa.Table:
+        a, b = _meetings(values, part, sets)
         near = np.bitwise_count(values[a] ^ values[b]) <= 4
         lowest = _lowest_linked(a[near], b[near], len(values))
         joined = np.flatnonzero(lowest != np.arange(len(values)))
         return pa.table({"a": values[joined].view(np.int64), "b": values[lowest[joined]].view(np.int64)})
 
-    own = F.arrow_udf(lambda column: pa.array(_parity(column.to_numpy().view(np.uint64), sets)), "bigint")
+    def meet(key: tuple[pa.Scalar], group: pa.Table) -> pa.Table:
+        values = group["fingerprint"].to_numpy().view(np.uint64)
+        own = _parity(values, sets)
+        parts = ((values[reached[own ^ part]], part) for part in range(key[0].as_py(), 1 << sets, groups))
+        return pa.concat_tables(linked(mine, part) for mine, part in parts if len(mine))
+
+    own = F.arrow_udf(lambda column: pa.array(_parity(column.to_numpy().view(np.uint64), sets) % groups), "bigint")
+    ways = F.array(*map(F.lit, np.unique(_ways(sets) % groups).tolist()))
     spread = distinct.select("fingerprint", own("fingerprint").alias("own")).select(
-        "fingerprint", F.explode(F.transform(F.array(*map(F.lit, ways)), lambda way: way.bitwiseXOR(F.col("own")))).alias("part")
+        "fingerprint", F.explode(F.transform(ways, lambda way: way.bitwiseXOR(F.col("own")))).alias("group")
     )
-    return spread.groupBy("part").applyInArrow(meet, "a long, b long").distinct()
+    return spread.groupBy("group").applyInArrow(meet, "a long, b long").distinct()
 
 
 def near_duplicates(documents: DataFrame, size: int = 5) -> DataFrame:

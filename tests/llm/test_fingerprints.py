@@ -48,17 +48,22 @@ def test_documents(spark):
     assert [(f % 2**64, c) for _, f, c in got] == list(zip(values, plain_groups(values)))
 
 
-@pytest.mark.parametrize("at_once", [500, fingerprints.VARIANTS_AT_ONCE])
-def test_links_within_four_bits(monkeypatch, at_once):
-    """Chains of fingerprints that differ in up to six bits, in any number of parts and turns."""
-    monkeypatch.setattr(fingerprints, "VARIANTS_AT_ONCE", at_once)
+def chained_values() -> list[int]:
+    """Distinct fingerprints in chains that differ in up to six bits."""
     draw, values = random.Random(7), [0, 2**64 - 1]
     for _ in range(60):
         start = draw.choice(values) if draw.random() < 0.8 else draw.getrandbits(64)
         for bit in draw.sample(range(64), draw.randint(1, 6)):
             start ^= 1 << bit
         values.append(start)
-    values = sorted(set(values))
+    return sorted(set(values))
+
+
+@pytest.mark.parametrize("at_once", [500, fingerprints.VARIANTS_AT_ONCE])
+def test_links_within_four_bits(monkeypatch, at_once):
+    """Links are the same in any number of parts and turns."""
+    monkeypatch.setattr(fingerprints, "VARIANTS_AT_ONCE", at_once)
+    values = chained_values()
     for sets in (1, 3):
         array, pairs = np.array(values, np.uint64), set()
         for part in range(2**sets):
@@ -70,5 +75,27 @@ def test_links_within_four_bits(monkeypatch, at_once):
         assert fingerprints._lowest_linked(a, b, len(values)).tolist() == plain_groups(values)
 
 
+def test_links_in_groups_of_parts(spark, monkeypatch):
+    """Parts are compared in groups, some of which hold parts that no fingerprint reaches."""
+    monkeypatch.setattr(fingerprints, "VARIANTS_AT_ONCE", 1 << 10)
+    monkeypatch.setattr(fingerprints, "GROUP_SETS", 2)
+    values = chained_values()
+    assert fingerprints._dealt(len(values)) == (8, 2)
+    place = {int(np.uint64(v).astype(np.int64)): i for i, v in enumerate(values)}
+    linked = fingerprints.links(spark.createDataFrame([(v,) for v in place], "fingerprint long")).collect()
+    a, b = np.array([(place[r.a], place[r.b]) for r in linked]).T
+    assert fingerprints._lowest_linked(a, b, len(values)).tolist() == plain_groups(values)
+
+
+def test_copies_do_not_grow_with_the_table():
+    """A fingerprint goes to as many groups in a table thirty times as large, and no group gets too many."""
+    copies = {}
+    for count in (50_000, 250_000, 1_500_000, 20_000_000):
+        sets, first = fingerprints._dealt(count)
+        copies[count] = len(np.unique(fingerprints._ways(sets) % (1 << first)))
+        assert count * copies[count] / 2**first <= fingerprints.FINGERPRINTS_AT_ONCE and count * len(fingerprints.CHANGES) / 2**sets <= fingerprints.VARIANTS_AT_ONCE / 2
+    assert copies[50_000] == copies[250_000] == copies[1_500_000] == 22
+
+
 def test_no_documents(spark):
     assert fingerprints.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
