subscriber_peak_load: deal requests out once to find sessions

Symptom: The report shuffled 64 MB for 0.014 GB of access log, over four times what it reads.
Evidence: Finding sessions takes two passes over the same requests. Each shuffled them anew with a copy of every request beside it, 13.8 MB a time, since a filter on null groups made the two shuffles differ.
Fix: Requests are dealt out by group and bucket before anything is added to them, and groups are structs, which are never null, so that both passes read one shuffle. Runs of a null group now also continue from one bucket to the next.
Effect: at 1 GB of input CPU 416 -> 434 s, shuffle 0.65 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 287 -> 252 MB; at 6 GB of input CPU 1124 -> 1124 s, shuffle 3.91 -> 2.69 GB, spill 0.02 -> 0.00 GB, read 0.76 -> 0.76 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 956 -> 775 MB; with hot keys, at 1 GB of input CPU 426 -> 474 s, shuffle 0.65 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 287 -> 252 MB.

@@ -113,12 +113,15 @@ def run_starts(
     first row) and tells whether a row begins a run. ``order_cols`` must order
     the rows of a group totally. A group's runs may span any number of tasks.
     """
-    bucketed = range_buckets(df, group_cols, order_cols, buckets)
     carry = [c for c in df.columns if c not in group_cols]
-    after = latest_events(bucketed, group_cols, order_cols, {"_previous": (F.lit(True), carry)})
+    # A struct is never null: null groups are joined like others, and both passes below read the same rows and share their shuffle.
+    grouped = df.select(F.struct(*group_cols).alias("_group"), *carry)
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bucketed = range_buckets(grouped, ["_group"], order_cols, buckets).repartition(tasks, "_group", _BUCKET)
+    after = latest_events(bucketed, ["_group"], order_cols, {"_previous": (F.lit(True), carry)})
     marked = after.withColumn("_begins", F.col("_previous").isNull() | begins(F.col("_previous"))).drop("_previous")
-    found = latest_events(marked, group_cols, order_cols, {"_start": (F.col("_begins"), order_cols)})
-    return found.withColumn(name, F.when(F.col("_begins"), F.struct(*order_cols)).otherwise(F.col("_start"))).drop("_begins", "_start", _BUCKET)
+    found = latest_events(marked, ["_group"], order_cols, {"_start": (F.col("_begins"), order_cols)})
+    return found.select("_group.*", *carry, F.when(F.col("_begins"), F.struct(*order_cols)).otherwise(F.col("_start")).alias(name))
 
 
 def running_sums(df: DataFrame, group_cols: list[str], order_cols: list[Column | str], sums: dict[str, Column], buckets: int | None = None) -> DataFrame:
